@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.ids import pad_cik
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 
 def share_class_tickers(directory: DataFrame) -> DataFrame:
@@ -48,3 +49,11 @@ def filter_ticker_list(constituents: DataFrame, requests: DataFrame, list_id: in
         return constituents
     wanted = requests.where(F.col("list_id") == F.lit(list_id)).select(F.col("ticker").alias("Symbol"))
     return constituents.join(wanted, "Symbol", "left_semi").select(*constituents.columns)
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+SHARE_CLASS_TICKERS_SQL = f"""
+SELECT cik_str, {pad10('cik_str')} AS cik10D, list_sort(list(DISTINCT ticker)) AS tickers,
+       count(DISTINCT ticker)::INT AS n_tickers
+FROM company_directory GROUP BY cik_str HAVING count(DISTINCT ticker) >= 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import date_key_to_date, iso_to_date, period_days
 from finlake.schemas import STORED_FACT_COLUMNS
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 PERIOD_KEY = ["ticker", "finType", "start", "end"]
 
@@ -141,3 +142,93 @@ def union_batches(stored: DataFrame, decoded: DataFrame) -> DataFrame:
 def sampled_facts(facts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A Bernoulli sample of the stored facts: each row kept with probability ``fraction``."""
     return facts.select(*STORED_FACT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+LATEST_FACT_VALUES_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, finType, start, "end"
+                               ORDER BY filed DESC, accessionNumber DESC, val DESC) AS rn
+  FROM reported_facts),
+n AS (SELECT ticker, finType, start, "end", count(DISTINCT accessionNumber) AS n_reports
+      FROM reported_facts GROUP BY ticker, finType, start, "end")
+SELECT r.ticker, r.finType, r.start, r."end", r.val, r.accessionNumber, r.filed, n.n_reports
+FROM r JOIN n ON r.ticker = n.ticker AND r.finType = n.finType AND r.start IS NOT DISTINCT FROM n.start
+             AND r."end" IS NOT DISTINCT FROM n."end"
+WHERE r.rn = 1
+"""
+
+RESTATED_FACTS_SQL = """
+WITH v AS (SELECT * FROM reported_facts WHERE NOT (lower((val)::VARCHAR) LIKE '%nan%')),
+g AS (SELECT ticker, finType, start, "end", count(DISTINCT val) AS n_values FROM v
+      GROUP BY ticker, finType, start, "end" HAVING count(DISTINCT val) >= 2),
+o AS (SELECT *, row_number() OVER (PARTITION BY ticker, finType, start, "end" ORDER BY filed, accessionNumber, val) AS a,
+             row_number() OVER (PARTITION BY ticker, finType, start, "end"
+                                ORDER BY filed DESC, accessionNumber DESC, val DESC) AS b FROM v)
+SELECT g.ticker, g.finType, g.start, g."end", f.val AS first_val, l.val AS last_val, g.n_values, l.val - f.val AS change
+FROM g
+JOIN o f ON f.a = 1 AND f.ticker = g.ticker AND f.finType = g.finType AND f.start IS NOT DISTINCT FROM g.start
+          AND f."end" IS NOT DISTINCT FROM g."end"
+JOIN o l ON l.b = 1 AND l.ticker = g.ticker AND l.finType = g.finType AND l.start IS NOT DISTINCT FROM g.start
+          AND l."end" IS NOT DISTINCT FROM g."end"
+"""
+
+CONCEPT_COVERAGE_SQL = f"""
+SELECT finType, count(DISTINCT ticker) AS n_tickers, count(*) AS n_rows,
+       min(CASE WHEN {iso_date('"end"')} IS NOT NULL THEN "end" END) AS first_end,
+       max(CASE WHEN {iso_date('"end"')} IS NOT NULL THEN "end" END) AS last_end
+FROM reported_facts GROUP BY finType
+"""
+
+ANNUAL_GROWTH_SQL = f"""
+WITH lv AS ({LATEST_FACT_VALUES_SQL}),
+a AS (SELECT *, {iso_date('"end"')} AS ed FROM lv
+      WHERE datediff('day', {iso_date('start')}, {iso_date('"end"')}) BETWEEN 350 AND 380 AND NOT (lower((val)::VARCHAR) LIKE '%nan%')),
+p AS (SELECT a.ticker, a.finType, a.start, a."end", a.val, b."end" AS pe, b.val AS pv,
+             row_number() OVER (PARTITION BY a.ticker, a.finType, a.start, a."end" ORDER BY b.ed DESC, b.start DESC) AS rn
+      FROM a LEFT JOIN a b ON a.ticker = b.ticker AND a.finType = b.finType
+                           AND datediff('day', b.ed, a.ed) BETWEEN 350 AND 380)
+SELECT ticker, finType, start, "end", val, pe AS prev_end, pv AS prev_val,
+       CASE WHEN pv <> 0 THEN val / pv - 1 END AS growth
+FROM p WHERE rn = 1
+"""
+
+QUARTER_MEANS_SQL = f"""
+SELECT ticker, year(d) AS y, quarter(d) AS q, avg(CASE WHEN NOT (lower((adjClose)::VARCHAR) LIKE '%nan%') THEN adjClose END) AS quarter_mean
+FROM (SELECT ticker, adjClose, {key_date('yearMonthDay')} AS d FROM daily_prices)
+WHERE d IS NOT NULL GROUP BY ticker, year(d), quarter(d)
+"""
+
+QUARTERLY_FUNDAMENTALS_VS_PRICE_SQL = f"""
+WITH f AS (SELECT *, datediff('day', {iso_date('start')}, {iso_date('"end"')}) AS pdays, {iso_date('"end"')} AS ed
+           FROM reported_facts),
+qm AS ({QUARTER_MEANS_SQL})
+SELECT f.ticker, f.finType, f.start, f."end", f.val, f.accessionNumber, f.pdays::INT AS period_days, qm.quarter_mean
+FROM f LEFT JOIN qm ON f.ticker = qm.ticker AND year(f.ed) = qm.y AND quarter(f.ed) = qm.q
+WHERE f.pdays BETWEEN 80 AND 100
+"""
+
+FACT_ANOMALY_SCORES_SQL = f"""
+WITH lv AS ({LATEST_FACT_VALUES_SQL}),
+g AS (SELECT *, coalesce(datediff('day', {iso_date('start')}, {iso_date('"end"')}), -2147483648) AS len
+      FROM lv WHERE NOT (lower((val)::VARCHAR) LIKE '%nan%')),
+s AS (SELECT ticker, finType, len, avg(val) AS mu, stddev_pop(val) AS sd FROM g GROUP BY ticker, finType, len
+      HAVING count(*) >= 4 AND stddev_pop(val) > 0)
+SELECT g.ticker, g.finType, g.start, g."end", g.val, (g.val - s.mu) / s.sd AS z, abs((g.val - s.mu) / s.sd) > 3 AS flagged
+FROM g JOIN s ON g.ticker = s.ticker AND g.finType = s.finType AND g.len = s.len
+"""
+
+
+def concept_wide_table_sql(c1: str, c2: str, c3: str) -> str:
+    """Reference SQL of :func:`concept_wide_table` for three concept names."""
+    q = lambda s: "'" + s.replace("'", "''") + "'"
+    return f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY ticker, yearMonthDay, finType
+                                        ORDER BY filed DESC, accessionNumber DESC, start DESC NULLS LAST, val DESC) AS rn
+           FROM reported_facts WHERE finType IN ({q(c1)}, {q(c2)}, {q(c3)}))
+SELECT ticker, yearMonthDay,
+       max(CASE WHEN finType = {q(c1)} THEN val END) AS value_1,
+       max(CASE WHEN finType = {q(c2)} THEN val END) AS value_2,
+       max(CASE WHEN finType = {q(c3)} THEN val END) AS value_3
+FROM r WHERE rn = 1 GROUP BY ticker, yearMonthDay
+"""

@@ -9,6 +9,7 @@ from finlake.functions.dates import date_key_to_date, iso_to_date
 from finlake.functions.ids import pad_cik
 from finlake.operators.common import asof_lookup, day_prices
 from finlake.schemas import STORED_FACT_COLUMNS
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 
 def facts_with_prices(facts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -121,3 +122,45 @@ def market_value_at_period_end(latest_values: DataFrame, prices: DataFrame,
     j = shares.join(look, ["ticker", "day"], "left")
     return j.select("ticker", "end", "shares", F.date_format("src_day", "yyyyMMdd").alias("price_day"),
                     "price", (F.col("shares") * F.col("price")).alias("market_value"))
+
+# --- reference SQL (DuckDB), one statement per job, over the input tables ----------------
+
+FACTS_PRICES_FILINGS_SQL = """
+SELECT f.ticker, f.finType AS fintype, f.val, p.adjClose AS adjclose, g.fileURL, f.yearMonthDay
+FROM reported_facts f
+JOIN daily_prices p ON f.ticker = p.ticker AND f.yearMonthDay = p.yearMonthDay
+JOIN filing_index g ON f.ticker = g.ticker AND f.accessionNumber = g.accessionNumber
+"""
+
+FACTS_WITH_PRICES_SQL = """
+SELECT f.*, p.adjClose
+FROM reported_facts f JOIN daily_prices p ON f.ticker = p.ticker AND f.yearMonthDay = p.yearMonthDay
+"""
+
+FACTS_WITH_FILINGS_SQL = """
+SELECT f.*, g.filingDate, g.reportDate, g.acceptanceDateTime, g.primaryDocument, g.fileURL
+FROM reported_facts f JOIN filing_index g ON f.ticker = g.ticker AND f.accessionNumber = g.accessionNumber
+"""
+
+LOOKUP_CIK_SQL = f"""
+SELECT r.request_id, r.ticker, d.cik_str, {pad10('d.cik_str')} AS cik10D
+FROM load_requests r
+LEFT JOIN (SELECT ticker, min(cik_str) AS cik_str FROM company_directory GROUP BY ticker) d ON r.ticker = d.ticker
+"""
+
+PRICES_IN_FILING_RANGE_SQL = f"""
+WITH s AS (
+  SELECT ticker, min(d) AS lo, max(d) AS hi
+  FROM (SELECT ticker, {key_date('yearMonthDay')} AS d FROM filing_index) GROUP BY ticker)
+SELECT p.adjClose, p.ticker, p.yearMonthDay
+FROM daily_prices p JOIN s ON p.ticker = s.ticker
+WHERE {key_date('p.yearMonthDay')} BETWEEN s.lo AND s.hi
+"""
+
+FACT_PRICE_ASOF_SQL = f"""
+WITH f AS (SELECT *, {key_date('yearMonthDay')} AS fd FROM reported_facts),
+c AS {sql_day_prices('max')}
+SELECT f.ticker, f.finType, f.accessionNumber, f.start, f."end", f.val, f.yearMonthDay,
+       strftime(c.d, '%Y%m%d') AS price_day, c.price AS adjClose, datediff('day', c.d, f.fd)::INT AS days_stale
+FROM f ASOF LEFT JOIN c ON f.ticker = c.ticker AND f.fd >= c.d
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import iso_to_date, period_days
 from finlake.operators.facts import latest_fact_values, quarter_means
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 
 def approx_distinct_concepts(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -55,3 +56,22 @@ def price_fundamental_regression(facts: DataFrame, prices: DataFrame, concept: s
     r2 = F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r"))
     return g.select("ticker", "n", slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
                     r2.alias("r2"))
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+
+def price_fundamental_regression_sql(concept: str) -> str:
+    """Reference SQL of :func:`price_fundamental_regression` for one concept."""
+    from finlake.operators.facts import LATEST_FACT_VALUES_SQL, QUARTER_MEANS_SQL
+    c = "'" + concept.replace("'", "''") + "'"
+    return f"""
+WITH lv AS ({LATEST_FACT_VALUES_SQL}),
+pts AS (SELECT lv.ticker, lv.val AS x, qm.quarter_mean AS y
+        FROM lv JOIN ({QUARTER_MEANS_SQL}) qm
+          ON lv.ticker = qm.ticker AND year({iso_date('lv."end"')}) = qm.y AND quarter({iso_date('lv."end"')}) = qm.q
+        WHERE lv.finType = {c} AND NOT (lower((lv.val)::VARCHAR) LIKE '%nan%') AND qm.quarter_mean IS NOT NULL
+          AND datediff('day', {iso_date('lv.start')}, {iso_date('lv."end"')}) BETWEEN 80 AND 100)
+SELECT ticker, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN power(corr(x, y), 2) END AS r2
+FROM pts GROUP BY ticker HAVING count(*) >= 3 AND var_pop(x) > 0
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from finlake.functions.dates import date_key_to_date, iso_to_date, month_label, quarter_label
 from finlake.operators.common import asof_lookup, day_prices, valid_prices
 from finlake.sources.payloads import clean_price
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 
 def _period_mean(prices: DataFrame, with_month: bool) -> DataFrame:
@@ -172,3 +173,70 @@ def filing_price_reaction(filings: DataFrame, prices: DataFrame, horizon: int =
         "base_price", "later_price",
         (F.col("later_price") / F.col("base_price") - 1).alias("return_5d"),
     )
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+def _period_mean_sql(with_month: bool) -> str:
+    parts = ["year(d)", "quarter(d)"] + (["month(d)"] if with_month else [])
+    name = "month_meanADJclose" if with_month else "quarter_meanADJclose"
+    keys = " AND ".join(f"{p} = m.k{i}" for i, p in enumerate(parts))
+    sel = ", ".join(f"{p} AS k{i}" for i, p in enumerate(parts))
+    return f"""
+WITH p AS (SELECT adjClose, ticker, yearMonthDay, {key_date('yearMonthDay')} AS d FROM daily_prices),
+m AS (SELECT ticker, {sel}, avg(CASE WHEN NOT (lower((adjClose)::VARCHAR) LIKE '%nan%') THEN adjClose END) AS v
+      FROM p WHERE d IS NOT NULL GROUP BY ALL)
+SELECT p.adjClose, p.ticker, p.yearMonthDay, m.v AS {name}
+FROM p LEFT JOIN m ON p.ticker = m.ticker AND {keys}
+"""
+
+
+QUARTER_MEAN_PRICE_SQL = _period_mean_sql(False)
+MONTH_MEAN_PRICE_SQL = _period_mean_sql(True)
+
+MONTHLY_PRICE_SUMMARY_SQL = f"""
+SELECT ticker, strftime(d, '%Y-%m') AS month, arg_min(price, d) AS first_price, arg_max(price, d) AS last_price,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS mean_price, count(*) AS n_days
+FROM {sql_day_prices()} GROUP BY ticker, strftime(d, '%Y-%m')
+"""
+
+ROLLING_MEAN_PRICE_SQL = f"""
+SELECT ticker, strftime(d, '%Y%m%d') AS yearMonthDay, price, (count(*) OVER w)::INT AS n_used,
+       avg(price) OVER w AS rolling_mean
+FROM {sql_day_prices()}
+WINDOW w AS (PARTITION BY ticker ORDER BY d ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_GAPS_SQL = f"""
+WITH n AS (SELECT ticker, d, lead(d) OVER (PARTITION BY ticker ORDER BY d) AS nd FROM {sql_day_prices()})
+SELECT ticker, strftime(d, '%Y%m%d') AS gap_start, strftime(nd, '%Y%m%d') AS gap_end, datediff('day', d, nd)::INT AS gap_days
+FROM n WHERE datediff('day', d, nd) > 5
+"""
+
+PRICE_VOLATILITY_BY_QUARTER_SQL = f"""
+WITH r AS (SELECT ticker, d, ln(price / lag(price) OVER (PARTITION BY ticker ORDER BY d)) AS ret
+           FROM {sql_day_prices(extra_where='avg(adjClose) > 0')})
+SELECT ticker, year(d) || '-Q' || quarter(d) AS quarter, count(*) AS n_returns,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(ret) END AS volatility
+FROM r WHERE ret IS NOT NULL GROUP BY ticker, year(d) || '-Q' || quarter(d)
+"""
+
+PRICE_FORWARD_FILL_SQL = f"""
+WITH dp AS {sql_day_prices()},
+s AS (SELECT ticker, min(d) AS lo, max(d) AS hi FROM dp GROUP BY ticker),
+days AS (SELECT ticker, unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d FROM s),
+wd AS (SELECT * FROM days WHERE isodow(d) <= 5)
+SELECT wd.ticker, strftime(wd.d, '%Y%m%d') AS yearMonthDay, dp.price, dp.d <> wd.d AS filled,
+       strftime(dp.d, '%Y%m%d') AS source_day
+FROM wd ASOF JOIN dp ON wd.ticker = dp.ticker AND wd.d >= dp.d
+"""
+
+FILING_PRICE_REACTION_SQL = f"""
+WITH fl AS (SELECT ticker, accessionNumber, form, filingDate, {iso_date('filingDate')} AS fd
+            FROM (SELECT *, row_number() OVER (PARTITION BY ticker, accessionNumber ORDER BY filingDate, form) AS rn
+                  FROM filing_index) WHERE rn = 1),
+t AS (SELECT ticker, d, price, row_number() OVER (PARTITION BY ticker ORDER BY d) AS rn FROM {sql_day_prices('max')}),
+b AS (SELECT fl.*, t.d AS bd, t.price AS bp, t.rn AS brn FROM fl ASOF LEFT JOIN t ON fl.ticker = t.ticker AND fl.fd >= t.d)
+SELECT b.ticker, b.accessionNumber, b.form, b.filingDate, strftime(b.bd, '%Y%m%d') AS base_day,
+       strftime(l.d, '%Y%m%d') AS later_day, b.bp AS base_price, l.price AS later_price, l.price / b.bp - 1 AS return_5d
+FROM b LEFT JOIN t l ON l.ticker = b.ticker AND l.rn = b.brn + 5
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from finlake.functions.ids import pad_cik
 from finlake.functions.text import html_cell_text, normalize_column_expr
 from finlake.schemas import CONSTITUENT_FIELDS
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 # Declared schema of the ticker directory as a headed CSV file.
 DIRECTORY_CSV_DDL = "cik_str BIGINT, ticker STRING, title STRING"
@@ -83,3 +84,9 @@ def write_directory_csv(directory: DataFrame, path: str) -> None:
     (directory.select("cik_str", "ticker", "title").coalesce(1).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("emptyValue", '""')
      .csv(path))
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+TICKER_DIRECTORY_SQL = f"""
+SELECT entry_key, cik_str, ticker, title, {pad10('cik_str')} AS cik10D FROM company_directory
+"""
