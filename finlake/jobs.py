@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import register_format_date_key
+from finlake.lake import Lake, scratch_root
 from finlake.operators import companies, facts, filings, joins, models, prices
 from finlake.operators.graphs import company_groups as _company_groups
 from finlake.schemas import STORED_FACT_COLUMNS, conform
@@ -356,6 +357,43 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(EXAMPLE_QUERY_SQL)
 
 
+# --- writes ------------------------------------------------------------------------------
+# These jobs write to a new folder under the session's checkpoint folder (shared storage
+# on a cluster) and return what the written location then holds.
+
+def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the ticker directory and constituents tables; return the new directory."""
+    from finlake.plans.loads import load_dimensions as run
+    lake = Lake(spark, scratch_root(spark, "lake"))
+    return run(lake, read_input(spark, data_dir, "company_directory"), read_input(spark, data_dir, "index_pages"))
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored prices unpartitioned in overwrite mode, then again in append mode."""
+    lake = Lake(spark, scratch_root(spark, "lake"))
+    p = _prices(spark, data_dir)
+    lake.write_table(p, "daily_prices", mode="overwrite")
+    lake.write_table(p, "daily_prices", mode="append")
+    return lake.read("daily_prices")
+
+
+def write_compact(spark: SparkSession, data_dir: str, num_files: int = 1) -> DataFrame:
+    """Write the ticker directory as exactly ``num_files`` files, replacing earlier contents."""
+    lake = Lake(spark, scratch_root(spark, "lake"))
+    td = directory.ticker_directory(read_input(spark, data_dir, "company_directory"))
+    lake.write_compact(td, "ticker_directory", num_files)
+    return lake.read("ticker_directory")
+
+
+def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored facts twice to a ticker-partitioned location, without deduplication."""
+    lake = Lake(spark, scratch_root(spark, "lake"))
+    f = _facts(spark, data_dir)
+    lake.write_partitioned(f, "reported_facts", mode="append")
+    lake.write_partitioned(f, "reported_facts", mode="append")
+    return lake.read("reported_facts")
+
+
 def request_plan(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Request addresses per directory ticker, chart bounds from stored filing dates."""
     from finlake.plans.requests import request_plan as plan
@@ -365,4 +403,4 @@ def request_plan(spark: SparkSession, data_dir: str, as_of: str | None = None) -
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "annotations", "register_format_date_key", "companies", "facts", "filings",
     "joins", "models", "prices", "directory", "payloads", "read_input", "conform", "STORED_FACT_COLUMNS",
-    "EXAMPLE_QUERY_SQL"}]
+    "EXAMPLE_QUERY_SQL", "Lake", "scratch_root"}]

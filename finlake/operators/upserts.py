@@ -53,3 +53,28 @@ def upsert(lake: Lake, name: str, updates: DataFrame, keys: list[str] | None = N
     merged = checkpoint(merge_rows(lake.read(name), updates, keys))
     lake.overwrite_partitions(merged, name)
     return lake.read(name)
+
+
+def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order: list[str]) -> None:
+    """Merge ``rows`` into ``name`` keeping, per key, the row greatest in ``order``.
+
+    Unlike :func:`upsert` (the update always wins), the winner is decided by the data
+    (for example the newest fetch), so rows may arrive in any order and replaying a
+    batch changes nothing.  Only the touched ticker partitions are read and rewritten;
+    the grouping key includes more than the ticker, so a heavy ticker spreads over many
+    groups.
+    """
+    rows = conform(rows, name)
+    cols = rows.columns
+
+    def best(df: DataFrame) -> DataFrame:
+        g = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+        return g.select(*[F.col("_r")[c].alias(c) for c in cols])
+
+    if not lake.exists(name):
+        lake.write_partitioned(best(rows), name, mode="overwrite")
+        return
+    touched = rows.select("ticker").distinct()
+    stored = lake.read(name).join(touched, "ticker", "left_semi")
+    merged = checkpoint(best(stored.unionByName(rows)))
+    lake.overwrite_partitions(merged, name)

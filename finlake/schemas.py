@@ -38,13 +38,16 @@ CONSTITUENT_FIELDS = [
     ("Symbol", "STRING"), ("Security", "STRING"), ("GICS_Sector", "STRING"), ("GICS_Sub_Industry", "STRING"),
     ("Headquarters_Location", "STRING"), ("Date_added", "STRING"), ("CIK", "STRING"), ("Founded", "STRING"),
 ]
+DIRECTORY_FIELDS = [("entry_key", "STRING"), *TICKER_DIRECTORY_FIELDS]
 REJECT_FIELDS = [("source", "STRING"), ("fetch_id", "BIGINT"), ("ticker", "STRING"), ("status", "INT"),
                  ("reason", "STRING")]
 
 # Stored facts as earlier loads wrote them: the facts layout without monthWindow.
-STORED_FACT_COLUMNS = [n for n, _ in FACT_FIELDS if n != "monthWindow"]
+STORED_FACT_FIELDS = [f for f in FACT_FIELDS if f[0] != "monthWindow"]
+STORED_FACT_COLUMNS = [n for n, _ in STORED_FACT_FIELDS]
 # The three-column daily price layout of earlier loads (no means).
-STORED_PRICE_COLUMNS = ["adjClose", "ticker", "yearMonthDay"]
+STORED_PRICE_FIELDS = [("adjClose", "DOUBLE"), ("ticker", "STRING"), ("yearMonthDay", "STRING")]
+STORED_PRICE_COLUMNS = [n for n, _ in STORED_PRICE_FIELDS]
 
 # Stored table name -> (declared fields, partition column or None).  The names are the
 # ones ad-hoc SQL uses as view names.
@@ -55,6 +58,18 @@ TABLES: dict[str, tuple[list[tuple[str, str]], str | None]] = {
     "ticker_sec": (TICKER_DIRECTORY_FIELDS, None),
     "spy500": (CONSTITUENT_FIELDS, None),
     "payload_rejects": (REJECT_FIELDS, None),
+    # Current tables kept by the streaming upserts: the decoded rows plus the fetch
+    # order of the payload they came from, which decides later merges.
+    "stream_prices": ([("ticker", "STRING"), ("yearMonthDay", "STRING"), ("adjClose", "DOUBLE"),
+                       ("fetch_id", "BIGINT"), ("fetched_at", "TIMESTAMP_NTZ")], "ticker"),
+    "stream_filings": ([("fetch_id", "BIGINT"), *FILING_FIELDS, ("fetched_at", "TIMESTAMP_NTZ"), ("pos", "INT")],
+                       "ticker"),
+    "stream_facts": ([("fetch_id", "BIGINT"), *[f for f in FACT_FIELDS], ("fetched_at", "TIMESTAMP_NTZ"),
+                      ("concept_pos", "INT"), ("obs_pos", "INT")], "ticker"),
+    # Layouts of earlier loads and of the directory with its entry keys.
+    "reported_facts": (STORED_FACT_FIELDS, "ticker"),
+    "daily_prices": (STORED_PRICE_FIELDS, None),
+    "ticker_directory": (DIRECTORY_FIELDS, None),
 }
 
 # Upsert keys of the keyed tables.  Null-safe equality applies (a null start matches a

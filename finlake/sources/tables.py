@@ -31,7 +31,15 @@ def sql_by_path(spark: SparkSession, path: str, ticker: str, fmt: str = "parquet
     The ticker is bound as a named parameter, never pasted into the SQL text.
     """
     escaped = path.replace("`", "``")
-    return spark.sql(f"SELECT * FROM {fmt}.`{escaped}` WHERE ticker = :ticker", args={"ticker": ticker})
+    # Partition values stay text ('001' keeps its zeros) while the statement is analysed;
+    # the setting is restored afterwards.
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return spark.sql(f"SELECT * FROM {fmt}.`{escaped}` WHERE ticker = :ticker", args={"ticker": ticker})
+    finally:
+        spark.conf.set(key, before)
 
 
 def view_name(table: str) -> str:
