@@ -201,6 +201,24 @@ def price_fundamental_regression(spark: SparkSession, data_dir: str,
     return models.price_fundamental_regression(_facts(spark, data_dir), _prices(spark, data_dir), concept)
 
 
+def post_filing_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted direction of the price in the five trading days after each filing."""
+    from finlake.operators.learning import post_filing_direction_model as run
+    return run(_filings(spark, data_dir), _prices(spark, data_dir), _facts(spark, data_dir))
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-quarter mean price forecast per ticker."""
+    from finlake.operators.learning import price_forecast as run
+    return run(_prices(spark, data_dir), _facts(spark, data_dir))
+
+
+def concept_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts clustered by reporting companies and label words."""
+    from finlake.operators.learning import concept_clusters as run
+    return run(_facts(spark, data_dir))
+
+
 # --- filings and load state -------------------------------------------------------------
 
 def filing_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
