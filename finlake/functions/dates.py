@@ -86,3 +86,21 @@ def quarter_label(d: Column | str) -> Column:
 def month_label(d: Column | str) -> Column:
     """DATE -> ``yyyy-MM``."""
     return F.date_format(_col(d), "yyyy-MM")
+
+
+def quarter_period_label(d: Column | str) -> Column:
+    """DATE -> ``Q1-2021`` (quarter, then year)."""
+    d = _col(d)
+    return F.concat(F.lit("Q"), F.quarter(d).cast("string"), F.lit("-"), F.year(d).cast("string"))
+
+
+def month_period_label(d: Column | str) -> Column:
+    """DATE -> ``Month3-2021`` (month number not padded, then year)."""
+    d = _col(d)
+    return F.concat(F.lit("Month"), F.month(d).cast("string"), F.lit("-"), F.year(d).cast("string"))
+
+
+def lookback_range(as_of: Column | str, years: int = 24) -> tuple[Column, Column]:
+    """``(end, start)`` epoch seconds: ``as_of`` and ``years`` x 366 days before it."""
+    end = F.unix_seconds(_col(as_of))
+    return end, end - years * 366 * SECONDS_PER_DAY

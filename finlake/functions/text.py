@@ -32,3 +32,8 @@ def html_cell_text(c: Column) -> Column:
         t = F.replace(t, F.lit(entity), F.lit(char))
     t = F.regexp_replace(t, r"^\s+|\s+$", "")
     return F.when(t != "", t)
+
+
+def normalize_columns(df):
+    """Rename every column of ``df`` with :func:`normalize_column_name`."""
+    return df.toDF(*[normalize_column_name(c) for c in df.columns])

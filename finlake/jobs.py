@@ -221,6 +221,11 @@ def concept_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- filings and load state -------------------------------------------------------------
 
+def fact_filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts reported per stored filing; filings whose facts never loaded show 0."""
+    return filings.fact_filing_coverage(_filings(spark, data_dir), _facts(spark, data_dir))
+
+
 def filing_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest and earliest valid filing date per ticker."""
     return filings.filing_date_bounds(_filings(spark, data_dir))
@@ -358,6 +363,11 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_rejects(*_feeds(spark, data_dir))
 
 
+def payload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and ticker, how recent the latest usable payload is."""
+    return payloads.payload_freshness(*_feeds(spark, data_dir))
+
+
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable and failed payload counts per source and reason."""
     return payloads.payload_quality_report(*_feeds(spark, data_dir))

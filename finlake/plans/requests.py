@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.dates import SECONDS_PER_DAY, date_to_epoch
+from finlake.functions.dates import date_to_epoch, lookback_range
 from finlake.functions.ids import pad_cik
 from finlake.operators.joins import filing_spans
 
@@ -31,10 +31,10 @@ def request_plan(directory: DataFrame, filings: DataFrame, as_of: str | None = N
     ids = directory.groupBy("ticker").agg(F.min("cik_str").alias("cik_str")).where(F.col("ticker").isNotNull())
     spans = filing_spans(filings)
     now = F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(as_of))
-    default_end = F.unix_seconds(now)
+    default_end, default_start = lookback_range(now, DEFAULT_LOOKBACK_YEARS)
     j = ids.join(spans, "ticker", "left")
     period2 = F.coalesce(date_to_epoch(F.date_add("hi", 1)), default_end)
-    period1 = F.coalesce(date_to_epoch("lo"), default_end - DEFAULT_LOOKBACK_YEARS * 366 * SECONDS_PER_DAY)
+    period1 = F.coalesce(date_to_epoch("lo"), default_start)
     j = j.select("ticker", pad_cik("cik_str").alias("cik10D"), period1.alias("period1"), period2.alias("period2"))
     cik = F.col("cik10D")
     return j.select(

@@ -319,6 +319,28 @@ def payload_quality_report(fact_payloads: DataFrame, submission_payloads: DataFr
              .agg(F.count(F.lit(1)).alias("n_payloads"), F.count_distinct("ticker").alias("n_tickers")))
 
 
+def payload_freshness(fact_payloads: DataFrame, submission_payloads: DataFrame,
+                      chart_payloads: DataFrame) -> DataFrame:
+    """Per feed and ticker: fetch counts, the latest fetch and the latest usable fetch.
+
+    ``days_since_usable`` is the number of days from the ticker's latest usable fetch to
+    the feed's latest fetch of any ticker (null when the ticker never had a usable
+    payload), so the result does not depend on when the job runs.
+
+    Columns: source, ticker, n_fetches, n_usable, last_fetched, last_usable,
+    days_since_usable.
+    """
+    c = classify_payloads(fact_payloads, submission_payloads, chart_payloads)
+    per = c.groupBy("source", "ticker").agg(
+        F.count(F.lit(1)).alias("n_fetches"), F.count(F.when(F.col("reason").isNull(), 1)).alias("n_usable"),
+        F.max("fetched_at").alias("last_fetched"),
+        F.max(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("last_usable"))
+    feed = c.groupBy("source").agg(F.max("fetched_at").alias("_feed_last"))
+    return per.join(feed, "source").select(
+        "source", "ticker", "n_fetches", "n_usable", "last_fetched", "last_usable",
+        F.datediff(F.to_date("_feed_last"), F.to_date("last_usable")).alias("days_since_usable"))
+
+
 def latest_usable(parsed: DataFrame) -> DataFrame:
     """``(ticker, fetch_id)`` of each ticker's latest usable payload.
 

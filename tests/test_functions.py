@@ -73,3 +73,32 @@ def test_format_date_key_dataframe_and_sql_agree(spark):
 def test_normalize_column_name():
     assert normalize_column_name(" GICS Sub-Industry ") == "GICS_Sub_Industry"
     assert normalize_column_name("Date added") == "Date_added"
+
+
+def test_period_labels_and_lookback(spark):
+    from finlake.functions import lookback_range, month_period_label, quarter_period_label
+    from finlake.functions.text import normalize_columns
+    df = spark.createDataFrame([("2021-03-05",)], "d string").select(F.to_date("d").alias("d"))
+    r = df.select(quarter_period_label("d"), month_period_label("d")).collect()[0]
+    assert tuple(r) == ("Q1-2021", "Month3-2021")
+    end, start = lookback_range(F.lit("2021-03-31 00:00:00").cast("timestamp"), 1)
+    e, s = spark.range(1).select(end, start).collect()[0]
+    assert e == 1617148800 and e - s == 366 * 86400
+    assert normalize_columns(spark.createDataFrame([(1,)], "`GICS Sub-Industry` int")).columns == ["GICS_Sub_Industry"]
+
+
+def test_request_plan_bounds(spark):
+    from finlake.plans.requests import request_plan
+    d = spark.createDataFrame([("0", 1234, "BRK.B", "x"), ("1", 99, "BRK.B", "x"), ("2", 5, "NEW", "y")],
+                              "entry_key string, cik_str bigint, ticker string, title string")
+    f = spark.createDataFrame([("BRK.B", "20210331"), ("BRK.B", "20210601"), ("BRK.B", "")],
+                              "ticker string, yearMonthDay string")
+    rows = {r.ticker: r for r in request_plan(d, f, as_of="2026-12-01 00:00:00").collect()}
+    b = rows["BRK.B"]
+    assert (b.cik10D, b.period1, b.period2) == ("0000000099", 1617148800, 1622592000)
+    assert b.facts_url == "https://data.sec.gov/api/xbrl/companyfacts/CIK0000000099.json"
+    assert b.submissions_url == "https://data.sec.gov/submissions/CIK0000000099.json"
+    assert b.chart_url == ("https://query2.finance.yahoo.com/v8/finance/chart/BRK.B?period1=1617148800"
+                           "&period2=1622592000&interval=1d")
+    n = rows["NEW"]
+    assert n.period2 == 1796083200 and n.period2 - n.period1 == 24 * 366 * 86400

@@ -90,3 +90,14 @@ def test_latest_usable_skips_bad_newer_payload(spark):
     parsed = payloads.parse_fact_payloads(spark.createDataFrame(rows, FETCH_DDL))
     got = payloads.latest_usable(parsed).collect()
     assert [(r.ticker, r.fetch_id) for r in got] == [("AAA", 3)]
+
+
+def test_payload_freshness(spark):
+    later = T0 + dt.timedelta(days=3)
+    facts = spark.createDataFrame([(1, "A", "1", T0, 200, FACTS_BODY), (2, "A", "1", later, 500, ""),
+                                   (3, "B", "1", T0, 404, "")], FETCH_DDL)
+    subs = spark.createDataFrame([], FETCH_DDL)
+    charts = spark.createDataFrame([], CHART_DDL)
+    got = {(r.source, r.ticker): (r.n_fetches, r.n_usable, r.days_since_usable)
+           for r in payloads.payload_freshness(facts, subs, charts).collect()}
+    assert got == {("facts", "A"): (2, 1, 3), ("facts", "B"): (1, 0, None)}
