@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from finlake.functions.dates import date_key_to_date, iso_to_date
 from finlake.functions.ids import pad_cik
 from finlake.operators.common import asof_lookup, day_prices
+from finlake.operators.facts import LATEST_FACT_VALUES_SQL
 from finlake.schemas import STORED_FACT_COLUMNS
 from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
@@ -164,3 +165,12 @@ SELECT f.ticker, f.finType, f.accessionNumber, f.start, f."end", f.val, f.yearMo
        strftime(c.d, '%Y%m%d') AS price_day, c.price AS adjClose, datediff('day', c.d, f.fd)::INT AS days_stale
 FROM f ASOF LEFT JOIN c ON f.ticker = c.ticker AND f.fd >= c.d
 """
+
+MARKET_VALUE_AT_PERIOD_END_SQL = f"""
+WITH lv AS ({LATEST_FACT_VALUES_SQL}),
+s AS (SELECT ticker, "end", val AS shares, {iso_date('"end"')} AS d FROM lv
+      WHERE finType = 'SharesOutstanding' AND start IS NULL AND {iso_date('"end"')} IS NOT NULL),
+c AS {sql_day_prices('max')}
+SELECT s.ticker, s."end", s.shares, strftime(c.d, '%Y%m%d') AS price_day, c.price, s.shares * c.price AS market_value
+FROM s ASOF LEFT JOIN c ON s.ticker = c.ticker AND s.d >= c.d
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.ids import pad_cik
 from finlake.functions.text import html_cell_text, normalize_column_expr
-from finlake.schemas import CONSTITUENT_FIELDS
+from finlake.schemas import CONSTITUENT_FIELDS, conform_fields
 from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
 
 # Declared schema of the ticker directory as a headed CSV file.
@@ -64,24 +64,26 @@ def index_constituents(pages: DataFrame) -> DataFrame:
 
 
 def scan_directory_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ticker directory from a headed CSV file with the declared schema.
+    """Read the ticker directory from a headed CSV file, binding columns by header name.
 
-    Columns are bound by header name, not by position, and quoted fields keep commas,
-    quotes and accented letters.  Columns: cik_str, ticker, title.
+    Every field is read as text under its header's name, then the declared columns are
+    selected by name and cast to their declared types, so the file's column order does
+    not matter and a missing column is an error.  Quoted fields keep commas, quotes and
+    accented letters.  Columns: cik_str, ticker, title.
     """
-    return (spark.read.schema(DIRECTORY_CSV_DDL)
-            .option("header", True).option("enforceSchema", False)
-            .option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
-            .csv(path))
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+           .option("escape", '"').option("encoding", "UTF-8").csv(path))
+    fields = [f.strip().split(" ") for f in DIRECTORY_CSV_DDL.split(",")]
+    return conform_fields(raw, [(n, t) for n, t in fields])
 
 
 def write_directory_csv(directory: DataFrame, path: str) -> None:
-    """Write ``cik_str, ticker, title`` as one headed CSV file, quoting where needed.
+    """Write the given directory columns as one headed CSV file, quoting where needed.
 
     Null titles are written as an empty unquoted field and empty strings as ``""`` so
     the two read back distinctly.
     """
-    (directory.select("cik_str", "ticker", "title").coalesce(1).write.mode("overwrite")
+    (directory.coalesce(1).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("emptyValue", '""')
      .csv(path))
 

@@ -80,3 +80,23 @@ def test_write_modes(spark, tmp_root):
     assert lake.read("daily_prices").count() == 6
     lake.write_table(p, "daily_prices", "overwrite")
     assert lake.read("daily_prices").count() == 3
+
+
+def test_conform_binds_by_name_and_fails_on_missing_column(spark):
+    from finlake.schemas import conform
+    df = spark.createDataFrame([("20210101", "A", "1.5")], "yearMonthDay string, ticker string, adjClose string")
+    out = conform(df, "daily_prices")
+    assert out.columns == ["adjClose", "ticker", "yearMonthDay"] and out.collect()[0].adjClose == 1.5
+    with pytest.raises(ValueError, match="adjClose"):
+        conform(df.drop("adjClose"), "daily_prices")
+
+
+def test_directory_csv_round_trip_binds_by_header(spark, tmp_root):
+    from finlake.sources.directory import scan_directory_csv, write_directory_csv
+    # Made-up directory rows with commas, quotes, ampersands, accents and a null title.
+    rows = [(1, "A.B", 'Alpha, "The" & Co'), (2, "ÞOR", "Þórs Martor"), (3, "N", None)]
+    d = spark.createDataFrame(rows, "cik_str bigint, ticker string, title string")
+    write_directory_csv(d.select("title", "ticker", "cik_str"), tmp_root + "/csv")
+    back = scan_directory_csv(spark, tmp_root + "/csv")
+    assert back.columns == ["cik_str", "ticker", "title"]
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)

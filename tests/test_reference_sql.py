@@ -20,6 +20,7 @@ CASES = {
     "lookup_cik": (jobs.lookup_cik, joins.LOOKUP_CIK_SQL),
     "prices_in_filing_range": (jobs.prices_in_filing_range, joins.PRICES_IN_FILING_RANGE_SQL),
     "fact_price_asof": (jobs.fact_price_asof, joins.FACT_PRICE_ASOF_SQL),
+    "market_value_at_period_end": (jobs.market_value_at_period_end, joins.MARKET_VALUE_AT_PERIOD_END_SQL),
     "latest_fact_values": (jobs.latest_fact_values, facts.LATEST_FACT_VALUES_SQL),
     "restated_facts": (jobs.restated_facts, facts.RESTATED_FACTS_SQL),
     "concept_coverage": (jobs.concept_coverage, facts.CONCEPT_COVERAGE_SQL),
