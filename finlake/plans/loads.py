@@ -102,8 +102,8 @@ def load_filings_and_facts(lake: Lake, constituents: DataFrame, feeds: Feeds, ti
     sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, pending, ["doc", "cik"])
     chosen = latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
         latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker")
-    facts_new = _rows_of_latest(fp, lambda p: company_facts_rows(p), chosen.select(F.col("f_id").alias("fetch_id")))
-    filings_new = _rows_of_latest(sp, lambda p: filings_rows(p), chosen.select(F.col("s_id").alias("fetch_id")))
+    facts_new = _rows_of_latest(fp, company_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
+    filings_new = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
 
     counts_f = facts_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("facts_added"))
     counts_s = filings_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("filings_added"))
@@ -214,7 +214,7 @@ def load_one_ticker(lake: Lake, ticker: str, directory: DataFrame, feeds: Feeds,
     fp = checkpoint(parse_fact_payloads(feeds.fact_payloads.where(one)))
     sp = checkpoint(parse_submission_payloads(feeds.submission_payloads.where(one))
                     .withColumn("_cik", F.lit(resolved)))
-    facts_new = _rows_of_latest(fp, lambda p: company_facts_rows(p)).drop("fetch_id")
+    facts_new = _rows_of_latest(fp, company_facts_rows).drop("fetch_id")
     filings_new = _rows_of_latest(sp, lambda p: filings_rows(p, cik_column="_cik")).drop("fetch_id")
     n_facts = facts_new.count()
     n_filings = filings_new.count()
@@ -248,8 +248,8 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
     sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, broken, ["doc", "cik"])
     chosen = latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
         latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker")
-    facts_new = _rows_of_latest(fp, lambda p: company_facts_rows(p), chosen.select(F.col("f_id").alias("fetch_id")))
-    filings_new = _rows_of_latest(sp, lambda p: filings_rows(p), chosen.select(F.col("s_id").alias("fetch_id")))
+    facts_new = _rows_of_latest(fp, company_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
+    filings_new = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
     counts_f = facts_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("_nf"))
     counts_s = filings_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("_ns"))
     report = checkpoint(
@@ -271,13 +271,13 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
 def latest_filings_updates(submission_payloads: DataFrame) -> DataFrame:
     """Filing rows of each ticker's latest usable submission payload."""
     parsed = parse_submission_payloads(submission_payloads)
-    return _rows_of_latest(parsed, lambda p: filings_rows(p)).drop("fetch_id")
+    return _rows_of_latest(parsed, filings_rows).drop("fetch_id")
 
 
 def latest_facts_updates(fact_payloads: DataFrame) -> DataFrame:
     """Fact rows of each ticker's latest usable fact payload."""
     parsed = parse_fact_payloads(fact_payloads)
-    return _rows_of_latest(parsed, lambda p: company_facts_rows(p)).drop("fetch_id")
+    return _rows_of_latest(parsed, company_facts_rows).drop("fetch_id")
 
 
 def latest_price_updates(chart_payloads: DataFrame) -> DataFrame:

@@ -32,3 +32,83 @@ def test_ticker_directory_padding(spark):
                               "entry_key string, cik_str bigint, ticker string, title string")
     got = {r.entry_key: r.cik10D for r in ticker_directory(d).collect()}
     assert got == {"0": "0000001234", "1": None, "2": "0000001234"}
+
+
+def parse_first_table(html_text):
+    """Reference extraction with the standard-library HTML parser."""
+    from html.parser import HTMLParser
+
+    class P(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.depth, self.done, self.rows, self.cell, self.row = 0, False, [], None, None
+
+        def handle_starttag(self, tag, attrs):
+            if self.done:
+                return
+            if tag == "table":
+                self.depth += 1
+            elif self.depth and tag == "tr":
+                self.row = []
+            elif self.depth and tag in ("td", "th") and self.row is not None:
+                self.cell = [tag, ""]
+
+        def handle_endtag(self, tag):
+            if self.done or not self.depth:
+                return
+            if tag in ("td", "th") and self.cell is not None:
+                self.row.append(tuple(self.cell))
+                self.cell = None
+            elif tag == "tr" and self.row is not None:
+                self.rows.append(self.row)
+                self.row = None
+            elif tag == "table":
+                self.done = True
+
+        def handle_data(self, data):
+            if self.cell is not None:
+                self.cell[1] += data
+
+        def handle_entityref(self, name):
+            if self.cell is not None:
+                self.cell[1] += f"&{name};"
+
+        def handle_charref(self, name):
+            if self.cell is not None:
+                self.cell[1] += f"&#{name};"
+
+    p = P()
+    p.feed(html_text)
+    if not p.depth:
+        return []
+
+    def text(v):
+        for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]:
+            v = v.replace(ent, ch)
+        v = v.strip()
+        return v or None
+
+    header = next(([text(v).replace(" ", "_").replace("-", "_") for _, v in r] for r in p.rows
+                   if any(k == "th" for k, _ in r)), [])
+    out = []
+    for r in p.rows:
+        if any(k == "td" for k, _ in r):
+            cells = dict(zip(header, [text(v) for _, v in r]))
+            cik = cells.get("CIK")
+            cells["CIK"] = cik.rjust(10, "0") if cik is not None and len(cik) <= 10 else None
+            out.append(cells)
+    return out
+
+
+def test_pages_match_standard_parser(spark):
+    import os
+    from finlake.sources.tables import read_input
+    from tests.conftest import data_root
+    cols = ["Symbol", "Security", "GICS_Sector", "GICS_Sub_Industry", "Headquarters_Location", "Date_added", "CIK",
+            "Founded"]
+    for sf in ("sf0.01", "odd", "sf0.1"):
+        pages = read_input(spark, os.path.join(data_root(), sf), "index_pages")
+        want = sorted((r.page_id, *[c.get(k) for k in cols]) for r in pages.collect()
+                      for c in parse_first_table(r.html))
+        got = sorted(tuple(r) for r in index_constituents(pages).collect())
+        assert got == want, sf
