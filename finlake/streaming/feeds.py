@@ -123,16 +123,27 @@ def stream_first_seen_filings(spark: SparkSession, source: str, sink: str, check
     """First sighting of every filing in the submission feed, and the tickers listing it.
 
     A streaming aggregation per accession number (no watermark: late rows still count)
-    in update mode; each micro-batch appends the groups it changed, tagged with the batch
-    id, to ``sink``.  :func:`first_seen_filings` reads the latest version of each group.
+    in update mode.  Its state holds one row per filing: the tickers listing it (a
+    handful of share classes) and a payload count.  Each micro-batch appends the groups
+    it changed, tagged with the batch id, to ``sink``; :func:`first_seen_filings` reads
+    the latest version of each group.
     """
     stream = read_feed(spark, source, SUBMISSION_PAYLOAD_DDL, max_files_per_trigger)
-    rows = filings_rows(parse_submission_payloads(stream), carry=["fetch_id", "fetched_at"])
+    parsed = parse_submission_payloads(stream).where(F.col("reason").isNull())
+    recent = F.col("doc.filings.recent")
+    # One row per payload and distinct accession number, taken at its first position in
+    # the payload: de-duplicating inside each payload row needs no state, so the
+    # aggregation below can count payloads instead of keeping a set of their ids.
+    listed = parsed.select("fetch_id", "fetched_at", "ticker", recent.alias("r"),
+                           F.explode(F.array_distinct(recent["accessionNumber"])).alias("accessionNumber"))
+    pos = (F.array_position(F.col("r.accessionNumber"), F.col("accessionNumber")) - 1).cast("int")
+    rows = listed.select("accessionNumber", "fetch_id", "fetched_at", "ticker",
+                         F.get(F.col("r.form"), pos).alias("form"), F.get(F.col("r.filingDate"), pos).alias("filingDate"))
     agg = rows.groupBy("accessionNumber").agg(
         F.min("fetched_at").alias("first_seen"),
         F.min_by(F.struct("form", "filingDate"), F.struct("fetched_at", "fetch_id")).alias("_first"),
         F.collect_set("ticker").alias("_tickers"),
-        F.collect_set("fetch_id").alias("_payloads"),
+        F.count(F.lit(1)).alias("n_payloads"),
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -151,8 +162,7 @@ def first_seen_filings(spark: SparkSession, sink: str) -> DataFrame:
                                                       "batch_id").alias("r"))
     return cur.select("accessionNumber", F.col("r.first_seen").alias("first_seen"),
                       F.col("r._first.form").alias("form"), F.col("r._first.filingDate").alias("filingDate"),
-                      F.array_sort("r._tickers").alias("tickers"), F.size("r._payloads").cast("bigint")
-                      .alias("n_payloads"))
+                      F.array_sort("r._tickers").alias("tickers"), F.col("r.n_payloads").alias("n_payloads"))
 
 
 def fetch_outcomes(stream_or_batch: dict[str, DataFrame]) -> DataFrame:
