@@ -186,7 +186,7 @@ def fact_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts stacked with freshly decoded facts by column name."""
-    decoded = payloads.decode_company_facts(read_input(spark, data_dir, "fact_payloads"))
+    decoded = payloads.decode_company_facts(payloads.read_payloads(spark, data_dir, "fact_payloads"))
     return facts.union_batches(_facts(spark, data_dir), decoded)
 
 
@@ -335,27 +335,27 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded company-facts payloads."""
-    return payloads.decode_company_facts(read_input(spark, data_dir, "fact_payloads"))
+    return payloads.decode_company_facts(payloads.read_payloads(spark, data_dir, "fact_payloads"))
 
 
 def company_facts_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded company-facts payloads in the narrow layout."""
-    return payloads.decode_company_facts_narrow(read_input(spark, data_dir, "fact_payloads"))
+    return payloads.decode_company_facts_narrow(payloads.read_payloads(spark, data_dir, "fact_payloads"))
 
 
 def decoded_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded submission payloads."""
-    return payloads.decode_filings(read_input(spark, data_dir, "submission_payloads"))
+    return payloads.decode_filings(payloads.read_payloads(spark, data_dir, "submission_payloads"))
 
 
 def stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded price-chart payloads with quarter and month means."""
-    return payloads.decode_stock_prices(read_input(spark, data_dir, "chart_payloads"))
+    return payloads.decode_stock_prices(payloads.read_payloads(spark, data_dir, "chart_payloads"))
 
 
 def _feeds(spark, d):
-    return (read_input(spark, d, "fact_payloads"), read_input(spark, d, "submission_payloads"),
-            read_input(spark, d, "chart_payloads"))
+    return (payloads.read_payloads(spark, d, "fact_payloads"), payloads.read_payloads(spark, d, "submission_payloads"),
+            payloads.read_payloads(spark, d, "chart_payloads"))
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,15 @@ def _edges(directory: DataFrame, filings: DataFrame) -> DataFrame:
     return by_cik.unionByName(by_filing).where(F.col("ticker").isNotNull()).distinct()
 
 
-def company_groups(directory: DataFrame, filings: DataFrame, max_rounds: int = 100) -> DataFrame:
+def company_groups(directory: DataFrame, filings: DataFrame) -> DataFrame:
     """Connected components of tickers linked by a shared company id or a shared filing.
 
     Min-label propagation over the bipartite ticker--link graph: each round a link takes
     the smallest label of its tickers and each ticker the smallest label of its links.
-    Rounds repeat until no label changes (a fixed point); each round's labels are
-    checkpointed so the plan does not grow with the number of rounds.  ``group_id`` is
-    the smallest ticker of the group by code point.
+    Rounds repeat until no label changes (a fixed point).  Labels only decrease, so this
+    ends, after about as many rounds as the longest shortest path inside a group.  Each
+    round's labels are checkpointed so the plan does not grow with the number of rounds.
+    ``group_id`` is the smallest ticker of the group by code point.
 
     Columns: ticker, group_id, group_size.
     """
@@ -37,7 +38,7 @@ def company_groups(directory: DataFrame, filings: DataFrame, max_rounds: int = 1
     nodes = directory.select("ticker").unionByName(filings.select("ticker")).where(
         F.col("ticker").isNotNull()).distinct()
     labels = checkpoint(nodes.select("ticker", F.col("ticker").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         link_label = edges.join(labels, "ticker").groupBy("link").agg(F.min("label").alias("ll"))
         best = edges.join(link_label, "link").groupBy("ticker").agg(F.min("ll").alias("nl"))
         new = labels.join(best, "ticker", "left").select(

@@ -45,7 +45,9 @@ def upsert(lake: Lake, name: str, updates: DataFrame, keys: list[str] | None = N
     missing table is created, and merging the same updates twice gives the same table.
     """
     keys = keys or KEYS[name]
-    updates = conform(updates, name)
+    # Materialise the batch once: the key check and the merge then read the same rows
+    # without decoding the payloads behind them twice.
+    updates = checkpoint(conform(updates, name))
     check_unique(updates, keys)
     if not lake.exists(name):
         lake.write_partitioned(updates, name, mode="overwrite")

@@ -268,20 +268,25 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
 
 # --- upserts from payloads -----------------------------------------------------------------
 
+def _parsed_once(parse, payloads: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse every payload once and checkpoint the parse (choice and rows both read it)."""
+    return checkpoint(parse(payloads).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
+
+
 def latest_filings_updates(submission_payloads: DataFrame) -> DataFrame:
     """Filing rows of each ticker's latest usable submission payload."""
-    parsed = parse_submission_payloads(submission_payloads)
+    parsed = _parsed_once(parse_submission_payloads, submission_payloads, ["doc", "cik"])
     return _rows_of_latest(parsed, filings_rows).drop("fetch_id")
 
 
 def latest_facts_updates(fact_payloads: DataFrame) -> DataFrame:
     """Fact rows of each ticker's latest usable fact payload."""
-    parsed = parse_fact_payloads(fact_payloads)
+    parsed = _parsed_once(parse_fact_payloads, fact_payloads, ["doc"])
     return _rows_of_latest(parsed, company_facts_rows).drop("fetch_id")
 
 
 def latest_price_updates(chart_payloads: DataFrame) -> DataFrame:
     """Bars with quarter and month means of each ticker's latest usable chart payload."""
-    parsed = parse_chart_payloads(chart_payloads)
+    parsed = _parsed_once(parse_chart_payloads, chart_payloads, ["_ts", "_adj"])
     bars = _rows_of_latest(parsed, lambda p: chart_bars(p, ["ticker"]))
     return conform(with_period_means(bars, "ticker"), "stock_prices")

@@ -36,11 +36,12 @@ def spread_payloads(payloads: DataFrame) -> DataFrame:
     """Spread payload rows over the cluster when the scan gives too few tasks.
 
     A payload table holds few, large rows: a handful of row groups can carry every
-    document, and one task would then parse them all.  When the input has fewer
+    document, and one task would then parse them all.  When the scan has fewer
     partitions than the cluster's default parallelism the rows are redistributed
     round-robin before parsing; a wide scan is left as it is, so large inputs pay no
-    extra shuffle.  Streams are left as they are (their micro-batches are parsed in
-    parallel by file).
+    extra shuffle.  Apply it to a plain scan (counting partitions of a plan with a
+    shuffle would run that shuffle); :func:`read_payloads` does.  Streams are left as
+    they are (their micro-batches are parsed in parallel by file).
     """
     if payloads.isStreaming:
         return payloads
@@ -50,11 +51,16 @@ def spread_payloads(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
+def read_payloads(spark, data_dir: str, name: str) -> DataFrame:
+    """Read a payload table from ``data_dir`` and spread it for parsing."""
+    from finlake.sources.tables import read_input
+    return spread_payloads(read_input(spark, data_dir, name))
+
+
 def _parse(payloads: DataFrame, doc_ddl: str) -> DataFrame:
     """Add ``doc``: the body parsed against ``doc_ddl`` plus a corrupt-record column."""
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    return spread_payloads(payloads).withColumn(
-        "doc", F.from_json("body", f"{doc_ddl}, {CORRUPT_COLUMN} string", options))
+    return payloads.withColumn("doc", F.from_json("body", f"{doc_ddl}, {CORRUPT_COLUMN} string", options))
 
 
 def _reason(missing: Column, unequal: Column | None = None) -> Column:

@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from finlake.operators.graphs import company_groups
@@ -13,6 +15,7 @@ from finlake.operators.prices import approx_price_quantiles
 from finlake.operators.filings import pending_filing_tickers
 from finlake.operators.companies import directory_constituent_mismatch, filter_ticker_list
 from finlake.sources.tables import read_input
+from finlake.testing import as_multiset
 from tests.conftest import data_root
 
 
@@ -109,3 +112,33 @@ def test_constituent_filters(spark):
     td = spark.createDataFrame([("AAA", "0000000009"), ("CCC", "0000000003")], "ticker string, cik10D string")
     mism = sorted(tuple(r) for r in directory_constituent_mismatch(cons, td).collect())
     assert mism == [("AAA", "0000000001", "0000000009", "cik_mismatch"), ("BBB", None, None, "unknown_symbol")]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sector_daily_index_brute_force(spark, sf):
+    import datetime as dt
+    import math
+
+    from finlake import jobs
+    from tests.test_constituents import parse_first_table
+    d = os.path.join(data_root(), sf)
+    sector = {}
+    for r in read_input(spark, d, "index_pages").collect():
+        for c in parse_first_table(r.html):
+            if c.get("Symbol") is not None and c.get("GICS_Sector") is not None:
+                sector[c["Symbol"]] = min(sector.get(c["Symbol"], c["GICS_Sector"]), c["GICS_Sector"])
+    per_day = {}
+    for r in read_input(spark, d, "daily_prices").collect():
+        k = r.yearMonthDay
+        try:
+            ok = len(k) == 8 and k.isdigit() and dt.datetime.strptime(k, "%Y%m%d")
+        except ValueError:
+            ok = False
+        if ok and r.adjClose is not None and not math.isnan(r.adjClose) and r.ticker in sector:
+            per_day.setdefault((r.ticker, k), []).append(r.adjClose)
+    by_sector = {}
+    for (t, k), v in per_day.items():
+        by_sector.setdefault((sector[t], k), []).append(sum(v) / len(v))
+    want = as_multiset([(s, k, len(v), sum(v) / len(v)) for (s, k), v in by_sector.items()])
+    got = as_multiset(jobs.sector_daily_index(spark, d).collect())
+    assert got == want

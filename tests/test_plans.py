@@ -49,3 +49,21 @@ def test_quarter_and_month_means_share_one_exchange(spark):
         assert plan_of(df).count("Exchange hashpartitioning") == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_ticker_filter_prunes_lake_partitions(spark, tmp_root):
+    from finlake.lake import Lake
+    from finlake.operators.joins import facts_prices_filings
+    from pyspark.sql import functions as F
+    d = os.path.join(data_root(), "sf0.001")
+    lake = Lake(spark, tmp_root)
+    lake.write_partitioned(read_input(spark, d, "reported_facts").withColumn("monthWindow", F.lit(None).cast("int")),
+                           "company_facts", "overwrite")
+    lake.write_partitioned(read_input(spark, d, "filing_index"), "SEC_filings", "overwrite")
+    prices = read_input(spark, d, "daily_prices").withColumn("quarter_meanADJclose", F.lit(None).cast("double")) \
+        .withColumn("month_meanADJclose", F.lit(None).cast("double"))
+    lake.write_partitioned(prices, "stock_prices", "overwrite")
+    df = facts_prices_filings(lake.read("company_facts"), lake.read("stock_prices"), lake.read("SEC_filings"), "QXT")
+    plan = plan_of(df)
+    assert plan.count("PartitionFilters: [isnotnull(ticker") == 3 and plan.count("(ticker") >= 3, plan
+    assert df.count() == jobs.facts_prices_filings(spark, d, "QXT").count()
