@@ -88,6 +88,13 @@ class Lake:
         """Unpartitioned write in the given save mode (``overwrite`` or ``append``)."""
         conform(df, name).write.format(self.fmt).mode(mode).save(self.path(name))
 
+    def append_new(self, df: DataFrame, name: str, keys: list[str]) -> None:
+        """Append only rows whose ``keys`` the table does not hold yet (idempotent appends)."""
+        rows = conform(df, name)
+        if self.exists(name):
+            rows = rows.join(self.read(name).select(*keys).distinct(), keys, "left_anti")
+        rows.write.format(self.fmt).mode("append").save(self.path(name))
+
     def write_compact(self, df: DataFrame, name: str, num_files: int = 1) -> None:
         """Replace a small table with exactly ``num_files`` files (fewer only if rows are fewer)."""
         conform(df, name).repartition(num_files).write.format(self.fmt).mode("overwrite").save(self.path(name))

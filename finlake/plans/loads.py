@@ -57,7 +57,7 @@ def _requested(constituents: DataFrame, tickers) -> DataFrame:
 def _quarantine(lake: Lake, source: str, parsed: DataFrame) -> None:
     rejects = parsed.where(F.col("reason").isNotNull()).select(
         F.lit(source).alias("source"), "fetch_id", "ticker", "status", "reason")
-    lake.write_table(rejects, REJECTS_TABLE, mode="append")
+    lake.append_new(rejects, REJECTS_TABLE, ["source", "fetch_id"])
 
 
 def _parsed_pending(parse, payloads: DataFrame, pending: DataFrame, keep: list[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def read_feed(spark: SparkSession, path: str, ddl: str, max_files_per_trigger: i
 def _quarantine(lake: Lake, source: str, parsed: DataFrame) -> None:
     rejects = parsed.where(F.col("reason").isNotNull()).select(
         F.lit(source).alias("source"), "fetch_id", "ticker", "status", "reason")
-    lake.write_table(rejects, REJECTS_TABLE, mode="append")
+    lake.append_new(rejects, REJECTS_TABLE, ["source", "fetch_id"])
 
 
 def _start(stream: DataFrame, batch_fn, checkpoint_location: str, available_now: bool,

@@ -1,3 +1,5 @@
+"""Lake writes, scans and upserts on filing and fact rows made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

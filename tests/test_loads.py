@@ -1,3 +1,5 @@
+"""Loads into small lakes built by the tests from made-up payloads and stored rows."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -113,3 +115,13 @@ def test_load_tickers_and_one_ticker(spark, tmp_root):
         "https://www.sec.gov/Archives/edgar/data/0000000099/")
     none = loads.load_one_ticker(one, "ZZZ", directory, f).collect()[0]
     assert (none.cik10D, none.facts_added, none.bars_added) == (None, 0, 0)
+
+
+def test_quarantine_is_not_repeated_by_reruns(spark, tmp_root):
+    lake = Lake(spark, tmp_root)
+    f = feeds(spark, [("BAD", 0, 500, "")], [("BAD", 0, 200, "{trunc")], [])
+    cons = constituents(spark, ["BAD"])
+    loads.load_filings_and_facts(lake, cons, f)
+    loads.load_filings_and_facts(lake, cons, f)
+    got = sorted((r.source, r.reason) for r in lake.read("payload_rejects").collect())
+    assert got == [("facts", "http_status"), ("submissions", "malformed_json")]

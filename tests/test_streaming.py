@@ -1,3 +1,6 @@
+"""Streaming jobs over payload files written by the tests; all payloads are made up,
+including the deliberately broken body."""
+
 import datetime as dt
 import json
 import os
