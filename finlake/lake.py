@@ -6,8 +6,8 @@ number of files.  Writes are plain ``DataFrameWriter`` calls: append, overwrite,
 dynamic partition overwrite, which replaces only the ticker partitions present in the
 written rows.
 
-:func:`checkpoint` cuts a DataFrame's lineage by writing it to the session's checkpoint
-folder (``spark.checkpoint.dir``, which on a cluster names shared storage).  Jobs use it
+:func:`checkpoint` cuts a DataFrame's lineage by writing it as a table in the session's
+checkpoint folder (``spark.checkpoint.dir``, which on a cluster names shared storage).  Jobs use it
 to fix a decision ("which tickers are pending") before they write to the tables that
 decision was read from, and to materialise rows before replacing the files they came
 from.
@@ -38,13 +38,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Eagerly materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Reliable checkpoints survive the loss of executors (unlike local checkpoints, which
-    live on executor disks).
+    This cuts the lineage like ``DataFrame.checkpoint``, but the rows are stored columnar
+    and compressed, so later steps read only the columns they use (with filter pushdown)
+    instead of deserialising whole rows.  The files live on the shared checkpoint
+    storage, so the loss of an executor loses nothing.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/finlake-table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:

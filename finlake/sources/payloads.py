@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.functions.dates import date_key, epoch_to_date, iso_to_date, month_window
+from finlake.functions.dates import date_key, date_key_to_date, epoch_to_date, iso_to_date, month_window
 from finlake.functions.ids import cik10, filing_url
 from finlake.schemas import (
     CHART_DOC_DDL,
@@ -261,7 +261,7 @@ def with_period_means(bars: DataFrame, group: str | list[str]) -> DataFrame:
     window's key extends the quarter window's key, so both run after one exchange.
     """
     group = [group] if isinstance(group, str) else list(group)
-    d = F.to_date(F.col("yearMonthDay"), "yyyyMMdd")
+    d = date_key_to_date("yearMonthDay")
     tmp = bars.withColumn("_y", F.year(d)).withColumn("_q", F.quarter(d)).withColumn("_m", F.month(d)) \
         .withColumn("_p", clean_price("adjClose"))
     wq = Window.partitionBy(*group, "_y", "_q")

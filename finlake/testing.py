@@ -8,6 +8,11 @@ from collections import Counter
 from decimal import Decimal
 
 
+# Floats closer to zero than this compare as zero: sums taken in another order can leave
+# a residue of a few ulps where the exact result is 0.
+ZERO_TOLERANCE = 1e-12
+
+
 def normalize_value(v, digits: int = 9):
     """A hashable, comparable form of one cell: floats to ``digits`` significant digits."""
     if v is None:
@@ -16,7 +21,7 @@ def normalize_value(v, digits: int = 9):
         f = float(v)
         if math.isnan(f):
             return "NaN"
-        if f == 0:
+        if abs(f) < ZERO_TOLERANCE:
             return 0.0
         return float(f"{f:.{digits}g}")
     if isinstance(v, bool):
