@@ -9,15 +9,11 @@ result is written as Parquet to ``--out`` or, without it, its first rows are sho
 from __future__ import annotations
 
 import argparse
-import inspect
 
 from pyspark.sql import SparkSession
 
 from finlake import jobs
-
-
-def job_names() -> list[str]:
-    return sorted(n for n in jobs.__all__ if inspect.isfunction(getattr(jobs, n)))
+from finlake.jobs import job_names
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -428,7 +428,10 @@ def request_plan(spark: SparkSession, data_dir: str, as_of: str | None = None) -
     return plan(read_input(spark, data_dir, "company_directory"), _filings(spark, data_dir), as_of)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "register_format_date_key", "companies", "facts", "filings",
-    "joins", "models", "prices", "directory", "payloads", "read_input", "conform", "STORED_FACT_COLUMNS",
-    "EXAMPLE_QUERY_SQL", "Lake", "scratch_root"}]
+def job_names() -> list[str]:
+    """Names of the jobs defined in this module."""
+    import inspect
+    import sys
+    module = sys.modules[__name__]
+    return sorted(n for n, f in inspect.getmembers(module, inspect.isfunction)
+                  if f.__module__ == __name__ and not n.startswith("_") and n != "job_names")
