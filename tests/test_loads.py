@@ -125,3 +125,14 @@ def test_quarantine_is_not_repeated_by_reruns(spark, tmp_root):
     loads.load_filings_and_facts(lake, cons, f)
     got = sorted((r.source, r.reason) for r in lake.read("payload_rejects").collect())
     assert got == [("facts", "http_status"), ("submissions", "malformed_json")]
+
+
+def test_odd_ticker_text_survives_partitioned_load(spark, tmp_root):
+    lake = Lake(spark, tmp_root)
+    odd = ["001", "BRK.B", "abc-d"]
+    f = feeds(spark, [(t, 0, 200, FACTS_BODY) for t in odd], [(t, 0, 200, SUBMISSIONS_BODY) for t in odd], [])
+    report = {r.ticker: r.outcome for r in loads.load_filings_and_facts(lake, constituents(spark, odd), f).collect()}
+    assert report == {t: "loaded" for t in odd}
+    for table in ("company_facts", "SEC_filings"):
+        got = sorted(r.ticker for r in lake.read(table).select("ticker").distinct().collect())
+        assert got == sorted(odd), table
