@@ -36,6 +36,11 @@ from finlake.sources.payloads import (
 REJECTS_TABLE = "payload_rejects"
 
 
+def _spread_facts_rows(parsed: DataFrame) -> DataFrame:
+    """Fact rows of checkpointed payloads, with concepts spread over the cluster."""
+    return company_facts_rows(parsed, spread=True)
+
+
 @dataclass
 class Feeds:
     """The downloaded payload tables."""
@@ -103,7 +108,7 @@ def load_filings_and_facts(lake: Lake, constituents: DataFrame, feeds: Feeds, ti
     sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, pending, ["doc", "cik"])
     chosen = latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
         latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker")
-    facts_new = _rows_of_latest(fp, company_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
+    facts_new = _rows_of_latest(fp, _spread_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
     filings_new = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
 
     counts_f = facts_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("facts_added"))
@@ -215,7 +220,7 @@ def load_one_ticker(lake: Lake, ticker: str, directory: DataFrame, feeds: Feeds,
     fp = checkpoint(parse_fact_payloads(feeds.fact_payloads.where(one)))
     sp = checkpoint(parse_submission_payloads(feeds.submission_payloads.where(one))
                     .withColumn("_cik", F.lit(resolved)))
-    facts_new = _rows_of_latest(fp, company_facts_rows).drop("fetch_id")
+    facts_new = _rows_of_latest(fp, _spread_facts_rows).drop("fetch_id")
     filings_new = _rows_of_latest(sp, lambda p: filings_rows(p, cik_column="_cik")).drop("fetch_id")
     n_facts = facts_new.count()
     n_filings = filings_new.count()
@@ -249,7 +254,7 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
     sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, broken, ["doc", "cik"])
     chosen = latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
         latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker")
-    facts_new = _rows_of_latest(fp, company_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
+    facts_new = _rows_of_latest(fp, _spread_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
     filings_new = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
     counts_f = facts_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("_nf"))
     counts_s = filings_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("_ns"))
@@ -283,7 +288,7 @@ def latest_filings_updates(submission_payloads: DataFrame) -> DataFrame:
 def latest_facts_updates(fact_payloads: DataFrame) -> DataFrame:
     """Fact rows of each ticker's latest usable fact payload."""
     parsed = _parsed_once(parse_fact_payloads, fact_payloads, ["doc"])
-    return _rows_of_latest(parsed, company_facts_rows).drop("fetch_id")
+    return _rows_of_latest(parsed, _spread_facts_rows).drop("fetch_id")
 
 
 def latest_price_updates(chart_payloads: DataFrame) -> DataFrame:

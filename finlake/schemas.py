@@ -117,10 +117,11 @@ OBSERVATION_DDL = (
     "struct<start: string, `end`: string, val: double, accn: string, fy: int, fp: string, "
     "form: string, filed: string, frame: string>"
 )
-FACTS_DOC_DDL = (
-    "facts struct<`us-gaap`: map<string, struct<label: string, description: string, "
-    f"units: map<string, array<{OBSERVATION_DDL}>>>>>"
-)
+# Two-stage reading of a facts document: first each us-gaap concept as raw JSON text
+# (the parser only tokenises and copies), then each concept on its own.  Concept rows
+# of one large document can then be spread over many tasks before the costly parse.
+FACTS_OUTLINE_DDL = "facts struct<`us-gaap`: map<string, string>>"
+CONCEPT_DDL = f"label string, description string, units map<string, array<{OBSERVATION_DDL}>>"
 FILING_ARRAYS = [
     ("accessionNumber", "string"), ("filingDate", "string"), ("reportDate", "string"),
     ("acceptanceDateTime", "string"), ("act", "string"), ("form", "string"), ("fileNumber", "string"),

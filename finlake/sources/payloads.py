@@ -23,8 +23,9 @@ from finlake.functions.dates import date_key, date_key_to_date, epoch_to_date, i
 from finlake.functions.ids import cik10, filing_url
 from finlake.schemas import (
     CHART_DOC_DDL,
+    CONCEPT_DDL,
     CORRUPT_COLUMN,
-    FACTS_DOC_DDL,
+    FACTS_OUTLINE_DDL,
     FILING_ARRAYS,
     SUBMISSIONS_DOC_DDL,
 )
@@ -88,24 +89,33 @@ def _reason(missing: Column, unequal: Column | None = None) -> Column:
 # ---------------------------------------------------------------------------------------
 
 def parse_fact_payloads(payloads: DataFrame) -> DataFrame:
-    """Fact payloads with ``doc`` (parsed) and ``reason`` (null when usable)."""
-    parsed = _parse(payloads, FACTS_DOC_DDL)
+    """Fact payloads with ``doc`` and ``reason`` (null when usable).
+
+    ``doc.facts.us-gaap`` maps each concept to its raw JSON text; :func:`fact_observations`
+    parses the concepts.
+    """
+    parsed = _parse(payloads, FACTS_OUTLINE_DDL)
     return parsed.withColumn("reason", _reason(F.col("doc.facts.`us-gaap`").isNull()))
 
 
-def fact_observations(parsed: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def fact_observations(parsed: DataFrame, carry: list[str] | None = None, spread: bool = False) -> DataFrame:
     """Usable parsed fact payloads -> one row per concept and observation of its first unit.
 
     Output: the ``carry`` columns (default ``fetch_id, ticker``), ``concept_pos`` and
     ``obs_pos`` (document positions), ``finType``, ``label``, ``description``, ``o`` (the
     observation struct) and ``has_start`` (whether any observation of that unit has a
     start, which decides whether ``monthWindow`` is defined at all).
+
+    With ``spread``, concept rows are redistributed over the cluster before each concept
+    is parsed, so one very large document (a heavy filer's) is decoded by many tasks.
     """
     carry = carry or ["fetch_id", "ticker"]
     concepts = parsed.where(F.col("reason").isNull()).select(
-        *carry, F.posexplode(F.col("doc.facts.`us-gaap`")).alias("concept_pos", "finType", "c")
-    )
-    units = concepts.select(
+        *carry, F.posexplode(F.col("doc.facts.`us-gaap`")).alias("concept_pos", "finType", "raw"))
+    if spread and not concepts.isStreaming:
+        concepts = concepts.repartition(concepts.sparkSession.sparkContext.defaultParallelism)
+    c = concepts.select(*carry, "concept_pos", "finType", F.from_json("raw", CONCEPT_DDL).alias("c"))
+    units = c.select(
         *carry, "concept_pos", "finType",
         F.col("c.label").alias("label"), F.col("c.description").alias("description"),
         F.get(F.map_values(F.col("c.units")), 0).alias("obs"),
@@ -117,10 +127,10 @@ def fact_observations(parsed: DataFrame, carry: list[str] | None = None) -> Data
 
 
 def company_facts_rows(parsed: DataFrame, carry: list[str] | None = None,
-                       keep_positions: bool = False) -> DataFrame:
+                       keep_positions: bool = False, spread: bool = False) -> DataFrame:
     """Usable parsed fact payloads -> company-facts rows (see :func:`decode_company_facts`)."""
     carry = carry or ["fetch_id", "ticker"]
-    obs = fact_observations(parsed, carry)
+    obs = fact_observations(parsed, carry, spread)
     o = F.col("o")
     cols = [
         *[F.col(c) for c in carry],

@@ -101,3 +101,14 @@ def test_payload_freshness(spark):
     got = {(r.source, r.ticker): (r.n_fetches, r.n_usable, r.days_since_usable)
            for r in payloads.payload_freshness(facts, subs, charts).collect()}
     assert got == {("facts", "A"): (2, 1, 3), ("facts", "B"): (1, 0, None)}
+
+
+def test_spread_concepts_give_the_same_rows(spark):
+    import os
+    from finlake.sources.tables import read_input
+    from finlake.testing import as_multiset
+    from tests.conftest import data_root
+    parsed = payloads.parse_fact_payloads(read_input(spark, os.path.join(data_root(), "odd"), "fact_payloads"))
+    a = as_multiset(payloads.company_facts_rows(parsed).collect())
+    b = as_multiset(payloads.company_facts_rows(parsed, spread=True).collect())
+    assert a == b and sum(a.values()) > 0
