@@ -184,6 +184,11 @@ def fact_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact_anomaly_scores(_facts(spark, data_dir))
 
 
+def shares_outstanding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in reported shares outstanding between consecutive instants per ticker."""
+    return facts.shares_outstanding_changes(_facts(spark, data_dir))
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts stacked with freshly decoded facts by column name."""
     decoded = payloads.decode_company_facts(payloads.read_payloads(spark, data_dir, "fact_payloads"))

@@ -130,6 +130,27 @@ def fact_anomaly_scores(facts: DataFrame, min_group: int = 4, threshold: float =
     return j.select("ticker", "finType", "start", "end", "val", z.alias("z"), (F.abs(z) > threshold).alias("flagged"))
 
 
+def shares_outstanding_changes(facts: DataFrame, concept: str = "SharesOutstanding") -> DataFrame:
+    """Change in reported shares outstanding between consecutive instants of a ticker.
+
+    Instants are the latest values of ``concept`` with no start and a valid ISO end, one
+    per (ticker, end).  Each instant after a ticker's first gets the previous instant's
+    end and value, the change and the relative change (null when the previous value is
+    0).  The window runs over one row per ticker and period end.
+
+    Columns: ticker, end, shares, prev_end, prev_shares, change, pct_change.
+    """
+    lv = latest_fact_values(facts.where(F.col("finType") == F.lit(concept)))
+    inst = lv.where(F.col("start").isNull() & iso_to_date("end").isNotNull() & ~F.isnan("val")) \
+        .select("ticker", "end", F.col("val").alias("shares"))
+    w = Window.partitionBy("ticker").orderBy("end")
+    out = inst.withColumn("prev_end", F.lag("end").over(w)).withColumn("prev_shares", F.lag("shares").over(w)) \
+        .where(F.col("prev_end").isNotNull())
+    return out.select("ticker", "end", "shares", "prev_end", "prev_shares",
+                      (F.col("shares") - F.col("prev_shares")).alias("change"),
+                      F.when(F.col("prev_shares") != 0, F.col("shares") / F.col("prev_shares") - 1).alias("pct_change"))
+
+
 def union_batches(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """Stored facts stacked with freshly decoded facts by column name, duplicates kept.
 
@@ -232,3 +253,15 @@ SELECT ticker, yearMonthDay,
        max(CASE WHEN finType = {q(c3)} THEN val END) AS value_3
 FROM r WHERE rn = 1 GROUP BY ticker, yearMonthDay
 """
+
+SHARES_OUTSTANDING_CHANGES_SQL = f"""
+WITH lv AS ({LATEST_FACT_VALUES_SQL}),
+i AS (SELECT ticker, "end", val AS shares FROM lv
+      WHERE finType = 'SharesOutstanding' AND start IS NULL AND {iso_date('"end"')} IS NOT NULL
+        AND NOT (lower((val)::VARCHAR) LIKE '%nan%')),
+o AS (SELECT *, lag("end") OVER (PARTITION BY ticker ORDER BY "end") AS prev_end,
+             lag(shares) OVER (PARTITION BY ticker ORDER BY "end") AS prev_shares FROM i)
+SELECT ticker, "end", shares, prev_end, prev_shares, shares - prev_shares AS change,
+       CASE WHEN prev_shares <> 0 THEN shares / prev_shares - 1 END AS pct_change
+FROM o WHERE prev_end IS NOT NULL
+"""

@@ -27,6 +27,7 @@ CASES = {
     "annual_growth": (jobs.annual_growth, facts.ANNUAL_GROWTH_SQL),
     "quarterly_fundamentals_vs_price": (jobs.quarterly_fundamentals_vs_price, facts.QUARTERLY_FUNDAMENTALS_VS_PRICE_SQL),
     "fact_anomaly_scores": (jobs.fact_anomaly_scores, facts.FACT_ANOMALY_SCORES_SQL),
+    "shares_outstanding_changes": (jobs.shares_outstanding_changes, facts.SHARES_OUTSTANDING_CHANGES_SQL),
     "concept_wide_table": (jobs.concept_wide_table, facts.concept_wide_table_sql(*jobs.DEFAULT_WIDE_CONCEPTS)),
     "quarter_mean_price": (jobs.quarter_mean_price, prices.QUARTER_MEAN_PRICE_SQL),
     "month_mean_price": (jobs.month_mean_price, prices.MONTH_MEAN_PRICE_SQL),
