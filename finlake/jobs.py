@@ -231,6 +231,11 @@ def fact_filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.fact_filing_coverage(_filings(spark, data_dir), _facts(spark, data_dir))
 
 
+def filing_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amended reports with the original filing and how many facts they changed."""
+    return filings.filing_amendments(_filings(spark, data_dir), _facts(spark, data_dir))
+
+
 def filing_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest and earliest valid filing date per ticker."""
     return filings.filing_date_bounds(_filings(spark, data_dir))

@@ -39,6 +39,7 @@ CASES = {
     "filing_price_reaction": (jobs.filing_price_reaction, prices.FILING_PRICE_REACTION_SQL),
     "filing_date_bounds": (jobs.filing_date_bounds, filings.FILING_DATE_BOUNDS_SQL),
     "fact_filing_coverage": (jobs.fact_filing_coverage, filings.FACT_FILING_COVERAGE_SQL),
+    "filing_amendments": (jobs.filing_amendments, filings.FILING_AMENDMENTS_SQL),
     "pending_price_tickers": (jobs.pending_price_tickers, filings.PENDING_PRICE_TICKERS_SQL),
     "ingested_tickers": (jobs.ingested_tickers, filings.INGESTED_TICKERS_SQL),
     "filings_by_form_month": (jobs.filings_by_form_month, filings.FILINGS_BY_FORM_MONTH_SQL),
