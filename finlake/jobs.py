@@ -378,6 +378,11 @@ def payload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_freshness(*_feeds(spark, data_dir))
 
 
+def first_unit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concepts whose first listed unit differs between payloads."""
+    return payloads.first_unit_mix(payloads.read_payloads(spark, data_dir, "fact_payloads"))
+
+
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable and failed payload counts per source and reason."""
     return payloads.payload_quality_report(*_feeds(spark, data_dir))

@@ -160,6 +160,28 @@ def decode_company_facts(fact_payloads: DataFrame) -> DataFrame:
     return company_facts_rows(parse_fact_payloads(fact_payloads))
 
 
+def first_unit_mix(fact_payloads: DataFrame) -> DataFrame:
+    """Per concept, the units listed first across usable payloads, to flag unit mix-ups.
+
+    Facts decoding keeps only each concept's first unit, so a concept whose first unit
+    is ``shares`` in one company's document and ``USD`` in another's yields values in
+    different units under one name.  One row per ``us-gaap`` concept with at least one
+    unit: the sorted distinct first units, how many payloads and tickers list it, and
+    ``mixed`` when more than one unit comes first.
+
+    Columns: finType, first_units, n_payloads, n_tickers, mixed.
+    """
+    parsed = parse_fact_payloads(fact_payloads).where(F.col("reason").isNull())
+    concepts = parsed.select("fetch_id", "ticker", F.explode(F.col("doc.facts.`us-gaap`")).alias("finType", "raw"))
+    units = concepts.select("fetch_id", "ticker", "finType",
+                            F.get(F.map_keys(F.from_json("raw", "units map<string, string>")["units"]), 0)
+                            .alias("unit")).where(F.col("unit").isNotNull())
+    g = units.groupBy("finType").agg(
+        F.array_sort(F.collect_set("unit")).alias("first_units"),
+        F.count_distinct("fetch_id").alias("n_payloads"), F.count_distinct("ticker").alias("n_tickers"))
+    return g.withColumn("mixed", F.size("first_units") > 1)
+
+
 def decode_company_facts_narrow(fact_payloads: DataFrame) -> DataFrame:
     """The narrow fact layout: fiscal year, frame, parsed dates and a ``yyMM`` key, no labels.
 

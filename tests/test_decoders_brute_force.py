@@ -157,3 +157,19 @@ def test_payload_rejects(spark, sf):
             if reason:
                 want.append((source, p.fetch_id, p.ticker, p.status, reason))
     assert as_multiset(jobs.payload_rejects(spark, d).collect()) == as_multiset(want)
+
+
+@pytest.mark.parametrize("sf", FOLDERS)
+def test_first_unit_mix(spark, sf):
+    d = os.path.join(data_root(), sf)
+    units, payloads_of, tickers_of = {}, {}, {}
+    for p in read_input(spark, d, "fact_payloads").collect():
+        _, ug = facts_doc(p.status, p.body)
+        for concept, c in (ug or {}).items():
+            u = c.get("units") if isinstance(c, dict) else None
+            if isinstance(u, dict) and u:
+                units.setdefault(concept, set()).add(next(iter(u)))
+                payloads_of.setdefault(concept, set()).add(p.fetch_id)
+                tickers_of.setdefault(concept, set()).add(p.ticker)
+    want = [(c, sorted(u), len(payloads_of[c]), len(tickers_of[c]), len(u) > 1) for c, u in units.items()]
+    assert as_multiset(jobs.first_unit_mix(spark, d).collect()) == as_multiset(want)
