@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.ids import pad_cik
-from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
+from finlake.functions.duckdb_sql import pad10
 
 
 def share_class_tickers(directory: DataFrame) -> DataFrame:

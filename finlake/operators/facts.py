@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import date_key_to_date, iso_to_date, period_days
 from finlake.schemas import STORED_FACT_COLUMNS
-from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
+from finlake.functions.duckdb_sql import iso_date, key_date
 
 PERIOD_KEY = ["ticker", "finType", "start", "end"]
 

@@ -10,7 +10,7 @@ from finlake.functions.ids import pad_cik
 from finlake.operators.common import asof_lookup, day_prices
 from finlake.operators.facts import LATEST_FACT_VALUES_SQL
 from finlake.schemas import STORED_FACT_COLUMNS
-from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10
 
 
 def facts_with_prices(facts: DataFrame, prices: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import iso_to_date, period_days
 from finlake.operators.facts import latest_fact_values, quarter_means
-from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
+from finlake.functions.duckdb_sql import iso_date
 
 
 def approx_distinct_concepts(facts: DataFrame, rsd: float = 0.01) -> DataFrame:

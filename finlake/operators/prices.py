@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from finlake.functions.dates import date_key_to_date, iso_to_date, month_label, quarter_label
 from finlake.operators.common import asof_lookup, day_prices, valid_prices
 from finlake.sources.payloads import clean_price
-from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
+from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date
 
 
 def _period_mean(prices: DataFrame, with_month: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from finlake.functions.ids import pad_cik
 from finlake.functions.text import html_cell_text, normalize_column_expr
 from finlake.schemas import CONSTITUENT_FIELDS, conform_fields
-from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date, pad10, valid_price
+from finlake.functions.duckdb_sql import pad10
 
 # Declared schema of the ticker directory as a headed CSV file.
 DIRECTORY_CSV_DDL = "cik_str BIGINT, ticker STRING, title STRING"
