@@ -17,7 +17,7 @@ _VISIBLE = r"[^\s\x00-\x20\x7f-\xa0]"
 _REGULAR = re.compile(rf"{_VISIBLE}(?:.*{_VISIBLE})?", re.S)
 
 
-class _Codes(dict):
+class PartCodes(dict):
     """Part -> running number; parts met for the first time are noted in ``new``.
 
     The part that opens a text, which has no blank before it, is a tuple of one string.
@@ -61,7 +61,7 @@ class WordCachedEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.codes = _Codes()
+        self.codes = PartCodes()
         self.flat = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
