@@ -369,8 +369,10 @@ def _feeds(spark, d):
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads the decoders cannot use, with the first reason."""
-    return payloads.payload_rejects(*_feeds(spark, data_dir))
+    """Write the payloads that the decoders cannot use to a quarantine table, and read it back."""
+    lake = Lake(spark, scratch_root(spark, "quarantine"))
+    lake.append_new(payloads.payload_rejects(*_feeds(spark, data_dir)), "payload_rejects", ["source", "fetch_id"])
+    return lake.read("payload_rejects")
 
 
 def payload_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

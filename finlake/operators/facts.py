@@ -161,8 +161,13 @@ def union_batches(stored: DataFrame, decoded: DataFrame) -> DataFrame:
 
 
 def sampled_facts(facts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of the stored facts: each row kept with probability ``fraction``."""
-    return facts.select(*STORED_FACT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of the stored facts: each row kept with probability ``fraction``.
+
+    A row is chosen by a hash of the seed, its file and its place in the file, so the sample
+    does not depend on how a scan is split into tasks.  ``facts`` reads files directly.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return facts.where(F.pmod(place, F.lit(10**9)) < int(fraction * 10**9)).select(*STORED_FACT_COLUMNS)
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 

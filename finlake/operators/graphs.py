@@ -34,7 +34,9 @@ def company_groups(directory: DataFrame, filings: DataFrame) -> DataFrame:
 
     Columns: ticker, group_id, group_size.
     """
-    edges = checkpoint(_edges(directory, filings))
+    edges = _edges(directory, filings)
+    shared = edges.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("link")
+    edges = checkpoint(edges.join(shared, "link", "left_semi"))  # a link of one ticker joins nothing
     nodes = directory.select("ticker").unionByName(filings.select("ticker")).where(
         F.col("ticker").isNotNull()).distinct()
     labels = checkpoint(nodes.select("ticker", F.col("ticker").alias("label")))

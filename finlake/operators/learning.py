@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import iso_to_date
+from finlake.lake import checkpoint
 from finlake.operators.common import day_prices
-from finlake.operators.facts import latest_fact_values
 from finlake.operators.prices import filing_price_reaction
 
 
@@ -66,18 +66,19 @@ def post_filing_direction_model(filings: DataFrame, prices: DataFrame, facts: Da
     Labels come from :func:`filing_price_reaction`; features describe the filing (form,
     size, XBRL flags, report-to-filing lag, facts reported, calendar position).  A
     logistic regression is trained on the earliest ``train_fraction`` of filings by
-    filing date and scores every filing.
+    filing date whose outcome is known, and scores every filing.
 
-    Columns: ticker, accessionNumber, form, filingDate, split ('train' or 'test'), rose,
-    p_rise, predicted.
+    Columns: ticker, accessionNumber, form, filingDate, split ('train' or 'test'), rose (null
+    where fewer than five trading days followed), p_rise, predicted.
     """
     reaction = filing_price_reaction(filings, prices).where(F.col("return_5d").isNotNull()) \
         .select("ticker", "accessionNumber", (F.col("return_5d") > 0).alias("rose"))
-    data = filing_features(filings, facts).join(reaction, ["ticker", "accessionNumber"]) \
+    data = filing_features(filings, facts).join(reaction, ["ticker", "accessionNumber"], "left") \
         .withColumn("label", F.col("rose").cast("double"))
-    data = data.withColumn("_day", F.unix_date(iso_to_date("filingDate")))
-    cutoff = _time_cutoff(data, "_day", train_fraction)
-    data = data.withColumn("split", F.when(F.col("_day") <= F.lit(cutoff), "train").otherwise("test"))
+    data = checkpoint(data.withColumn("_day", F.unix_date(iso_to_date("filingDate"))))
+    cutoff = _time_cutoff(data.where("label is not null"), "_day", train_fraction)
+    known = F.col("label").isNotNull() & (F.col("_day") <= F.lit(cutoff))
+    data = data.withColumn("split", F.when(known, "train").otherwise("test"))
     numeric = ["log_size", "xbrl", "inline_xbrl", "lag_days", "has_report", "log_facts", "month", "weekday"]
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="form", outputCol="form_ix", handleInvalid="keep"),
@@ -87,6 +88,7 @@ def post_filing_direction_model(filings: DataFrame, prices: DataFrame, facts: Da
         LogisticRegression(maxIter=50, regParam=0.01),
     ])
     model = pipe.fit(data.where(F.col("split") == "train"))
+    data = data.drop("label")
     scored = model.transform(data)
     return scored.select("ticker", "accessionNumber", "form", "filingDate", "split", "rose",
                          vector_to_array("probability")[1].alias("p_rise"),
@@ -111,24 +113,24 @@ def quarterly_price_features(prices: DataFrame, facts: DataFrame, concept: str =
         q = q.withColumn(f"lag{i}", F.when(prev_ok, F.lag("mean_price", i).over(w)))
     nxt_ok = F.lead("q_index").over(w) == F.col("q_index") + 1
     q = q.withColumn("next_mean", F.when(nxt_ok, F.lead("mean_price").over(w)))
-    lv = latest_fact_values(facts.where(F.col("finType") == F.lit(concept)))
-    e = iso_to_date("end")
-    fig = lv.where(~F.isnan("val") & e.isNotNull()).groupBy(
-        "ticker", (F.year(e) * 4 + F.quarter(e) - 1).alias("q_index")).agg(F.max_by("val", "end").alias("figure"))
+    # A figure counts from the quarter in which it was filed, and only if it covers one quarter.
+    filed, days = iso_to_date("filed"), F.datediff(iso_to_date("end"), iso_to_date("start"))
+    usable = facts.where((F.col("finType") == F.lit(concept)) & ~F.isnan("val") & filed.isNotNull() & days.between(80, 100))
+    fig = usable.groupBy("ticker", (F.year(filed) * 4 + F.quarter(filed) - 1).alias("q_index")).agg(
+        F.max_by("val", F.struct("end", "filed", "accessionNumber", "val")).alias("figure"))
     q = q.join(fig, ["ticker", "q_index"], "left")
     w_fill = w.rowsBetween(Window.unboundedPreceding, 0)
     return q.withColumn("figure", F.last("figure", ignorenulls=True).over(w_fill))
 
 
-def price_forecast(prices: DataFrame, facts: DataFrame, concept: str = "EarningsPerShareBasic",
-                   holdout_quarters: int = 4) -> DataFrame:
+def price_forecast(prices: DataFrame, facts: DataFrame, concept: str = "EarningsPerShareBasic") -> DataFrame:
     """Forecast each ticker's next-quarter mean price.
 
     A linear regression learns the log change from this quarter's mean to the next from
     the last three quarterly log changes, the quarter's volatility of daily returns and
     the latest reported figure relative to price (earnings yield for earnings per
-    share).  It trains on quarters older than the last ``holdout_quarters``; every
-    ticker's latest quarter is then projected one quarter ahead.
+    share).  It trains on every quarter whose next one is known; every ticker's latest
+    quarter is then projected one quarter ahead.
 
     Columns: ticker, last_quarter, last_mean, forecast_quarter, forecast_mean.
     """
@@ -144,9 +146,7 @@ def price_forecast(prices: DataFrame, facts: DataFrame, concept: str = "Earnings
     assembler = VectorAssembler(inputCols=["d1", "d2", "d3", "vol", "yield_"], outputCol="features")
     labelled = feats.where(F.col("next_mean").isNotNull()) \
         .withColumn("label", F.log(F.col("next_mean") / F.col("mean_price")))
-    last_q = labelled.agg(F.max("q_index")).collect()[0][0]
-    train = labelled if last_q is None else labelled.where(F.col("q_index") <= F.lit(last_q - holdout_quarters))
-    model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01, elasticNetParam=0.0)]).fit(train)
+    model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01, elasticNetParam=0.0)]).fit(labelled)
     latest = feats.withColumn("_last", F.max("q_index").over(Window.partitionBy("ticker"))) \
         .where(F.col("q_index") == F.col("_last"))
     pred = model.transform(latest)
@@ -159,25 +159,27 @@ def price_forecast(prices: DataFrame, facts: DataFrame, concept: str = "Earnings
                        (F.col("mean_price") * F.exp("prediction")).alias("forecast_mean"))
 
 
-def concept_clusters(facts: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
+def concept_clusters(facts: DataFrame, k: int | None = None, seed: int = 7, ticker_buckets: int = 4096) -> DataFrame:
     """Cluster concepts by which companies report them and by the words of their labels.
 
-    Each concept becomes a vector: the set of tickers reporting it (a vocabulary over
-    tickers) plus hashed label words, L2-normalised; k-means groups them, so company
+    Each concept becomes a vector: the tickers reporting it, hashed to
+    ``ticker_buckets`` places, plus hashed label words, L2-normalised; k-means groups them, so company
     specific names reported by the same companies with similar labels fall together.
     ``k`` defaults to about the square root of half the number of concepts.
 
     Columns: finType, label, n_tickers, cluster, cluster_size.
     """
     per = facts.groupBy("finType").agg(
-        F.collect_set("ticker").alias("tickers"),
+        F.collect_set(F.pmod(F.xxhash64("ticker"), F.lit(ticker_buckets)).cast("string")).alias("buckets"),
         F.max_by("label", F.struct(F.isnotnull("label"), "filed")).alias("label"))
+    reporting = facts.select("finType", "ticker").distinct().groupBy("finType").agg(F.count("ticker").alias("n_tickers"))
+    per = checkpoint(per.join(reporting, "finType"))
     per = per.withColumn("label_text", F.coalesce("label", F.regexp_replace("finType", "([a-z])([A-Z])", "$1 $2")))
     if k is None:
         n = per.count()
         k = max(2, min(n, int(round(math.sqrt(n / 2.0)))))
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="tickers", outputCol="who", binary=True),
+        CountVectorizer(inputCol="buckets", outputCol="who", binary=True, vocabSize=ticker_buckets),
         RegexTokenizer(inputCol="label_text", outputCol="words", pattern="[^A-Za-z]+"),
         HashingTF(inputCol="words", outputCol="what", numFeatures=1024, binary=True),
         VectorAssembler(inputCols=["who", "what"], outputCol="raw"),
@@ -186,6 +188,6 @@ def concept_clusters(facts: DataFrame, k: int | None = None, seed: int = 7) -> D
     ])
     out = pipe.fit(per).transform(per)
     sizes = Window.partitionBy("prediction")
-    return out.select("finType", "label", F.size("tickers").alias("n_tickers"),
+    return out.select("finType", "label", "n_tickers",
                       F.col("prediction").alias("cluster"),
                       F.count(F.lit(1)).over(sizes).alias("cluster_size"))

@@ -3,7 +3,7 @@
 Parquet has no ``MERGE``, so an upsert is expressed as DataFrame operations: the stored
 rows of the touched ticker partitions that no update replaces (a null-safe anti join on
 the key), plus every update row, written back with dynamic partition overwrite.  Other
-partitions are neither read (dynamic partition pruning on the semi join) nor rewritten.
+partitions are not rewritten, and the scan is limited to the range of touched tickers.
 """
 
 from __future__ import annotations
@@ -27,10 +27,19 @@ def check_unique(updates: DataFrame, keys: list[str]) -> None:
         raise DuplicateKeyError(f"duplicate update key {dict(dup[0].asDict())}")
 
 
+def touched_partitions(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored rows of the tickers in ``updates``, reading no partition outside their range.
+
+    The smallest and the largest ticker become literal partition filters; ``updates`` is
+    stored, so finding them is cheap.
+    """
+    low, high = updates.agg(F.min("ticker"), F.max("ticker")).first()
+    return target.where(F.col("ticker").between(low, high)).join(updates.select("ticker").distinct(), "ticker", "left_semi")
+
+
 def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows of the touched tickers not replaced by an update, plus all updates."""
-    touched = updates.select("ticker").distinct()
-    stored = target.join(touched, "ticker", "left_semi")
+    stored = touched_partitions(target, updates)
     upd_keys = updates.select(*keys)
     kept = stored.join(upd_keys, null_safe_join_condition(stored, upd_keys, keys), "left_anti")
     return kept.unionByName(updates)
@@ -66,7 +75,7 @@ def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order
     the grouping key includes more than the ticker, so a heavy ticker spreads over many
     groups.
     """
-    rows = conform(rows, name)
+    rows = checkpoint(conform(rows, name))
     cols = rows.columns
 
     def best(df: DataFrame) -> DataFrame:
@@ -76,7 +85,6 @@ def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order
     if not lake.exists(name):
         lake.write_partitioned(best(rows), name, mode="overwrite")
         return
-    touched = rows.select("ticker").distinct()
-    stored = lake.read(name).join(touched, "ticker", "left_semi")
+    stored = touched_partitions(lake.read(name), rows)
     merged = checkpoint(best(stored.unionByName(rows)))
     lake.overwrite_partitions(merged, name)

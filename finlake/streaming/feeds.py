@@ -10,7 +10,7 @@ re-run after a failure leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -155,12 +155,17 @@ def stream_first_seen_filings(spark: SparkSession, source: str, sink: str, check
     return w.start()
 
 
+def utc_instant(column: str) -> Column:
+    """A stored clock time without a zone, read as UTC."""
+    return F.expr(f"cast(convert_timezone('UTC', current_timezone(), cast({column} as timestamp_ntz)) as timestamp)")
+
+
 def first_seen_filings(spark: SparkSession, sink: str) -> DataFrame:
     """Current first-seen table: the latest emitted version of each accession number."""
     log = spark.read.parquet(sink)
     cur = log.groupBy("accessionNumber").agg(F.max_by(F.struct(*[c for c in log.columns if c != "accessionNumber"]),
                                                       "batch_id").alias("r"))
-    return cur.select("accessionNumber", F.col("r.first_seen").alias("first_seen"),
+    return cur.select("accessionNumber", utc_instant("r.first_seen").alias("first_seen"),
                       F.col("r._first.form").alias("form"), F.col("r._first.filingDate").alias("filingDate"),
                       F.array_sort("r._tickers").alias("tickers"), F.col("r.n_payloads").alias("n_payloads"))
 
@@ -201,4 +206,4 @@ def stream_fetch_outcomes_hourly(spark: SparkSession, sources: dict[str, str], s
 
 def hourly_outcomes_table(g: DataFrame) -> DataFrame:
     """Shape windowed counts: source, window_start, n_fetches, n_failed."""
-    return g.select("source", F.col("w.start").alias("window_start"), "n_fetches", "n_failed")
+    return g.select("source", utc_instant("w.start").alias("window_start"), "n_fetches", "n_failed")

@@ -67,3 +67,15 @@ def test_concept_clusters_separate_disjoint_families(spark):
                          "20210331", t))
     out = {r.finType: r.cluster for r in concept_clusters(spark.createDataFrame(rows, FACT_DDL), k=2).collect()}
     assert out["RevenueA"] == out["RevenueB"] and out["DebtA"] == out["DebtB"] and out["RevenueA"] != out["DebtA"]
+
+
+def test_direction_model_scores_filings_whose_outcome_is_unknown(spark):
+    days = weekdays(dt.date(2018, 1, 1), 200)
+    prices = [(100.0 + (i % 7), "AAA", d.strftime("%Y%m%d")) for i, d in enumerate(days)]
+    filings = [(f"f-{i}", d.isoformat(), "", "", "", "8-K", "", "", "", 1000, 1, 1, "", "", "", d.strftime("%Y%m%d"), "AAA")
+               for i, d in enumerate(days) if i % 9 == 0 or i > 196]
+    out = post_filing_direction_model(spark.createDataFrame(filings, FILING_DDL), spark.createDataFrame(prices, PRICE_DDL),
+                                      spark.createDataFrame([], FACT_DDL)).collect()
+    assert len(out) == len(filings)
+    unknown = [r for r in out if r.rose is None]
+    assert unknown and all(r.split == "test" and 0 <= r.p_rise <= 1 for r in unknown)
