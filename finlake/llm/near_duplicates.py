@@ -10,9 +10,8 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
    shingles each: more filled parts than a linked pair can differ in, so linked sets have equal
    parts.  Small sets use one part for each shingle.  Sets near the end of a band also join the
    next one.  A set that shares fewer parts than its size demands has no partner, and leaves.
-3. **Verify.**  For the sets that stay, the shingles themselves are compared.  In each group
-   with an equal part, all members are compared with the one that has the fewest shingles of
-   its own; then only members outside that one's component are compared with the others.  So
+3. **Verify.**  For the sets that stay, the shingles themselves are compared: with one hub for
+   each group with an equal part, and beyond it only across components (see ``_links``).  So
    large groups of near copies cost one comparison a member, and no link that joins two
    components is lost.
 
@@ -233,48 +232,65 @@ def _common_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
     return blocks.groupBy("grp").applyInArrow(shared, "key long, n long").groupBy("key").agg(F.sum("n").alias("common"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of sets that link, by their shingles."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets with ``met``, the shingles they have in common, and whether they ``link``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            keep = []
-            for x, y in zip(a, b, strict=True):
+            met, link = [], []
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= MIN_SHARE * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                met.append(int((both[1:] == both[:-1]).sum()))
+                link.append(100 * met[-1] >= MIN_SHARE * (len(both) - met[-1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(met, pa.int64()), pa.array(link, pa.bool_())], names=["a", "b", "met", "link"])
 
     one = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(task, "a long, b long")
+    found = pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y")
+    return checkpoint(found.mapInArrow(task, "a long, b long, met long, link boolean"))
+
+
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component of each key."""
+    found = components(links).withColumnRenamed("id", "key")
+    return members.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 
 def _links(parts: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between keys that connect all sets which any chain of links connects.
 
-    ``parts``: equal parts; ``sets``: ``key, n, common, shingles``.  A pair can only link if
-    the common shingles of either set reach three sevenths of both sizes.
+    ``parts``: equal parts; ``sets``: ``key, n, common, shingles``.  Each group of sets with an
+    equal part has a hub, the one with the fewest shingles of its own.  First every set is
+    compared with the best of its hubs, then with the other hubs outside its component, and last
+    the sets outside their hub's component with the other members.  A pair is left out where
+    it cannot have three sevenths of both sizes in common: it has at most the smaller number of
+    shared shingles, counted apart inside and outside a hub that both were compared with.
     """
-    sizes = sets.select("key", "n", "common")
-    members = checkpoint(parts.select("key", "parity").join(sizes, "key"))
-    hubs = members.groupBy("parity").agg(F.min(F.struct(F.expr("n - common").alias("own"), "n", "key", "common")).alias("hub"), F.count("*").alias("size"))
-    hubs = hubs.where("size > 1")
-    possible = "7 * least({0}.common, {1}.common) >= 3 * ({0}.n + {1}.n)"
-    first = members.alias("m").join(hubs, "parity").where("m.key <> hub.key and " + possible.format("m", "hub"))
-    first = checkpoint(_verified(first.select(F.col("m.key").alias("a"), F.col("hub.key").alias("b")).distinct(), sets))
-    found = components(first)
-    # What no comparison with a hub has joined to the hub's component is compared with every other member.
-    placed = members.join(found.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    hub_of = hubs.select("parity", F.col("hub.key").alias("hub")).join(
-        found.select(F.col("id").alias("hub"), F.col("component").alias("at")), "hub", "left")
-    placed = checkpoint(placed.join(hub_of, "parity").select("parity", "key", "n", "common", "component", "hub", F.coalesce("at", "hub").alias("at")))
-    outside = placed.where("component <> at and key <> hub")
-    rest = outside.alias("o").join(placed.alias("p"), "parity").where(
-        "o.component <> p.component and p.key <> p.hub and " + possible.format("o", "p"))
+    members = checkpoint(parts.select("key", "parity").join(sets.select("key", "n", "common"), "key"))
+    hub = F.struct(F.expr("n - common").alias("own"), "n", "key", "common")
+    hubs = members.groupBy("parity").agg(F.min(hub).alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
+    members = checkpoint(members.join(hubs, "parity"))
+    best = members.groupBy("key").agg(F.min("hub").alias("hub")).select(F.col("key").alias("a"), F.col("hub.key").alias("b"))
+    first = _compared(best.where("a <> b"), sets)
+    links = first.where("link").select("a", "b")
+
+    known = best.join(first.select("a", "met"), "a", "left").select(F.col("a").alias("key"), F.col("b").alias("best"), "met")
+    groups = _placed(members.select("key").distinct().join(known, "key"), links)
+    at_hub = groups.select(F.col("key").alias("h"), F.col("component").alias("at"))
+    enough = "7 * least({0}common, {1}common) >= 3 * ({0}n + {1}n)"
+    apart = members.join(groups.select("key", "component"), "key").join(at_hub, F.col("hub.key") == F.col("h")).where("component <> at")
+    more = apart.where(enough.format("", "hub.")).select(F.col("key").alias("a"), F.col("h").alias("b")).distinct()
+    links = checkpoint(links.union(_compared(more, sets).where("link").select("a", "b")))
+
+    groups = checkpoint(_placed(groups.select("key", "best", "met"), links))
+    at_hub = groups.select(F.col("key").alias("h"), F.col("component").alias("at"))
+    members = members.select("key", "parity", "n", "common", F.col("hub.key").alias("h")).where("key <> h")
+    members = checkpoint(members.join(groups, "key").join(at_hub, "h").withColumn("met", F.coalesce("met", "n")))
+    within = ("o.best <> p.best or 7 * (least(o.met, p.met) + least(o.common - o.met, p.common - p.met)) >= 3 * (o.n + p.n)")
+    rest = members.where("component <> at").alias("o").join(members.alias("p"), "parity").where("o.component <> p.component").where(
+        enough.format("o.", "p.")).where(within)
     rest = rest.select(F.least("o.key", "p.key").alias("a"), F.greatest("o.key", "p.key").alias("b")).distinct()
-    return first.union(_verified(rest, sets))
+    return links.union(_compared(rest, sets).where("link").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
