@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.llm.word_cache import WordCachedEncoder, with_end_token
+from finlake.llm.word_cache import with_end_token, worker_encoder
 
 TIERS = (512, 1024, 2048, 4096)
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 2, blanks_m
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer, blanks_matter)
+        encoder = worker_encoder(tokenizer, blanks_matter)
         task = TaskContext.get().partitionId() << 33
         done = n_groups = n_pool = 0
         pool: list[tuple[int | None, int, int, np.ndarray]] = []  # doc id, start, all its ids' count, ids

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.lake import scratch_root
-from finlake.llm.word_cache import WordCachedEncoder, ragged_index, with_end_token
+from finlake.llm.word_cache import ragged_index, with_end_token, worker_encoder
 
 BLOCK_SCHEMA = ("part int, offset long, n_ids long, doc_ids array<bigint>, counts array<bigint>, "
                 "ranked binary, control binary, data binary")
@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer, blanks_matter)
+        encoder = worker_encoder(tokenizer, blanks_matter)
         part, offset, held, n_held = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pa.RecordBatch:

@@ -200,11 +200,11 @@ def encode_documents(docs: DataFrame, pieces: UnigramPieces, *, text_col: str =
     text is a blank to the encoder, and decodes as one.
     """
     names = ["piece_ids", "decoded"]
-    kept, shared = docs.drop(*names), docs.sparkSession.sparkContext.broadcast(pieces)
+    kept, shared = docs.drop(*names), docs.sparkSession.sparkContext.broadcast(PieceEncoder(pieces))
     at = kept.columns.index(text_col)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = shared.value  # a worker's later tasks find the words it has met
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
                 some = batch.slice(i, 512)

@@ -9,6 +9,7 @@ builds a text's ids by gathering.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -128,6 +129,12 @@ class WordCachedEncoder:
         return np.concatenate(own), np.array([len(x) for x in own], np.int64)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str, blanks_matter: bool) -> WordCachedEncoder:
+    """The encoder of this Python worker; later tasks of the worker find the parts it has met."""
+    return WordCachedEncoder(path, blanks_matter)
+
+
 def with_end_token(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to each text's ids."""
     return np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32), counts + 1
