@@ -285,11 +285,16 @@ def _links(parts: DataFrame, sets: DataFrame) -> DataFrame:
     groups = checkpoint(_placed(groups.select("key", "best", "met"), links))
     at_hub = groups.select(F.col("key").alias("h"), F.col("component").alias("at"))
     members = members.select("key", "parity", "n", "common", F.col("hub.key").alias("h")).where("key <> h")
-    members = checkpoint(members.join(groups, "key").join(at_hub, "h").withColumn("met", F.coalesce("met", "n")))
-    within = ("o.best <> p.best or 7 * (least(o.met, p.met) + least(o.common - o.met, p.common - p.met)) >= 3 * (o.n + p.n)")
-    rest = members.where("component <> at").alias("o").join(members.alias("p"), "parity").where("o.component <> p.component").where(
-        enough.format("o.", "p.")).where(within)
-    rest = rest.select(F.least("o.key", "p.key").alias("a"), F.greatest("o.key", "p.key").alias("b")).distinct()
+    members = checkpoint(members.join(groups.drop("met"), "key").join(at_hub, "h"))
+    # Sets with the same best hub meet once, by that hub; the others by each equal part.
+    within = "7 * (least(o.met, p.met) + least(o.common - o.met, p.common - p.met)) >= 3 * (o.n + p.n)"
+    apart = "o.component <> p.component and " + enough.format("o.", "p.")
+    alike = checkpoint(groups.join(sets.select("key", "n", "common"), "key").withColumn("met", F.coalesce("met", "n")).join(
+        at_hub.withColumnRenamed("h", "best"), "best"))
+    by_hub = alike.where("component <> at").alias("o").join(alike.alias("p"), "best").where(apart).where(within)
+    by_part = members.where("component <> at").alias("o").join(members.alias("p"), "parity").where("o.best <> p.best").where(apart)
+    rest = by_hub.select("o.key", F.col("p.key").alias("other")).union(by_part.select("o.key", F.col("p.key").alias("other")))
+    rest = rest.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
     return links.union(_compared(rest, sets).where("link").select("a", "b"))
 
 
