@@ -10,10 +10,11 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
    shingles each: more filled parts than a linked pair can differ in, so linked sets have equal
    parts.  Small sets use one part for each shingle.  Sets near the end of a band also join the
    next one.  A set that shares fewer parts than its size demands has no partner, and leaves.
-3. **Verify.**  For the sets that stay, the shingles themselves are compared: with one hub for
-   each group with an equal part, and beyond it only across components (see ``_links``).  So
-   large groups of near copies cost one comparison a member, and no link that joins two
-   components is lost.
+3. **Verify.**  The sets that stay are compared with one hub for each group with an equal part,
+   and beyond it only across components (see ``_links``).  So large groups of near copies cost
+   one comparison a member, and no link that joins two components is lost.  A second, short
+   sketch of each set rules out most pairs that merely share a common passage; for the other
+   pairs the shingles themselves are compared.
 
 Documents with equal sets are one set throughout.  Parity exchanges carry packed numpy blocks.
 """
@@ -38,6 +39,12 @@ PER_PART = 2.2
 BLOCK_PARITIES = 2_000_000
 GROUP_BYTES = 48 << 20
 BROADCAST_IDS = 2_000_000
+#: Bits of a set's sketch, in longs.
+SKETCH_LONGS = 8
+#: Linked sets ``o`` and ``p`` have three sevenths of both sizes in common and differ in at most one seventh.
+#: They have at most the smaller number of shared shingles in common, and differ at least where their sketches do.
+NEAR = ("7 * least(o.common, p.common) >= 3 * (o.n + p.n) and 7 * ("
+        + " + ".join(f"bit_count(o.sketch[{i}] ^ p.sketch[{i}])" for i in range(SKETCH_LONGS)) + ") <= o.n + p.n")
 
 _RANDOM = np.random.default_rng(20_240_501)
 _BYTE = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -232,22 +239,28 @@ def _common_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
     return blocks.groupBy("grp").applyInArrow(shared, "key long, n long").groupBy("key").agg(F.sum("n").alias("common"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of sets with ``met``, the shingles they have in common, and whether they ``link``."""
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A fixed number of bits; each is the parity of how many shingles fall on it."""
+    counts = np.bincount((shingles & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of sets that link, by their shingles."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            met, link = [], []
+            link = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
-                met.append(int((both[1:] == both[:-1]).sum()))
-                link.append(100 * met[-1] >= MIN_SHARE * (len(both) - met[-1]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(met, pa.int64()), pa.array(link, pa.bool_())], names=["a", "b", "met", "link"])
+                met = int((both[1:] == both[:-1]).sum())
+                link.append(100 * met >= MIN_SHARE * (len(both) - met))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2]], names=["a", "b"]).filter(pa.array(link, pa.bool_()))
 
-    one = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
+    one = shingles.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
+    other = shingles.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     found = pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y")
-    return checkpoint(found.mapInArrow(task, "a long, b long, met long, link boolean"))
+    return checkpoint(found.mapInArrow(task, "a long, b long"))
 
 
 def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -256,46 +269,40 @@ def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 
-def _links(parts: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(parts: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between keys that connect all sets which any chain of links connects.
 
-    ``parts``: equal parts; ``sets``: ``key, n, common, shingles``.  Each group of sets with an
+    ``parts``: equal parts; ``sets``: ``key, n, common, sketch``.  Each group of sets with an
     equal part has a hub, the one with the fewest shingles of its own.  First every set is
     compared with the best of its hubs, then with the other hubs outside its component, and last
-    the sets outside their hub's component with the other members.  A pair is left out where
-    it cannot have three sevenths of both sizes in common: it has at most the smaller number of
-    shared shingles, counted apart inside and outside a hub that both were compared with.
+    the sets outside their hub's component with the other sets of that hub.  A pair gets as far
+    as its shingles only if ``NEAR`` holds.
     """
-    members = checkpoint(parts.select("key", "parity").join(sets.select("key", "n", "common"), "key"))
-    hub = F.struct(F.expr("n - common").alias("own"), "n", "key", "common")
-    hubs = members.groupBy("parity").agg(F.min(hub).alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = checkpoint(members.join(hubs, "parity"))
-    best = members.groupBy("key").agg(F.min("hub").alias("hub")).select(F.col("key").alias("a"), F.col("hub.key").alias("b"))
-    first = _compared(best.where("a <> b"), sets)
-    links = first.where("link").select("a", "b")
-
-    known = best.join(first.select("a", "met"), "a", "left").select(F.col("a").alias("key"), F.col("b").alias("best"), "met")
-    groups = _placed(members.select("key").distinct().join(known, "key"), links)
-    at_hub = groups.select(F.col("key").alias("h"), F.col("component").alias("at"))
-    enough = "7 * least({0}common, {1}common) >= 3 * ({0}n + {1}n)"
-    apart = members.join(groups.select("key", "component"), "key").join(at_hub, F.col("hub.key") == F.col("h")).where("component <> at")
-    more = apart.where(enough.format("", "hub.")).select(F.col("key").alias("a"), F.col("h").alias("b")).distinct()
-    links = checkpoint(links.union(_compared(more, sets).where("link").select("a", "b")))
-
-    groups = checkpoint(_placed(groups.select("key", "best", "met"), links))
-    at_hub = groups.select(F.col("key").alias("h"), F.col("component").alias("at"))
-    members = members.select("key", "parity", "n", "common", F.col("hub.key").alias("h")).where("key <> h")
-    members = checkpoint(members.join(groups.drop("met"), "key").join(at_hub, "h"))
-    # Sets with the same best hub meet once, by that hub; the others by each equal part.
-    within = "7 * (least(o.met, p.met) + least(o.common - o.met, p.common - p.met)) >= 3 * (o.n + p.n)"
-    apart = "o.component <> p.component and " + enough.format("o.", "p.")
-    alike = checkpoint(groups.join(sets.select("key", "n", "common"), "key").withColumn("met", F.coalesce("met", "n")).join(
-        at_hub.withColumnRenamed("h", "best"), "best"))
-    by_hub = alike.where("component <> at").alias("o").join(alike.alias("p"), "best").where(apart).where(within)
-    by_part = members.where("component <> at").alias("o").join(members.alias("p"), "parity").where("o.best <> p.best").where(apart)
-    rest = by_hub.select("o.key", F.col("p.key").alias("other")).union(by_part.select("o.key", F.col("p.key").alias("other")))
-    rest = rest.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    return links.union(_compared(rest, sets).where("link").select("a", "b"))
+    sized = checkpoint(parts.select("key", "parity").join(sets.select("key", "n", "common"), "key"))
+    hub = F.struct(F.expr("n - common").alias("own"), "n", "key")
+    hubs = sized.groupBy("parity").agg(F.min(hub).alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
+    members = checkpoint(sized.join(hubs, "parity").select("key", "hub").distinct())
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        one = pairs.join(sets.alias("o"), F.col("a") == F.col("o.key"))
+        return _linked(one.join(sets.alias("p"), (F.col("b") == F.col("p.key")) & F.expr(NEAR)).select("a", "b"), shingles)
+
+    def placed(links: DataFrame) -> DataFrame:
+        """Each set and hub with both their components."""
+        groups = checkpoint(_placed(sets.select("key"), links))
+        at_hub = groups.select(F.col("key").alias("h"), F.col("component").alias("at"))
+        return members.select("key", F.col("hub.key").alias("h")).where("key <> h").join(groups, "key").join(at_hub, "h")
+
+    best = members.groupBy(F.col("key").alias("a")).agg(F.min("hub").alias("hub")).select("a", F.col("hub.key").alias("b"))
+    links = compared(best.where("a <> b"))
+    links = links.union(compared(placed(links).where("component <> at").select(F.col("key").alias("a"), F.col("h").alias("b"))))
+
+    meet = checkpoint(placed(links))
+    outside = meet.where("component <> at")
+    others = meet.join(outside.select("h").distinct(), "h", "left_semi")
+    pairs = outside.join(sets, "key").alias("o").join(others.join(sets, "key").alias("p"), "h").where("o.component <> p.component").where(NEAR)
+    pairs = pairs.select(F.least("o.key", "p.key").alias("a"), F.greatest("o.key", "p.key").alias("b")).distinct()
+    return links.union(_linked(pairs, shingles))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -323,13 +330,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, 1):
             sets = [s for s in sets if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             names=["key", "shingles"])
-
-    sets = checkpoint(texts.mapInArrow(shingles, "key long, shingles binary").join(likely.select("key", "n"), "key").dropDuplicates(["key"]))
-    common = _common_shingles(sets, n_numbers).where("common > 0")
-    sets = checkpoint(sets.join(common, "key").where(f"100 * common >= {MIN_SHARE} * n"))
-    links = _links(parts, sets)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "sketch", "shingles"])
+
+    stored = texts.mapInArrow(shingles, "key long, sketch array<long>, shingles binary")
+    stored = checkpoint(stored.join(likely.select("key", "n"), "key").dropDuplicates(["key"]))
+    common = _common_shingles(stored, n_numbers)
+    sets = checkpoint(stored.drop("shingles").join(common, "key").where(f"100 * common >= {MIN_SHARE} * n"))
+    links = _links(parts, sets, stored.select("key", "shingles"))
 
     ids = needs.select("key", "id")
     named = links.join(ids.select(F.col("key").alias("a"), F.col("id").alias("ia")), "a").join(
