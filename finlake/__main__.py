@@ -1,19 +1,33 @@
 """Run a job from the command line.
 
-    python -m finlake JOB DATA_DIR [--out PATH] [--show N]
+    python -m finlake JOB DATA_DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
+    python -m finlake load_tickers DATA_DIR --lake DIR --list-id N [--checkpoint-dir DIR]
 
 JOB is a function of :mod:`finlake.jobs` (``python -m finlake --list`` prints them).  The
 result is written as Parquet to ``--out`` or, without it, its first rows are shown.
+``load_tickers`` loads the tickers of one request list into the tables under ``--lake`` and
+reports what it loaded.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from finlake import jobs
 from finlake.jobs import job_names
+from finlake.lake import Lake
+from finlake.plans import loads
+from finlake.sources.payloads import read_payloads
+from finlake.sources.tables import read_input
+
+
+def load_request_list(spark: SparkSession, data_dir: str, lake_dir: str, list_id: int) -> DataFrame:
+    """Load the tickers of a request list in ``data_dir`` into the lake at ``lake_dir``."""
+    feeds = loads.Feeds(*[read_payloads(spark, data_dir, f"{kind}_payloads") for kind in ("fact", "submission", "chart")])
+    requests, directory, pages = [read_input(spark, data_dir, t) for t in ("load_requests", "company_directory", "index_pages")]
+    return loads.load_tickers(Lake(spark, lake_dir), requests, list_id, directory, pages, feeds)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,17 +36,29 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("data_dir", nargs="?", help="folder holding one <table>.parquet per input")
     p.add_argument("--out", help="write the result as Parquet here")
     p.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    p.add_argument("--lake", help="folder of the stored tables that a load writes to")
+    p.add_argument("--list-id", type=int, help="request list to load")
+    p.add_argument("--checkpoint-dir", help="folder for checkpoints; on a cluster, one that all machines share")
     p.add_argument("--list", action="store_true", help="list the jobs")
     a = p.parse_args(argv)
     if a.list or not a.job:
-        print("\n".join(job_names()))
+        print("\n".join([*job_names(), "load_tickers"]))
         return
-    if a.job not in job_names():
+    if a.job == "load_tickers":
+        if not a.lake or a.list_id is None:
+            p.error("load_tickers needs --lake and --list-id")
+    elif a.job not in job_names():
         p.error(f"unknown job {a.job!r}")
     if not a.data_dir:
         p.error("data_dir is required")
-    spark = SparkSession.builder.appName(f"finlake-{a.job}").getOrCreate()
-    df = getattr(jobs, a.job)(spark, a.data_dir)
+    builder = SparkSession.builder.appName(f"finlake-{a.job}")
+    if a.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", a.checkpoint_dir)
+    spark = builder.getOrCreate()
+    if a.job == "load_tickers":
+        df = load_request_list(spark, a.data_dir, a.lake, a.list_id)
+    else:
+        df = getattr(jobs, a.job)(spark, a.data_dir)
     if a.out:
         df.write.mode("overwrite").parquet(a.out)
     else:

@@ -131,3 +131,21 @@ class Lake:
         part = TABLES[name][1]
         (self._spread_by_ticker(df, name).write.format(self.fmt).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part).save(self.path(name)))
+
+    def replace_partitions(self, df: DataFrame, name: str, tickers: DataFrame) -> None:
+        """Make ``df`` all that the partitions of ``tickers`` hold, also of those it has no row for.
+
+        An overwrite leaves partitions without new rows alone, so those are written as
+        empty ones.  ``df`` must be stored, as for :meth:`overwrite_partitions`.
+        """
+        part = TABLES[name][1]
+        emptied = tickers.select(part).distinct().join(df.select(part).distinct(), part, "left_anti")
+        folders = []
+        if not emptied.isEmpty():
+            folder = F.regexp_replace(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")), "/[^/]*$", "")
+            stored = self.spark.read.format(self.fmt).schema(table_ddl(name)).load(self.path(name))
+            stored = stored.select(part, F.url_decode(folder).alias("folder"))
+            folders = [r.folder for r in stored.join(emptied, part, "left_semi").select("folder").distinct().collect()]
+        self.overwrite_partitions(df, name)
+        for folder in folders:
+            conform(df, name).drop(part).limit(0).write.format(self.fmt).mode("overwrite").save(folder)

@@ -66,12 +66,12 @@ def upsert(lake: Lake, name: str, updates: DataFrame, keys: list[str] | None = N
     return lake.read(name)
 
 
-def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order: list[str]) -> None:
+def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Merge ``rows`` into ``name`` keeping, per key, the row greatest in ``order``.
 
     Unlike :func:`upsert` (the update always wins), the winner is decided by the data
     (for example the newest fetch), so rows may arrive in any order and replaying a
-    batch changes nothing.  Only the touched ticker partitions are read and rewritten;
+    batch changes nothing.  Returns the current row of each key in ``rows``.  Only the touched ticker partitions are read and rewritten;
     the grouping key includes more than the ticker, so a heavy ticker spreads over many
     groups.
     """
@@ -84,7 +84,9 @@ def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order
 
     if not lake.exists(name):
         lake.write_partitioned(best(rows), name, mode="overwrite")
-        return
+        return best(rows)
     stored = touched_partitions(lake.read(name), rows)
     merged = checkpoint(best(stored.unionByName(rows)))
     lake.overwrite_partitions(merged, name)
+    seen = rows.select(*keys).distinct()
+    return merged.join(seen, null_safe_join_condition(merged, seen, keys), "left_semi")

@@ -77,6 +77,18 @@ def _rows_of_latest(parsed: DataFrame, decode, chosen: DataFrame | None = None)
     return decode(parsed.join(chosen.select("fetch_id"), "fetch_id", "left_semi"))
 
 
+def _rows_to_load(fp: DataFrame, sp: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tickers with both payloads usable, and the facts and filings of their latest ones.
+
+    The rows are stored, so counting and writing them decodes each payload once.
+    """
+    chosen = checkpoint(latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
+        latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker"))
+    facts = _rows_of_latest(fp, _spread_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
+    filings = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
+    return chosen, checkpoint(facts), checkpoint(filings)
+
+
 def load_dimensions(lake: Lake, directory: DataFrame, pages: DataFrame) -> DataFrame:
     """Rebuild the ticker directory (``ticker_sec``) and constituents (``spy500``) tables.
 
@@ -106,10 +118,7 @@ def load_filings_and_facts(lake: Lake, constituents: DataFrame, feeds: Feeds, ti
 
     fp = _parsed_pending(parse_fact_payloads, feeds.fact_payloads, pending, ["doc"])
     sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, pending, ["doc", "cik"])
-    chosen = latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
-        latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker")
-    facts_new = _rows_of_latest(fp, _spread_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
-    filings_new = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
+    chosen, facts_new, filings_new = _rows_to_load(fp, sp)
 
     counts_f = facts_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("facts_added"))
     counts_s = filings_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("filings_added"))
@@ -129,7 +138,7 @@ def load_filings_and_facts(lake: Lake, constituents: DataFrame, feeds: Feeds, ti
     _quarantine(lake, "facts", fp)
     _quarantine(lake, "submissions", sp)
     if lake.exists("company_facts"):
-        lake.overwrite_partitions(facts_new.drop("fetch_id"), "company_facts")
+        lake.replace_partitions(facts_new.drop("fetch_id"), "company_facts", chosen)
     else:
         lake.write_partitioned(facts_new.drop("fetch_id"), "company_facts", mode="overwrite")
     lake.write_partitioned(filings_new.drop("fetch_id"), "SEC_filings", mode="append")
@@ -220,8 +229,8 @@ def load_one_ticker(lake: Lake, ticker: str, directory: DataFrame, feeds: Feeds,
     fp = checkpoint(parse_fact_payloads(feeds.fact_payloads.where(one)))
     sp = checkpoint(parse_submission_payloads(feeds.submission_payloads.where(one))
                     .withColumn("_cik", F.lit(resolved)))
-    facts_new = _rows_of_latest(fp, _spread_facts_rows).drop("fetch_id")
-    filings_new = _rows_of_latest(sp, lambda p: filings_rows(p, cik_column="_cik")).drop("fetch_id")
+    facts_new = checkpoint(_rows_of_latest(fp, _spread_facts_rows).drop("fetch_id"))
+    filings_new = checkpoint(_rows_of_latest(sp, lambda p: filings_rows(p, cik_column="_cik")).drop("fetch_id"))
     n_facts = facts_new.count()
     n_filings = filings_new.count()
     lake.write_partitioned(facts_new, "company_facts", mode="append")
@@ -252,10 +261,7 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
                         .join(have_filings, "ticker", "left_anti"))
     fp = _parsed_pending(parse_fact_payloads, feeds.fact_payloads, broken, ["doc"])
     sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, broken, ["doc", "cik"])
-    chosen = latest_usable(fp).withColumnRenamed("fetch_id", "f_id").join(
-        latest_usable(sp).withColumnRenamed("fetch_id", "s_id"), "ticker")
-    facts_new = _rows_of_latest(fp, _spread_facts_rows, chosen.select(F.col("f_id").alias("fetch_id")))
-    filings_new = _rows_of_latest(sp, filings_rows, chosen.select(F.col("s_id").alias("fetch_id")))
+    chosen, facts_new, filings_new = _rows_to_load(fp, sp)
     counts_f = facts_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("_nf"))
     counts_s = filings_new.groupBy("ticker").agg(F.count(F.lit(1)).alias("_ns"))
     report = checkpoint(
@@ -267,7 +273,8 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
                 .cast("bigint").alias("facts_rows"),
                 F.when(F.col("_ok"), F.coalesce("_ns", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
                 .alias("filings_added")))
-    lake.overwrite_partitions(facts_new.drop("fetch_id"), "company_facts")
+    if lake.exists("company_facts"):
+        lake.replace_partitions(facts_new.drop("fetch_id"), "company_facts", chosen)
     lake.write_partitioned(filings_new.drop("fetch_id"), "SEC_filings", mode="append")
     return report
 

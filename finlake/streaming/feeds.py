@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finlake.lake import Lake
-from finlake.operators.upserts import upsert_newest
+from finlake.operators.upserts import upsert, upsert_newest
 from finlake.schemas import KEYS
 from finlake.sources.payloads import (
     chart_bars,
@@ -82,14 +82,16 @@ def current_prices(lake: Lake) -> DataFrame:
 
 def stream_filings_upsert(spark: SparkSession, source: str, lake: Lake, checkpoint_location: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert decoded filings into ``stream_filings`` on (ticker, accessionNumber).
+    """Upsert decoded filings into the stored ``SEC_filings`` on (ticker, accessionNumber).
 
     The row from the newest payload wins; within one payload the later array position.
+    ``stream_filings`` keeps each streamed row with its fetch, which decides that order.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
         parsed = parse_submission_payloads(df).persist()
         rows = filings_rows(parsed, carry=["fetch_id", "fetched_at"], keep_positions=True)
-        upsert_newest(lake, "stream_filings", rows, KEYS["SEC_filings"], ["fetched_at", "fetch_id", "pos"])
+        current = upsert_newest(lake, "stream_filings", rows, KEYS["SEC_filings"], ["fetched_at", "fetch_id", "pos"])
+        upsert(lake, "SEC_filings", current)
         _quarantine(lake, "submissions", parsed)
         parsed.unpersist()
 
@@ -99,17 +101,19 @@ def stream_filings_upsert(spark: SparkSession, source: str, lake: Lake, checkpoi
 
 def stream_facts_upsert(spark: SparkSession, source: str, lake: Lake, checkpoint_location: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert decoded facts into ``stream_facts`` on (ticker, finType, accessionNumber,
-    start, end), a null start matching a null start.
+    """Upsert decoded facts into the stored ``company_facts`` on (ticker, finType,
+    accessionNumber, start, end), a null start matching a null start.
 
     The row from the newest payload wins; within one payload the observation latest in
-    document order.
+    document order.  ``stream_facts`` keeps each streamed row with its fetch, which
+    decides that order.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
         parsed = parse_fact_payloads(df).persist()
         rows = company_facts_rows(parsed, carry=["fetch_id", "ticker", "fetched_at"], keep_positions=True)
-        upsert_newest(lake, "stream_facts", rows, KEYS["company_facts"],
-                      ["fetched_at", "fetch_id", "concept_pos", "obs_pos"])
+        current = upsert_newest(lake, "stream_facts", rows, KEYS["company_facts"],
+                                ["fetched_at", "fetch_id", "concept_pos", "obs_pos"])
+        upsert(lake, "company_facts", current)
         _quarantine(lake, "facts", parsed)
         parsed.unpersist()
 

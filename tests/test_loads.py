@@ -136,3 +136,18 @@ def test_odd_ticker_text_survives_partitioned_load(spark, tmp_root):
     for table in ("company_facts", "SEC_filings"):
         got = sorted(r.ticker for r in lake.read(table).select("ticker").distinct().collect())
         assert got == sorted(odd), table
+
+
+def test_payload_without_facts_empties_the_stored_ones(spark, tmp_root):
+    lake = Lake(spark, tmp_root)
+    for ticker in ("^E+1 x", "KEEP"):
+        stored_facts(spark, lake, ticker, 2)
+    no_facts = '{"facts": {"us-gaap": {}}}'
+    f = feeds(spark, [("^E+1 x", 0, 200, no_facts)], [("^E+1 x", 0, 200, SUBMISSIONS_BODY)], [])
+    report = [tuple(r) for r in loads.load_filings_and_facts(lake, constituents(spark, ["^E+1 x"]), f).collect()]
+    assert report == [("^E+1 x", "loaded", 0, 2)]
+    assert [r.ticker for r in lake.read("company_facts").collect()] == ["KEEP"] * 2
+
+    f = feeds(spark, [("KEEP", 0, 200, no_facts)], [("KEEP", 0, 200, SUBMISSIONS_BODY)], [])
+    assert [tuple(r) for r in loads.resume_interrupted_load(lake, f).collect()] == [("KEEP", "repaired", 0, 2)]
+    assert lake.read("company_facts").count() == 0 and loads.resume_interrupted_load(lake, f).count() == 0

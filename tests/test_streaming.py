@@ -7,7 +7,7 @@ import os
 
 from finlake.lake import Lake
 from finlake.streaming import feeds
-from tests.payload_samples import CHART_DDL, FETCH_DDL, SUBMISSIONS_BODY
+from tests.payload_samples import CHART_DDL, FACTS_BODY, FETCH_DDL, SUBMISSIONS_BODY
 
 T0 = dt.datetime(2026, 12, 1, 10, 30)
 
@@ -62,6 +62,8 @@ def test_stream_filings_upsert_and_first_seen(spark, tmp_path):
     got = sorted((r.ticker, r.accessionNumber, r.fetch_id) for r in lake.read("stream_filings").collect())
     assert got == [("AAA", "0000001234-21-000001", 5), ("AAA", "0000001234-21-000002", 5),
                    ("AAA.B", "0000001234-21-000001", 6), ("AAA.B", "0000001234-21-000002", 6)]
+    stored = sorted((r.ticker, r.accessionNumber) for r in lake.read("SEC_filings").collect())
+    assert stored == [row[:2] for row in got]
 
     sink = str(tmp_path / "first_seen")
     run(lambda: feeds.stream_first_seen_filings(spark, src, sink, str(tmp_path / "c2"), max_files_per_trigger=1))
@@ -71,6 +73,17 @@ def test_stream_filings_upsert_and_first_seen(spark, tmp_path):
     assert (r.first_seen, r.form, list(r.tickers), r.n_payloads) == (T0, "10-Q", ["AAA", "AAA.B"], 3)
 
 
+def test_streamed_facts_reach_the_stored_table(spark, tmp_path):
+    src, lake = str(tmp_path / "src"), Lake(spark, str(tmp_path / "lake"))
+    for day in (2, 1):  # the older fetch arrives last and changes nothing
+        body = FACTS_BODY.replace("9000", str(9000 + day))
+        write_batch(spark, src, [(day, "AAA", "1234", T0 + dt.timedelta(days=day), 200, body)], FETCH_DDL, f"b{day}")
+        run(lambda: feeds.stream_facts_upsert(spark, src, lake, str(tmp_path / "c")))
+        facts = {(r.finType, r.end): r.val for r in lake.read("company_facts").collect()}
+        assert len(facts) == lake.read("company_facts").count() == 4
+        assert facts["Assets", "2021-03-31"] == 9002
+
+
 def test_hourly_fetch_outcomes(spark, tmp_path):
     srcs = {}
     for s, ddl, rows in [
