@@ -89,7 +89,10 @@ def assess(docs: DataFrame, ratios: list[float], *, min_score: float = -0.1, tex
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
             "n_repeat_words": F.col("n_repeat_words"), "score": F.col("score"), "base_failed": failed,
             "kept": ~failed & F.coalesce(F.col("score") >= min_score, F.lit(False))}
-    return rows.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in made], *[c.alias(k) for k, c in made.items()])
+    # A caller's filter on the statistics stays behind explode(); pushed below it, it would work
+    # out the words of a text again for each of its words.
+    found = rows.select("row", F.explode(F.array(F.struct(*[c.alias(k) for k, c in made.items()]))).alias("found"))
+    return found.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in made], "found.*")
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
