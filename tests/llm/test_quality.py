@@ -47,3 +47,9 @@ def test_no_documents_and_no_trusted_ones(spark):
     assert ratios == [0.0] * 8
     assert assess(docs.limit(0), ratios).count() == 0
     assert assess(docs.withColumn("doc_id", F.lit(None).cast("long")), ratios).count() == len(ODD_TEXTS)
+
+
+def test_filters_are_not_pushed_into_the_statistics(spark):
+    found = assess(documents(spark, ["a b c"]), [0.0] * 16).where("kept")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Filter ") == 1 and plan.index("Filter ") < plan.index("Generate explode")
