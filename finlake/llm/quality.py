@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Occurrences of a bucket that count as much as what the whole corpus says.
+PRIOR_COUNT = 50
 
 
 def words(text: Column) -> Column:
@@ -36,9 +38,11 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, n_buckets: int = 6
     """For each bucket, the log of its share in trusted documents over its share in all.
 
     ``trusted`` names trusted documents by ``id_col``; those ``max_trusted`` with the smallest
-    hash of their id are learned from, which bounds the join side that is broadcast.  Trusted
-    counts are smoothed by ``n_buckets`` occurrences that are spread like the corpus, so buckets
-    (or a whole corpus) of which nothing is known give zeros.
+    hash of their id are learned from, which bounds the join side that is broadcast.  Both
+    distributions get ``PRIOR_COUNT`` more occurrences a bucket, as often trusted as the corpus
+    is.  So words seen a few times say little, whichever documents hold them, and a clean
+    document that nobody rated scores near zero in a small corpus too.  Without trusted words
+    all ratios are zero.
     """
     chosen = (trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
@@ -47,10 +51,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, n_buckets: int = 6
     found = (rows.select(F.col("trusted_id").isNotNull().cast("int").alias("trusted"), F.explode(_buckets(F.col("words"), n_buckets)).alias("bucket"))
              .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.count("*").alias("all")).collect())
     ratios, n_trusted, n_all = [0.0] * n_buckets, sum(r["trusted"] for r in found), sum(r["all"] for r in found)
-    for r in found:
-        expected = n_buckets * r["all"] / n_all
-        share = (r["trusted"] + expected) / (n_trusted + n_buckets)
-        ratios[r["bucket"]] = round(math.log(share * n_all / r["all"]), 5)
+    for r in found if n_trusted else []:
+        share = n_trusted / n_all
+        ratios[r["bucket"]] = round(math.log((r["trusted"] / share + PRIOR_COUNT) / (r["all"] + PRIOR_COUNT)), 5)
     return ratios
 
 

@@ -41,6 +41,16 @@ def test_texts_unlike_trusted_ones_are_dropped(spark):
     assert kept == set(range(40))
 
 
+def test_clean_documents_that_nobody_rated_stay(spark):
+    rng = random.Random(5)  # made-up words, most of them rare, so that each text has some of its own
+    clean = [" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(120)) for _ in range(120)]
+    junk = [" ".join(f"junk{rng.randrange(10)}" for _ in range(80)) for _ in range(10)]
+    docs = documents(spark, clean + junk)
+    ratios = likelihood_ratios(docs, docs.where("doc_id < 40").select("doc_id"))
+    found = assess(docs, ratios).where("not base_failed")
+    assert {r.doc_id for r in found.where("kept").collect()} == {r.doc_id for r in found.where("doc_id < 120").collect()}
+
+
 def test_no_documents_and_no_trusted_ones(spark):
     docs = documents(spark, ODD_TEXTS)
     ratios = likelihood_ratios(docs.limit(0), docs.limit(0).select("doc_id"), n_buckets=8)
