@@ -33,23 +33,14 @@ from finlake.schemas import (
 SOURCES = ("facts", "submissions", "chart")
 
 
-def spread_payloads(payloads: DataFrame) -> DataFrame:
-    """Spread payload rows over the cluster when the scan gives too few tasks.
-
-    A payload table holds few, large rows: a handful of row groups can carry every
-    document, and one task would then parse them all.  When the scan has fewer
-    partitions than the cluster's default parallelism the rows are redistributed
-    round-robin before parsing; a wide scan is left as it is, so large inputs pay no
-    extra shuffle.  Apply it to a plain scan (counting partitions of a plan with a
-    shuffle would run that shuffle); :func:`read_payloads` does.  Streams are left as
-    they are (their micro-batches are parsed in parallel by file).
+def spread_payloads(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly, in partitions sized by their bytes, before a costly parse.
+
+    Payload tables hold few, large rows, so one row group can carry many documents.  Adaptive
+    execution picks the number of partitions from the measured size, whatever the scan and the
+    cluster look like.  Streams are left as they are (their micro-batches are parsed by file).
     """
-    if payloads.isStreaming:
-        return payloads
-    target = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < target:
-        return payloads.repartition(target)
-    return payloads
+    return rows if rows.isStreaming else rows.hint("rebalance")
 
 
 def read_payloads(spark, data_dir: str, name: str) -> DataFrame:
@@ -112,8 +103,8 @@ def fact_observations(parsed: DataFrame, carry: list[str] | None = None, spread:
     carry = carry or ["fetch_id", "ticker"]
     concepts = parsed.where(F.col("reason").isNull()).select(
         *carry, F.posexplode(F.col("doc.facts.`us-gaap`")).alias("concept_pos", "finType", "raw"))
-    if spread and not concepts.isStreaming:
-        concepts = concepts.repartition(concepts.sparkSession.sparkContext.defaultParallelism)
+    if spread:
+        concepts = spread_payloads(concepts)
     c = concepts.select(*carry, "concept_pos", "finType", F.from_json("raw", CONCEPT_DDL).alias("c"))
     units = c.select(
         *carry, "concept_pos", "finType",

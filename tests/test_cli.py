@@ -1,8 +1,22 @@
 from finlake.__main__ import main
 from finlake.jobs import job_names
+from finlake.lake import Lake
+from finlake.sources.tables import read_input
+from tests.conftest import data_root
 
 
 def test_cli_lists_jobs(capsys):
     main(["--list"])
     listed = capsys.readouterr().out.split()
     assert listed == job_names() and "facts_prices_filings" in listed and "load_dimensions" in listed
+
+
+def test_cli_loads_a_request_list(spark, tmp_root):
+    folder = f"{data_root()}/sf0.001"
+    list_id = read_input(spark, folder, "load_requests").agg({"list_id": "min"}).first()[0]
+    main(["load_tickers", folder, "--lake", f"{tmp_root}/lake", "--list-id", str(list_id), "--out", f"{tmp_root}/report"])
+    report = spark.read.parquet(f"{tmp_root}/report").collect()
+    lake = Lake(spark, f"{tmp_root}/lake")
+    assert report
+    for table, added in (("company_facts", "facts_added"), ("SEC_filings", "filings_added"), ("stock_prices", "bars_added")):
+        assert lake.read_or_empty(table).count() == sum(r[added] for r in report)

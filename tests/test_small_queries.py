@@ -1,5 +1,7 @@
 """Small queries and table merges on built rows and stored tables."""
 
+from collections import Counter, defaultdict
+
 from finlake import jobs
 from finlake.lake import Lake
 from finlake.operators.facts import sampled_facts
@@ -40,3 +42,15 @@ def test_bookmark_preview_and_union(spark):
     assert jobs.preview(spark, folder).count() > 0
     assert jobs.ticker_bookmark(spark, folder).count() == 1
     assert jobs.union_batches(spark, folder).count() > read_input(spark, folder, "reported_facts").count()
+
+
+def test_approximate_filers_are_close_to_the_exact_counts(spark):
+    folder = f"{data_root()}/sf0.01"
+    tickers, n_rows = defaultdict(set), Counter()
+    for r in read_input(spark, folder, "filing_index").select("form", "filingDate", "ticker").collect():
+        key = r.form, r.filingDate and r.filingDate[:4]
+        n_rows[key] += 1
+        tickers[key].add(r.ticker)
+    found = {(r.form, r.year): r for r in jobs.approx_filers_per_form_year(spark, folder).collect()}
+    assert {k: r.n_rows for k, r in found.items()} == n_rows
+    assert all(abs(r.n_tickers - len(tickers[k] - {None})) <= 0.05 * len(tickers[k]) for k, r in found.items())
