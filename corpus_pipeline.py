@@ -32,7 +32,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     ratios = quality.likelihood_ratios(docs, quality.trusted_documents(spark, data_dir))
-    return quality.assess(docs, ratios).where("kept").select(*docs.columns)
+    toxic = quality.toxic_words(docs, quality.toxicity_ratings(spark, data_dir))
+    return quality.assess(docs, ratios, toxic).where("kept").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from finlake.llm.quality import assess, likelihood_ratios
+from finlake.llm.quality import assess, document_quality, likelihood_ratios
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -51,6 +51,20 @@ def test_clean_documents_that_nobody_rated_stay(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == {r.doc_id for r in found.where("doc_id < 120").collect()}
 
 
+def test_a_few_toxic_words_in_ordinary_prose_are_enough(spark, tmp_root):
+    rng = random.Random(6)  # made-up words; "slur0" to "slur3" stand for insults
+    prose = [[f"w{int(rng.paretovariate(0.6))}" for _ in range(150)] for _ in range(160)]
+    for k in range(40):
+        for place, form in zip(rng.sample(range(150), 3), ("slur{}", "Slur{},", "slur{}!"), strict=True):
+            prose[k][place] = form.format(rng.randrange(4))
+    prose[159][7] = "slur1"  # one such word may be a quotation
+    documents(spark, [" ".join(x) for x in prose]).write.parquet(f"{tmp_root}/documents.parquet")
+    rated = [(i, 1, int(i < 40)) for i in range(159) if i % 2]
+    spark.createDataFrame(rated, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_root}/labels.parquet")
+    found = document_quality(spark, tmp_root).where("not base_failed")
+    assert {r.doc_id for r in found.where("kept").collect()} == {r.doc_id for r in found.where("doc_id >= 40").collect()}
+
+
 def test_no_documents_and_no_trusted_ones(spark):
     docs = documents(spark, ODD_TEXTS)
     ratios = likelihood_ratios(docs.limit(0), docs.limit(0).select("doc_id"), n_buckets=8)
