@@ -4,7 +4,9 @@ Markup that never holds an article (menus, footers, forms, scripts, and elements
 id or role says advert, sidebar, notice, comments and the like) is left out first.  Then:
 
 1. Every block is *good*, *bad* or *short* by its length, its share of stop words and its share
-   of link text.  Inside ``<article>`` or ``<main>`` a long block needs no stop words.
+   of link text.  A long block needs no stop words, which technical prose and many languages
+   lack, unless it repeats the same few words.  Inside ``<article>`` or ``<main>`` only blocks
+   that are nearly all links are bad.
 2. A short block takes the label of the nearest decided block before or after it; good wins a
    tie, and a page without decided blocks keeps its short ones.
 
@@ -48,6 +50,10 @@ STOP_WORDS = frozenset("""a an and are as at be by for from has he in is it its
 
 SHORT, LONG = 70, 200
 LINK_SHARE, STOP_SHARE = 0.2, 0.3
+#: Share of link text that makes a block of an article a mere list of links.
+ALL_LINKS = 0.8
+#: Distinct words a word, below which a block only repeats itself.
+VARIETY = 0.1
 
 
 def blocks(page: str) -> list[tuple[str, int, bool]]:
@@ -100,16 +106,16 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
 
 def label(text: str, links: int, article: bool) -> bool | None:
     """Whether a block is main text; null if it is too short to tell."""
+    if article:
+        return links <= ALL_LINKS * len(text)
     if links > LINK_SHARE * len(text):
         return False
     if len(text) < SHORT:
         return None
-    if article:
-        return True
     words = WORD.findall(text.lower())
     if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
         return True
-    return False if len(text) >= LONG else None
+    return len(set(words)) >= VARIETY * len(words) if len(text) >= LONG else None
 
 
 def main_text(page: str | None) -> str:

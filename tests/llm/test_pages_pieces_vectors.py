@@ -29,6 +29,21 @@ def test_pages_without_an_article_element():
     assert [main_text(x) for x in (None, "", "<p>", "plain  text", "<p>a<p>b", "a < b", "<div", "<script>x")] == ["", "", "", "plain text", "a b", "a < b", "<div", ""]
 
 
+def test_prose_without_stop_words_stays():
+    technical = ("Configure cluster nodes before installing packages: set kernel parameters, mount storage volumes, open firewall ports, "
+                 "create service accounts. Restart daemons afterwards; verify replication status, disk latency, memory pressure, log rotation.")
+    polish = ("Rada miasta przyjęła wczoraj budżet, który przewiduje większe wydatki na szkoły, drogi oraz parki. Mieszkańcy mogą zgłaszać "
+              "uwagi przez cały miesiąc, a ostateczna wersja dokumentu zostanie ogłoszona jesienią podczas sesji plenarnej.")
+    for text in (technical, polish):
+        assert main_text(f"<body><ul><li><a href='/'>Home</a></ul><div><p>{text}</p><p>Short end.</p></div></body>") == f"{text} Short end."
+
+
+def test_links_inside_an_article_stay():
+    menu = "<ul><li><a href='/1'>More of this</a></li></ul>"
+    page = f"<article><p>{LONG}</p><p>Source: <a href='/r'>annual report</a></p>{menu}</article>"
+    assert main_text(page) == f"{LONG}Source: annual report"
+
+
 def test_extraction_keeps_all_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "old"), (1, "u", f"<p>{LONG}", "old"), (None, None, "", None)], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "", LONG.strip()]
