@@ -1,7 +1,8 @@
 """Main text of web pages by two passes over their text blocks.
 
-Markup that never holds an article (menus, footers, forms, scripts, and elements whose class,
-id or role says advert, sidebar, notice, comments and the like) is left out first.  Then:
+Markup that never holds an article (menus, footers, forms, scripts, and elements with a class,
+id or role that only says advert, sidebar, notice, comments and the like) is left out first, but
+not the page's ``<article>`` or ``<main>``, whatever it is named or lies in.  Then:
 
 1. Every block is *good*, *bad* or *short* by its length, its share of stop words and its share
    of link text.  A long block needs no stop words, which technical prose and many languages
@@ -31,7 +32,7 @@ WORD = re.compile(r"[^\W\d_]+")
 
 #: Elements that are no part of an article.
 LEFT_OUT = frozenset("nav footer aside form button select iframe object head menu dialog".split())
-#: Words in a class, id or role that mark such a part.
+#: Words that mark such a part, if a class, id or role has no others.
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie
     cookies consent notice alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar aside
     complementary footer contentinfo masthead toolbar search login signup subscribe newsletter share sharing social related
@@ -56,8 +57,18 @@ ALL_LINKS = 0.8
 VARIETY = 0.1
 
 
-def blocks(page: str) -> list[tuple[str, int, bool]]:
-    """Text blocks of a page in order: ``(text, characters in links, inside an article)``."""
+def _says_left_out(attributes: str) -> bool:
+    """Whether all words of a class, id or role are in ``LEFT_OUT_NAMES``."""
+    names = (re.findall(r"[a-z]+", name) for found in NAMED.findall(attributes) for name in "".join(found).lower().split())
+    return any(words and LEFT_OUT_NAMES.issuperset(words) for words in names)
+
+
+def blocks(page: str, every_article: bool = False) -> list[tuple[str, int, bool]]:
+    """Text blocks of a page in order: ``(text, characters in links, inside an article)``.
+
+    ``<main>`` counts inside elements that are left out too; ``every_article``: so do ``<article>``
+    and what is hidden.
+    """
     out: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # (tag, left out, inside an article)
@@ -94,10 +105,13 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
             if tag in UNCLOSED and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
             above = open_tags[-1] if open_tags else ("", False, False)
-            names = {w for found in NAMED.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
             article = above[2] or tag in ("article", "main")
-            drop = tag in LEFT_OUT or tag == "header" and not article or bool(HIDDEN.search(m[4])) or tag not in ("html", "body") and bool(names & LEFT_OUT_NAMES)
-            open_tags.append((tag, above[1] or drop, article))
+            hidden = bool(HIDDEN.search(m[4]))
+            if article and not above[2]:
+                drop = not every_article and (hidden or above[1] and tag != "main")
+            else:
+                drop = above[1] or hidden or tag in LEFT_OUT or tag == "header" and not article or tag not in ("html", "body") and _says_left_out(m[4])
+            open_tags.append((tag, drop, article))
     if not (open_tags and open_tags[-1][1]):
         pieces.append(page[at:])
     close()
@@ -121,6 +135,9 @@ def label(text: str, links: int, article: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text of a page, blocks joined by blanks."""
     found = blocks(page or "")
+    if all(len(b[0]) < SHORT for b in found):  # the article may lie in what was left out
+        every = blocks(page or "", every_article=True)
+        found = every if any(b[2] for b in every) else found
     if any(b[2] for b in found):
         found = [b for b in found if b[2]]
     labels = [label(*b) for b in found]

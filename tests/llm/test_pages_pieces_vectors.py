@@ -44,6 +44,15 @@ def test_links_inside_an_article_stay():
     assert main_text(page) == f"{LONG}Source: annual report"
 
 
+def test_names_of_wrappers_do_not_remove_the_article():
+    for page in (f"<div class='content-sidebar-wrap'><article><p>{LONG}</p></article></div>", f"<main class='has-sidebar'><p>{LONG}</p></main>",
+                 f"<div class='content-sidebar-wrap'><p>{LONG}</p></div>", f"<div class='sidebar'><main class='menu'><p>{LONG}</p></main></div>",
+                 f"<form id='search'><article class='related'><p>{LONG}</p></article></form>"):
+        assert main_text(f"<body>{page}<div class='cookie-notice'>{LONG}</div><footer>c</footer></body>") == LONG.strip(), page
+    comments = f"<div class='comments'><article>{LONG * 3}</article></div>"
+    assert main_text(f"<div><p>The post. {LONG}</p></div>{comments}") == f"The post. {LONG}".strip()
+
+
 def test_extraction_keeps_all_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "old"), (1, "u", f"<p>{LONG}", "old"), (None, None, "", None)], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "", LONG.strip()]
