@@ -6,6 +6,10 @@ the frozen counts give the byte after its context; where the context never saw t
 escape is paid and the next shorter context decides.  The language with the shortest code
 wins.  As the counts are frozen, the bits of every (context, byte) are worked out once per
 language, and scoring a text is a table lookup per byte.
+
+To keep that table small, rare bytes share one symbol in it.  Such a byte also pays for being
+told from the others that share its symbol, by how often the language uses each of them; so
+code lengths are those of all 256 bytes, and text in another script is dear in every language.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +29,10 @@ LETTER = re.compile(r"[^\W\d_]")
 
 
 class PpmModel:
-    """Bits of each byte after its context, per language (``bits[context and byte, language]``)."""
+    """Bits of each symbol after its context (``bits[context and symbol, language]``), and of each byte within its symbol (``within[byte, language]``)."""
 
-    def __init__(self, languages: list[str], classes: np.ndarray, order: int, bits: np.ndarray):
-        self.languages, self.classes, self.order, self.bits = languages, classes, order, bits
+    def __init__(self, languages: list[str], classes: np.ndarray, order: int, bits: np.ndarray, within: np.ndarray):
+        self.languages, self.classes, self.order, self.bits, self.within = languages, classes, order, bits, within
         self.n_classes = int(classes.max()) + 1
 
     def code_lengths(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +44,11 @@ class PpmModel:
         raw = [start + t.lower().encode("utf-8", "replace") for t in texts]
         sizes = np.array([len(r) for r in raw])
         at = np.cumsum(sizes) - sizes
-        places = grams(self.classes[np.frombuffer(b"".join(raw), np.uint8)], self.n_classes, self.order)
-        bits = self.bits[places]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        symbols = self.classes[data]
+        bits = self.bits[grams(symbols, self.n_classes, self.order)]
+        rare = np.flatnonzero(symbols == self.n_classes - 1)
+        bits[rare] += self.within[data[rare]]
         for k in range(self.order):
             bits[at + k] = 0  # the blanks before the text
         return np.add.reduceat(bits, at, axis=0, dtype=np.float64), sizes - self.order
@@ -73,7 +81,7 @@ def train(labelled: DataFrame, *, order: int = 3, n_classes: int = 40, per_langu
     """Fit a model on about ``per_language`` texts of each language, chosen by a hash of their id.
 
     Rows with a null text, language or id are left out.  The ``n_classes - 1`` most frequent
-    bytes stand for themselves and the others share a class.  Counting runs on Spark; the
+    bytes stand for themselves and the others share a symbol.  Counting runs on Spark; the
     driver gets counts whose number is bounded by the classes and the order.
     """
     rows = labelled.select(F.xxhash64(id_col).alias("h"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
@@ -103,13 +111,18 @@ def train(labelled: DataFrame, *, order: int = 3, n_classes: int = 40, per_langu
     by_byte = np.bincount(seen["place"].to_numpy(), seen["n"].to_numpy(), 256)
     classes = np.full(256, n_classes - 1, np.uint8)
     classes[np.argsort(-by_byte, kind="stable")[:n_classes - 1]] = np.arange(n_classes - 1)
+    rare = np.flatnonzero(classes == n_classes - 1)
+    within = np.zeros((256, len(languages)), np.float32)
+    for k in range(len(languages)):
+        own = seen.filter(pa.compute.equal(seen["lang"], k))
+        within[rare, k] = code_table(np.bincount(own["place"].to_numpy(), own["n"].to_numpy(), 256)[rare])
     found = count(lambda raw: grams(classes[raw], n_classes, order))
     lang, place, n = (found[c].to_numpy() for c in ("lang", "place", "n"))
     bits = np.empty((n_classes ** (order + 1), len(languages)), np.float32)
     for k in range(len(languages)):
         own = np.bincount(place[lang == k], n[lang == k], len(bits))
         bits[:, k] = code_table(own.reshape((n_classes,) * (order + 1))).ravel()
-    return PpmModel(languages, classes, order, bits)
+    return PpmModel(languages, classes, order, bits, within)
 
 
 def identify(docs: DataFrame, model: PpmModel, *, text_col: str = "text") -> DataFrame:

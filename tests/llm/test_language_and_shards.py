@@ -56,6 +56,13 @@ def test_languages_of_texts_never_seen(spark):
         train(docs.limit(0))
 
 
+def test_other_scripts_are_dear_in_every_language(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [made_up_language(rng, ["the", "ing", "é", "ö"], 40) for _ in range(40)], lang=["aa"] * 40)
+    bits, sizes = train(docs).code_lengths(["Городской совет вчера принял бюджет на школы и дороги.", "市议会昨天通过了预算，计划增加对学校的支出。"])
+    assert (bits[:, 0] / sizes > 8).all()  # more than bytes that nothing is known of
+
+
 @pytest.mark.parametrize("limit", [60, 500, 10**9])
 def test_shards_fit_and_only_large_buckets_split(spark, limit):
     docs = documents(spark, ODD_TEXTS + ["same text"] * 150 + ["é" * 20] * 40).withColumn("shard", F.lit("clash"))
