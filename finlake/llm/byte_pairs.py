@@ -27,8 +27,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from finlake.llm.word_cache import PartCodes, ragged_index
+from finlake.llm.word_cache import PartCache, ragged_index
 
 #: Classes of characters; those after OTHER depend on what follows the character.
 LETTER, NUMBER, OTHER, SPACE, LAST_BLANK, LAST_SPACE, SHORT_ENDING, LONG_ENDING, TEXT_END = range(9)
@@ -166,13 +168,10 @@ def merge_long(part: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class BytePairs:
-    """A byte-level vocabulary with the ids of the slices met so far.
-
-    It remembers up to ``max_slices`` slices; beyond that it keeps the half met most often.
-    """
+    """A byte-level vocabulary (each token's bytes and rank, which is its id), with the ids of up to ``max_slices`` slices met so far."""
 
     def __init__(self, ranks: dict[bytes, int], max_slices: int = 150_000):
-        self.ranks, self.max_slices = ranks, max_slices
+        self.ranks, self.cache = ranks, PartCache(self._encode_slices, max_slices)
         self.classes = character_classes()
         spelled = {i: s for s, i in ranks.items()}
         spelled = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
@@ -185,8 +184,6 @@ class BytePairs:
         self.pairs, self.merged = (np.array(x, np.int64) for x in zip((-1, NEVER), *pairs, strict=True))
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
         self.byte_pairs = self._merges_to(self.byte_ids[:, None], self.byte_ids)
-        self.codes, self.met = PartCodes(), np.empty(0, np.int64)
-        self.ids, self.first, self.count = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     @classmethod
     def from_file(cls, path: str, **options) -> BytePairs:
@@ -194,6 +191,23 @@ class BytePairs:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, **options)
 
+    @classmethod
+    def from_tokenizer(cls, path: str, **options) -> BytePairs:
+        """Read a byte-level vocabulary from a file of the ``tokenizers`` library, without its special tokens.
+
+        That library spells the bytes of a token as visible characters: itself for a visible byte, and for the
+        others the characters from code point 256 on.
+        """
+        tokenizer = Tokenizer.from_file(path)
+        if not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.normalizer is not None:
+            raise ValueError(f"{path} is not a plain byte-level vocabulary")
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in visible]
+        of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        tokens = tokenizer.get_vocab(with_added_tokens=False)
+        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        return cls({bytes(map(of.__getitem__, token)): i for token, i in tokens.items() if token not in special}, **options)
+
     def _merges_to(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair of ids spells, or NEVER."""
         wanted = left * len(self.lengths) + right
@@ -234,59 +248,48 @@ class BytePairs:
                 at = at[some]
                 ranks[some, at] = self._merges_to(ids[some, at], ids[some, at + 1])
 
-    def _learn(self) -> None:
-        new, self.codes.new = self.codes.new, []
-        first, count, ids, n = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), [self.ids], len(self.ids)
+    def _encode_slices(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        first, count, ids, n = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), [], 0
 
-        def add(places, sizes, found) -> None:
+        def add(places: np.ndarray, sizes: np.ndarray, found: np.ndarray) -> None:
             nonlocal n
             count[places], first[places] = sizes, n + np.cumsum(sizes) - sizes
-            ids.append(found.astype(np.uint32))
+            ids.append(found)
             n += len(found)
 
-        whole = [self.ranks.get(part, -1) for part in new]  # a slice that is a token stays one
-        known = np.flatnonzero(np.array(whole) >= 0)
-        add(known, np.ones(len(known), np.int64), np.array(whole)[known])
-        rest = sorted((len(new[i]), i) for i, rank in enumerate(whole) if rank < 0)
-        short = [i for size, i in rest if size <= LONG_SLICE]
-        for i in range(0, len(short), 4096):
-            own = np.array(short[i:i + 4096])
-            for places, sizes, found in self._merge_equal([new[k] for k in own]):
+        whole = np.array([self.ranks.get(part, -1) for part in new])  # a slice that is a token stays one
+        known = np.flatnonzero(whole >= 0)
+        add(known, np.ones(len(known), np.int64), whole[known])
+        rest = np.flatnonzero(whole < 0)
+        sizes = np.array([len(new[i]) for i in rest.tolist()], np.int64)
+        rest = rest[np.argsort(sizes, kind="stable")]
+        n_short = int((sizes <= LONG_SLICE).sum())
+        for i in range(0, n_short, 4096):
+            own = rest[i:min(i + 4096, n_short)]
+            for places, sizes, found in self._merge_equal([new[k] for k in own.tolist()]):
                 add(own[places], sizes, found)
-        for _, i in rest[len(short):]:
+        for i in rest[n_short:].tolist():
             found = np.array(merge_long(new[i], self.ranks))
             add(np.array([i]), np.array([len(found)]), found)
-        self.first, self.count, self.ids = np.concatenate([self.first, first]), np.concatenate([self.count, count]), np.concatenate(ids)
-        self.met = np.concatenate([self.met, np.zeros(len(new), np.int64)])
-
-    def _forget(self) -> None:
-        kept = np.sort(np.argsort(-self.met, kind="stable")[:self.max_slices // 2])
-        names = list(self.codes)
-        self.codes = PartCodes()
-        for code, k in enumerate(kept.tolist()):
-            self.codes[names[k]] = code
-        self.ids = self.ids[ragged_index(self.first[kept], self.count[kept])]
-        self.met, self.count = self.met[kept] // 2, self.count[kept]
-        self.first = np.cumsum(self.count) - self.count
+        return first, count, np.concatenate(ids)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text (null or empty: 0)."""
-        if len(self.codes) > self.max_slices:
-            self._forget()
+        self.cache.trim()
         text = "".join(f"{t or ''}\n" for t in texts)
         ends = np.cumsum([len(t or "") + 1 for t in texts]) - 1
-        data = text.encode("utf-8", "replace")
+        data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
         starts, cuts = slice_starts(text, ends, self.classes)
-        cuts = [*cuts.tolist(), len(data)]
-        codes = np.fromiter(map(self.codes.__getitem__, map(data.__getitem__, map(slice, cuts[:-1], cuts[1:]))), np.int64, len(starts))
-        if self.codes.new:
-            self._learn()
-        self.met += np.bincount(codes, minlength=len(self.met))
+        # A byte that UTF-8 never has goes before each slice, and the text is split there.
+        marked = np.full(len(data) + len(cuts), 0xFF, np.uint8)
+        inside = np.ones(len(marked), bool)
+        inside[cuts + np.arange(len(cuts))] = False
+        marked[inside] = data
+        codes = self.cache.look_up(marked.tobytes().split(b"\xff")[1:], len(starts))
         closing = np.searchsorted(starts, ends)
-        counts = self.count[codes]
+        counts = self.cache.count[codes]
         counts[closing] = 0  # the extra characters between texts
-        totals = np.cumsum(counts)[closing]
-        return self.ids[ragged_index(self.first[codes], counts)], np.diff(totals, prepend=0)
+        return self.cache.gather(codes, counts), np.diff(np.cumsum(counts)[closing], prepend=0)
 
     def offsets(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For the ids of several texts in a row, the place of each id's first byte in its text."""

@@ -80,7 +80,7 @@ def train(labelled: DataFrame, *, order: int = 3, n_classes: int = 40, per_langu
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> PpmModel:
     """Fit a model on about ``per_language`` texts of each language, chosen by a hash of their id.
 
-    Rows with a null text, language or id are left out.  The ``n_classes - 1`` most frequent
+    Rows with a null text, language or id are left out; without any other row the model knows no language.  The ``n_classes - 1`` most frequent
     bytes stand for themselves and the others share a symbol.  Counting runs on Spark; the
     driver gets counts whose number is bounded by the classes and the order.
     """
@@ -89,7 +89,7 @@ def train(labelled: DataFrame, *, order: int = 3, n_classes: int = 40, per_langu
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        raise ValueError("no row has a text, a language and an id")
+        return PpmModel([], np.zeros(256, np.uint8), order, np.empty((0, 0), np.float32), np.empty((256, 0), np.float32))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
     kept = checkpoint(rows.where(F.pmod("h", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).select("lang", "text"))
 
@@ -129,7 +129,8 @@ def identify(docs: DataFrame, model: PpmModel, *, text_col: str = "text") -> Dat
     """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte`` (columns of these names are replaced).
 
     ``score`` is the share of the best language in the sum of all languages' probabilities.
-    A text that is null or has no letter gets ``und``, score 0 and null bits.
+    A text that is null or has no letter gets ``und``, score 0 and null bits, as does every text if the model
+    knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ["lang_pred", "score", "bits_per_byte"]
@@ -142,7 +143,7 @@ def identify(docs: DataFrame, model: PpmModel, *, text_col: str = "text") -> Dat
             for i in range(0, batch.num_rows, 256):
                 some = batch.slice(i, 256)
                 texts = some.column(at).to_pylist()
-                spoken = [k for k, t in enumerate(texts) if t and LETTER.search(t)]
+                spoken = [k for k, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
                 lang, score, rate = ["und"] * len(texts), [0.0] * len(texts), [None] * len(texts)
                 if spoken:
                     bits, sizes = model.code_lengths([texts[k] for k in spoken])

@@ -36,8 +36,9 @@ SHINGLE_WORDS = 5
 MIN_SHARE = 75
 SMALL_SET = 32
 PER_PART = 2.2
-BLOCK_PARITIES = 2_000_000
-GROUP_BYTES = 48 << 20
+#: Packed numbers that a task holds at once, and about as many bytes a group of them has.  Both bound a Python worker's memory.
+BLOCK_PARITIES = 500_000
+GROUP_BYTES = 8 << 20
 BROADCAST_IDS = 2_000_000
 #: Bits of a set's sketch, in longs.
 SKETCH_LONGS = 8
@@ -165,8 +166,11 @@ def _blocks(n_groups: int, entries):
                                                        "keys": keys[used].tobytes()}], schema=schema)
 
         schema = pa.schema([("grp", pa.int32()), ("numbers", pa.binary()), ("place", pa.binary()), ("keys", pa.binary())])
-        held, n = [], 0
+        held, n, sent = [], 0, set()
         for key, numbers in entries(batches):
+            if key in sent:  # a copy has nothing to add; this keeps a text in many documents from filling its groups
+                continue
+            sent.add(key)
             held.append((key, numbers))
             n += len(numbers)
             if n >= BLOCK_PARITIES or len(held) == 65_536:

@@ -73,8 +73,8 @@ def step_groups(windows: list[tuple[int, list[tuple[int, int, int]]]], per_group
     return out
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 2, blanks_matter: bool = False,
-                   tiers: tuple[int, ...] = TIERS, per_group: int = 64, pool_ids: int = 4_000_000,
+def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 2,
+                   tiers: tuple[int, ...] = TIERS, per_group: int = 64, pool_ids: int = 1_000_000,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of documents in their sequences, one row each, as in ``PIECE_SCHEMA``.
 
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 2, blanks_m
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer, blanks_matter)
+        encoder = worker_encoder(tokenizer)
         task = TaskContext.get().partitionId() << 33
         done = n_groups = n_pool = 0
         pool: list[tuple[int | None, int, int, np.ndarray]] = []  # doc id, start, all its ids' count, ids

@@ -29,21 +29,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.lake import scratch_root
-from finlake.llm.word_cache import ragged_index, with_end_token, worker_encoder
+from finlake.llm.byte_pairs import BytePairs
+from finlake.llm.word_cache import with_end_token
 
 BLOCK_SCHEMA = ("part int, offset long, n_ids long, doc_ids array<bigint>, counts array<bigint>, "
                 "ranked binary, control binary, data binary")
+COUNTED_IDS = 1 << 20
 #: For each control byte, the byte counts of its four ids.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.int64) + 1
 
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``ids`` as (ranked, control, data) of a block."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < COUNTED_IDS:  # a count for every id costs less than sorting them
+        counts, places = np.bincount(ids), ids
+        values = at = np.flatnonzero(counts)
+        counts = counts[values]
+    else:
+        values, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        at = np.arange(len(values))
     order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(order), np.uint32)
-    rank_of[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = rank_of[inverse]
+    rank_of = np.zeros(int(at.max(initial=0)) + 1, np.uint32)
+    rank_of[at[order]] = np.arange(len(order), dtype=np.uint32)
+    ranks = rank_of[places]
     size = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     codes[:len(ranks)] = size - 1
@@ -67,8 +75,7 @@ def unpack_ids(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
     return np.frombuffer(ranked, "<u4")[ranks]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = 2, blanks_matter: bool = True,
-                      id_col: str = "doc_id", text_col: str = "text", block_ids: int = 1_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, pairs: BytePairs, *, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", block_ids: int = 500_000) -> None:
     """Encode every whole text and write it to ``path``, in ascending order of ``id_col``.
 
     Each document's ids end with ``end_id``; a null or empty text has only that one.  Null
@@ -77,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer, blanks_matter)
+        encoder = shared.value  # a worker's later tasks find the words it has met
         part, offset, held, n_held = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pa.RecordBatch:
@@ -103,6 +110,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
         if held:
             yield close()
 
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id")
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
@@ -142,7 +150,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, read the files back, and digest each document's ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pairs = BytePairs.from_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = scratch_root(spark, "token-files")
-    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer)
+    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, pairs)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

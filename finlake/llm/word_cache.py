@@ -1,34 +1,27 @@
 """Encode texts with a ``tokenizers`` file, running the merges once for each distinct word.
 
-Byte-pair merges never cross a blank between two visible characters, so a text's ids are
-the ids of its blank-separated parts, one after the other.  Parts repeat far more often
-than texts do; each worker keeps the ids of the parts it has met in flat numpy arrays and
-builds a text's ids by gathering.
+Where a vocabulary drops white space, merges never cross a blank, so a text's ids are the ids of its
+blank-separated parts, one after the other.  Parts repeat far more often than texts do; each worker
+keeps the ids of the parts it has met in flat numpy arrays and builds a text's ids by gathering.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_VISIBLE = r"[^\s\x00-\x20\x7f-\xa0]"
-_REGULAR = re.compile(rf"{_VISIBLE}(?:.*{_VISIBLE})?", re.S)
-
 
 class PartCodes(dict):
-    """Part -> running number; parts met for the first time are noted in ``new``.
-
-    The part that opens a text, which has no blank before it, is a tuple of one string.
-    """
+    """Part -> running number; parts met for the first time are noted in ``new``."""
 
     def __init__(self):
         super().__init__()
-        self.new: list[str | tuple[str]] = []
+        self.new: list = []
 
-    def __missing__(self, part: str | tuple[str]) -> int:
+    def __missing__(self, part) -> int:
         code = self[part] = len(self)
         self.new.append(part)
         return code
@@ -41,98 +34,92 @@ def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class PartCache:
+    """The ids of text parts met so far: up to ``max_parts``; beyond that, the half met most often stays.
+
+    ``encode`` gives the ids of new parts: where each part's ids start in a flat array, how many there are, and that array.
+    """
+
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], max_parts: int):
+        self.encode, self.max_parts, self.codes = encode, max_parts, PartCodes()
+        self.ids, self.first, self.count, self.met = np.empty(0, np.uint32), *(np.empty(0, np.int64) for _ in range(3))
+
+    def trim(self) -> None:
+        """Forget parts if there are too many.  Codes given before no longer hold."""
+        if len(self.codes) <= self.max_parts:
+            return
+        kept = np.sort(np.argsort(-self.met, kind="stable")[:self.max_parts // 2])
+        names = list(self.codes)
+        self.codes = PartCodes()
+        for code, k in enumerate(kept.tolist()):
+            self.codes[names[k]] = code
+        self.ids = self.ids[ragged_index(self.first[kept], self.count[kept])]
+        self.met, self.count = self.met[kept] // 2, self.count[kept]
+        self.first = np.cumsum(self.count) - self.count
+
+    def look_up(self, parts: Iterable, n: int) -> np.ndarray:
+        """The codes of ``n`` parts, whose ids are then known: see :meth:`gather`."""
+        codes = np.fromiter(map(self.codes.__getitem__, parts), np.int64, n)
+        if self.codes.new:
+            new, self.codes.new = self.codes.new, []
+            first, count, ids = self.encode(new)
+            self.first, self.count = np.concatenate([self.first, first + len(self.ids)]), np.concatenate([self.count, count])
+            self.ids, self.met = np.concatenate([self.ids, ids.astype(np.uint32)]), np.concatenate([self.met, np.zeros(len(new), np.int64)])
+        self.met += np.bincount(codes, minlength=len(self.met))
+        return codes
+
+    def gather(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The first ``counts`` ids of each part, in a row."""
+        return self.ids[ragged_index(self.first[codes], counts)]
+
+
 class WordCachedEncoder:
-    """Same ids as ``Tokenizer.encode(text, add_special_tokens=False)`` on whole texts.
+    """Same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, for vocabularies that drop white space.
 
-    Strings of special tokens inside a text count as ordinary text.  ``blanks_matter`` is
-    true for byte-level vocabularies, whose tokens hold the blank before a word; texts with
-    runs of white space then go through the tokenizer whole.  At ``max_parts`` remembered
-    parts the memory starts afresh, which bounds it without changing any id.
+    Strings of special tokens inside a text count as ordinary text.
     """
 
-    def __init__(self, path: str, blanks_matter: bool, max_parts: int = 600_000):
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
-        self.joined = Tokenizer.from_file(path)
-        self.joined.encode_special_tokens = False
-        special = {t.content: i for i, t in self.joined.get_added_tokens_decoder().items()}
+    def __init__(self, path: str, max_parts: int = 150_000):
+        self.tokenizer = Tokenizer.from_file(path)
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.separator, self.separator_id = next(iter(special.items()))
         self.specials = tuple(special)
-        self.blanks_matter, self.max_parts = blanks_matter, max_parts
-        self._clear()
-
-    def _clear(self) -> None:
-        self.codes = PartCodes()
-        self.flat = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
-        self.regular = np.empty(0, bool)
-
-    def _learn(self) -> None:
-        parts, self.codes.new = self.codes.new, []
-        if not parts:
-            return
-        texts = parts
-        if self.blanks_matter:
-            texts = [p[0] if isinstance(p, tuple) else " " + p for p in parts]
-            regular = [_REGULAR.fullmatch(p[0] if isinstance(p, tuple) else p) is not None for p in parts]
-            self.regular = np.concatenate([self.regular, np.array(regular, bool)])
-        odd = {i: self.plain.encode(t, add_special_tokens=False).ids
-               for i, t in enumerate(texts) if any(s in t for s in self.specials)}
-        safe = ["" if i in odd else t for i, t in enumerate(texts)] if odd else texts
-        pieces, lengths = [self.flat], []
-        for i in range(0, len(safe), 256):
-            group = self.separator.join(safe[i:i + 256])
-            ids = np.array(self.joined.encode(group, add_special_tokens=False).ids, np.uint32)
+        self.cache = PartCache(self._encode_parts, max_parts)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode parts joined by a special token, which costs far less than each alone."""
+        self.tokenizer.encode_special_tokens = True
+        odd = {i: self.tokenizer.encode(p, add_special_tokens=False).ids for i, p in enumerate(parts) if any(s in p for s in self.specials)}
+        self.tokenizer.encode_special_tokens = False
+        safe = ["" if i in odd else p for i, p in enumerate(parts)] if odd else parts
+        pieces, counts = [], []
+        for i in range(0, len(safe), 64):
+            ids = np.array(self.tokenizer.encode(self.separator.join(safe[i:i + 64]), add_special_tokens=False).ids, np.uint32)
             cuts = np.flatnonzero(ids == self.separator_id)
-            lengths.append(np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1)
+            counts.append(np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1)
             pieces.append(ids[ids != self.separator_id])
-        lengths = np.concatenate(lengths)
-        starts = np.cumsum(lengths) - lengths + len(self.flat)
-        end = len(self.flat) + int(lengths.sum())
+        counts = np.concatenate(counts)
+        starts, end = np.cumsum(counts) - counts, int(counts.sum())
         for i, ids in odd.items():
-            starts[i], lengths[i], end = end, len(ids), end + len(ids)
+            starts[i], counts[i], end = end, len(ids), end + len(ids)
             pieces.append(np.array(ids, np.uint32))
-        self.flat = np.concatenate(pieces)
-        self.starts = np.concatenate([self.starts, starts])
-        self.lengths = np.concatenate([self.lengths, lengths])
+        return starts, counts, np.concatenate(pieces)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text (null: 0)."""
-        if len(self.codes) > self.max_parts:
-            self._clear()
-        code, n_parts = self.codes.__getitem__, np.zeros(len(texts), np.int64)
-        rows = []
-        for i, text in enumerate(texts):
-            if text:
-                parts = text.split(" ") if self.blanks_matter else text.replace("\n", " ").split(" ")
-                if self.blanks_matter:
-                    parts[0] = (parts[0],)
-                n_parts[i] = len(parts)
-                rows.append(np.fromiter(map(code, parts), np.int64, len(parts)))
-        self._learn()
-        codes = np.concatenate(rows) if rows else np.empty(0, np.int64)
-        ends = np.cumsum(n_parts)
-        lengths = self.lengths[codes]
-        ids = self.flat[ragged_index(self.starts[codes], lengths)]
-        totals = np.concatenate([[0], np.cumsum(lengths)])
-        counts = totals[ends] - totals[ends - n_parts]
-        if not self.blanks_matter:
-            return ids, counts
-        bad = np.concatenate([[0], np.cumsum(~self.regular[codes])])
-        odd = np.flatnonzero(bad[ends] > bad[ends - n_parts])
-        if not len(odd):
-            return ids, counts
-        own = np.split(ids, np.cumsum(counts)[:-1])
-        for i, e in zip(odd, self.plain.encode_batch([texts[i] for i in odd], add_special_tokens=False), strict=True):
-            own[i] = np.array(e.ids, np.uint32)
-        return np.concatenate(own), np.array([len(x) for x in own], np.int64)
+        self.cache.trim()
+        parts = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+        n_parts = np.array([len(own) for own in parts], np.int64)
+        codes = self.cache.look_up((p for own in parts for p in own), int(n_parts.sum()))
+        counts = self.cache.count[codes]
+        totals = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(n_parts)])]
+        return self.cache.gather(codes, counts), np.diff(totals)
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(path: str, blanks_matter: bool) -> WordCachedEncoder:
+def worker_encoder(path: str) -> WordCachedEncoder:
     """The encoder of this Python worker; later tasks of the worker find the parts it has met."""
-    return WordCachedEncoder(path, blanks_matter)
+    return WordCachedEncoder(path)
 
 
 def with_end_token(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

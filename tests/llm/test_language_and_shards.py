@@ -52,8 +52,8 @@ def test_languages_of_texts_never_seen(spark):
         assert (rows[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
         assert 0 <= rows[i].score <= 1
     assert identify(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="no row"):
-        train(docs.limit(0))
+    untaught = identify(docs, train(docs.limit(0)))  # nothing to learn from: no language is known
+    assert {(r.lang_pred, r.score) for r in untaught.collect()} == {("und", 0.0)}
 
 
 def test_other_scripts_are_dear_in_every_language(spark):

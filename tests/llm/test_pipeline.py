@@ -20,3 +20,12 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_root):
     docs = spark.read.parquet(f"{tmp_root}/documents.parquet")
     masked = corpus_pipeline.mask_secrets(spark, docs, tmp_root).where("doc_id = 35").first()
     assert masked.text.endswith(" [secret]'") and masked.n_chars == len(masked.text)
+
+
+def test_one_row_stays_of_equal_ones_whatever_their_ids(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    text = "one made up text that is stored again and again"
+    rows = [(7, text), (7, text), (None, text), (9, text), (8, "another text of its own entirely"), (None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(7, text), *rows[4:]], key=str)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from finlake.llm.byte_pairs import BytePairs
 from finlake.llm.packing import pack_documents, pack_lengths, step_groups
 from finlake.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from finlake.llm.word_cache import WordCachedEncoder
@@ -22,11 +23,12 @@ def plain_ids(name, texts):
     return [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
-@pytest.mark.parametrize(("name", "blanks_matter"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_word_cache_gives_the_ids_of_whole_texts(name, blanks_matter):
-    encoder = WordCachedEncoder(tokenizer_file(name), blanks_matter, max_parts=30)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_parts_give_the_ids_of_whole_texts(name):
+    path = tokenizer_file(name)
+    encoder = BytePairs.from_tokenizer(path, max_slices=30) if name.startswith("byte") else WordCachedEncoder(path, max_parts=30)
     chars = random.Random(5)
-    texts = ODD_TEXTS + ["".join(chars.choices("ab \n\t.,'1é  ́\x1c", k=40)) for _ in range(300)]
+    texts = ODD_TEXTS + ["".join(chars.choices("ab \n\t.,'1é  ́\x1c", k=40)) for _ in range(300)]
     for _ in range(2):  # the second pass reads remembered parts
         ids, counts = encoder.encode(texts)
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(name, texts)
@@ -41,7 +43,7 @@ def test_packed_ids_round_trip_over_all_byte_lengths():
 def test_token_files_hold_all_documents_in_order(spark, tmp_root):
     docs = documents(spark, ODD_TEXTS)
     docs = docs.unionByName(docs.where("doc_id = 5"))  # a row that repeats
-    write_token_files(docs, f"{tmp_root}/t", tokenizer_file("byte_bpe_50k.json"), block_ids=500)
+    write_token_files(docs, f"{tmp_root}/t", BytePairs.from_tokenizer(tokenizer_file("byte_bpe_50k.json")), block_ids=500)
     found = sorted((r.start, r.doc_id, r.n_tokens, bytes(r.ids)) for r in read_token_files(spark, f"{tmp_root}/t").collect())
     expected, at = [], 0
     for i, ids in sorted([*enumerate(plain_ids("byte_bpe_50k.json", ODD_TEXTS)), (5, plain_ids("byte_bpe_50k.json", ["one two"])[0])]):
@@ -52,7 +54,7 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_root):
 
 def test_no_documents_give_no_tokens(spark, tmp_root):
     docs = documents(spark, ODD_TEXTS).limit(0)
-    write_token_files(docs, f"{tmp_root}/t", tokenizer_file("byte_bpe_50k.json"))
+    write_token_files(docs, f"{tmp_root}/t", BytePairs.from_tokenizer(tokenizer_file("byte_bpe_50k.json")))
     assert read_token_files(spark, f"{tmp_root}/t").count() == 0
     assert pack_documents(docs, tokenizer_file("word_bpe_49k.json")).count() == 0
 
