@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import register_format_date_key
 from finlake.lake import Lake, scratch_root
-from finlake.operators import companies, facts, filings, joins, models, prices
+from finlake.operators import companies, facts, filings, history, joins, models, prices
 from finlake.operators.graphs import company_groups as _company_groups
 from finlake.schemas import conform
 from finlake.sources import directory, payloads
@@ -25,6 +25,7 @@ from finlake.sources.tables import EXAMPLE_QUERY_SQL, read_input, register_views
 
 # Defaults of the parameterised jobs.
 DEFAULT_REGRESSION_CONCEPT = "EarningsPerShareBasic"
+DEFAULT_EARNINGS_CONCEPT = "EarningsPerShareBasic"
 DEFAULT_WIDE_CONCEPTS = ("EarningsPerShareBasic", "SharesOutstanding", "NetAssets")
 
 
@@ -309,6 +310,26 @@ def format_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- directory and constituents ----------------------------------------------------------
 
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure as it was known at each month end."""
+    return history.point_in_time_panel(_facts(spark, data_dir))
+
+
+def price_earnings_history(spark: SparkSession, data_dir: str, concept: str = DEFAULT_EARNINGS_CONCEPT) -> DataFrame:
+    """Each ticker's price-earnings ratio on every trading day, from the earnings filed by then."""
+    return history.price_earnings_history(_facts(spark, data_dir), _prices(spark, data_dir), concept)
+
+
+def value_quintile_returns(spark: SparkSession, data_dir: str, concept: str = DEFAULT_EARNINGS_CONCEPT) -> DataFrame:
+    """Next-quarter returns of five portfolios sorted by earnings yield, each quarter."""
+    return history.value_quintile_returns(_facts(spark, data_dir), _prices(spark, data_dir), concept)
+
+
+def standalone_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure per single quarter, derived from longer periods where it is not reported."""
+    return facts.standalone_quarters(_facts(spark, data_dir))
+
+
 def ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directory entries with the padded company id."""
     return directory.ticker_directory(read_input(spark, data_dir, "company_directory"))

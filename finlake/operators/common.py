@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import date_key_to_date
+from finlake.lake import checkpoint
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -59,3 +60,21 @@ def asof_lookup(keys: DataFrame, series: DataFrame, value_cols: list[str]) -> Da
                 .where(F.col("_k") == 1))
     return matched.select("ticker", "day", F.col("_m.src_day").alias("src_day"),
                           *[F.col("_m")[c].alias(c) for c in value_cols])
+
+
+def ranked(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with each row's exact ``rank`` (from 1) by ``order`` within its group, and the group's ``size``.
+
+    Rows are range-partitioned by group and order, so a large group is sorted by many tasks; a row's rank
+    is its place in its partition plus the group's rows in earlier partitions.  ``order`` must tell
+    rows apart.
+    """
+    dealt = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id())
+    dealt = checkpoint(dealt)  # fixes which partition a row is in
+    sizes = dealt.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    parts = Window.partitionBy(group)
+    before = F.coalesce(F.sum("_n").over(parts.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select(group, "_part", before.alias("_before"), F.sum("_n").over(parts).alias("size"))
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)))
+    return placed.join(offsets, [group, "_part"]).withColumn("rank", F.col("_before") + F.col("_place")).drop(
+        "_part", "_before", "_place")

@@ -63,6 +63,29 @@ def annual_growth(facts: DataFrame) -> DataFrame:
     )
 
 
+def standalone_quarters(facts: DataFrame) -> DataFrame:
+    """Every figure by single quarter, including quarters reported only inside longer periods.
+
+    A quarter (80 to 100 days) is reported as such, or derived from two periods with the same start whose
+    ends lie a quarter apart: the longer one's value less the shorter one's.  For each end a reported quarter
+    wins over derived ones, then the one that starts last.  The shorter period is found by a range window
+    over the ends of one start, so no pairs are formed.
+
+    Columns: ticker, finType, end, start, val, derived.
+    """
+    periods = latest_fact_values(facts).withColumn("_s", iso_to_date("start")).withColumn("_e", iso_to_date("end"))
+    periods = periods.where((F.col("_e") > F.col("_s")) & F.col("val").isNotNull() & ~F.isnan("val"))
+    reported = periods.where(F.datediff("_e", "_s").between(80, 100)).select(
+        "ticker", "finType", "end", F.col("_s").alias("from"), F.col("_s").alias("since"), "val", F.lit(False).alias("derived"))
+    shorter = Window.partitionBy("ticker", "finType", "start").orderBy(F.unix_date("_e")).rangeBetween(-100, -80)
+    nested = periods.withColumn("_p", F.max(F.struct(F.col("_e").alias("e"), F.col("val").alias("v"))).over(shorter)).where("_p is not null")
+    derived = nested.select("ticker", "finType", "end", F.date_add("_p.e", 1).alias("from"), F.col("_s").alias("since"),
+                            (F.col("val") - F.col("_p.v")).alias("val"), F.lit(True).alias("derived"))
+    best = reported.unionByName(derived).groupBy("ticker", "finType", "end").agg(
+        F.max_by(F.struct("from", "val", "derived"), F.struct(~F.col("derived"), "from", "since")).alias("q"))
+    return best.select("ticker", "finType", "end", F.date_format("q.from", "yyyy-MM-dd").alias("start"), "q.val", "q.derived")
+
+
 def concept_coverage(facts: DataFrame) -> DataFrame:
     """Per concept: distinct tickers, rows, and the span of valid period ends."""
     valid_end = F.when(iso_to_date("end").isNotNull(), F.col("end"))
@@ -270,3 +293,15 @@ SELECT ticker, "end", shares, prev_end, prev_shares, shares - prev_shares AS cha
        CASE WHEN prev_shares <> 0 THEN shares / prev_shares - 1 END AS pct_change
 FROM o WHERE prev_end IS NOT NULL
 """
+
+STANDALONE_QUARTERS_SQL = f"""
+WITH p AS (SELECT *, {iso_date('start')} AS s, {iso_date('"end"')} AS e FROM ({LATEST_FACT_VALUES_SQL})
+           WHERE val IS NOT NULL AND NOT (lower(val::VARCHAR) LIKE '%nan%')),
+v AS (SELECT * FROM p WHERE e > s),
+q AS (SELECT ticker, finType, "end", s AS f, s AS since, val, FALSE AS derived FROM v WHERE e - s BETWEEN 80 AND 100
+      UNION ALL
+      SELECT l.ticker, l.finType, l."end", k.e + 1, l.s, l.val - k.val, TRUE
+      FROM v l JOIN v k ON l.ticker = k.ticker AND l.finType = k.finType AND l.s = k.s AND l.e - k.e BETWEEN 80 AND 100)
+SELECT ticker, finType, "end", strftime(f, '%Y-%m-%d') AS start, val, derived FROM q
+QUALIFY row_number() OVER (PARTITION BY ticker, finType, "end" ORDER BY derived, f DESC, since DESC) = 1
+"""

@@ -149,7 +149,8 @@ def filing_price_reaction(filings: DataFrame, prices: DataFrame, horizon: int =
 
     Each distinct ``(ticker, accessionNumber)`` takes form and filing date from its row
     with the smallest filing date.  ``base_day`` is the last trading day on or before
-    the filing date; ``later_day`` is the ``horizon``-th trading day after it.
+    the filing date; ``later_day`` is the ``horizon``-th trading day after it.  The change is
+    null where the base price is zero.
     """
     first = filings.groupBy("ticker", "accessionNumber").agg(
         F.min_by(F.struct("form", "filingDate"), F.struct("filingDate", "form")).alias("_f"))
@@ -171,7 +172,7 @@ def filing_price_reaction(filings: DataFrame, prices: DataFrame, horizon: int =
         F.date_format("base_d", "yyyyMMdd").alias("base_day"),
         F.date_format("later_d", "yyyyMMdd").alias("later_day"),
         "base_price", "later_price",
-        (F.col("later_price") / F.col("base_price") - 1).alias("return_5d"),
+        F.when(F.col("base_price") != 0, F.col("later_price") / F.col("base_price") - 1).alias("return_5d"),
     )
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
@@ -237,6 +238,6 @@ WITH fl AS (SELECT ticker, accessionNumber, form, filingDate, {iso_date('filingD
 t AS (SELECT ticker, d, price, row_number() OVER (PARTITION BY ticker ORDER BY d) AS rn FROM {sql_day_prices('max')}),
 b AS (SELECT fl.*, t.d AS bd, t.price AS bp, t.rn AS brn FROM fl ASOF LEFT JOIN t ON fl.ticker = t.ticker AND fl.fd >= t.d)
 SELECT b.ticker, b.accessionNumber, b.form, b.filingDate, strftime(b.bd, '%Y%m%d') AS base_day,
-       strftime(l.d, '%Y%m%d') AS later_day, b.bp AS base_price, l.price AS later_price, l.price / b.bp - 1 AS return_5d
+       strftime(l.d, '%Y%m%d') AS later_day, b.bp AS base_price, l.price AS later_price, l.price / nullif(b.bp, 0) - 1 AS return_5d
 FROM b LEFT JOIN t l ON l.ticker = b.ticker AND l.rn = b.brn + 5
 """

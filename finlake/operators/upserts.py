@@ -16,6 +16,9 @@ from finlake.operators.common import null_safe_join_condition
 from finlake.schemas import KEYS, conform
 
 
+LISTED_TICKERS = 1000
+
+
 class DuplicateKeyError(ValueError):
     """An update batch holds two rows with the same key."""
 
@@ -28,13 +31,17 @@ def check_unique(updates: DataFrame, keys: list[str]) -> None:
 
 
 def touched_partitions(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stored rows of the tickers in ``updates``, reading no partition outside their range.
+    """Stored rows of the tickers in ``updates``, reading no other partition while these are few.
 
-    The smallest and the largest ticker become literal partition filters; ``updates`` is
-    stored, so finding them is cheap.
+    Up to ``LISTED_TICKERS`` tickers become a literal partition filter.  For more, the smallest and the
+    largest one limit the scan; ``updates`` is stored, so finding them is cheap.
     """
+    tickers = updates.select("ticker").distinct()
+    listed = [r.ticker for r in tickers.limit(LISTED_TICKERS + 1).collect()]
+    if len(listed) <= LISTED_TICKERS:
+        return target.where(F.col("ticker").isin(listed) if listed else F.lit(False))
     low, high = updates.agg(F.min("ticker"), F.max("ticker")).first()
-    return target.where(F.col("ticker").between(low, high)).join(updates.select("ticker").distinct(), "ticker", "left_semi")
+    return target.where(F.col("ticker").between(low, high)).join(tickers, "ticker", "left_semi")
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,6 +73,21 @@ def upsert(lake: Lake, name: str, updates: DataFrame, keys: list[str] | None = N
     return lake.read(name)
 
 
+def upsert_together(lake: Lake, updates: dict[str, DataFrame]) -> None:
+    """Merge updates into several lake tables, as :func:`upsert` does for one.
+
+    Nothing is written unless the updates of *all* tables have unique keys, and every merged table is
+    computed before the first one is replaced.  Tables are replaced in the order given, each whole partition
+    at once; a run that stops between two of them is mended by running it again.  ``updates`` must be
+    stored and have the tables' columns.
+    """
+    for name, rows in updates.items():
+        check_unique(rows, KEYS[name])
+    merged = {name: checkpoint(merge_rows(lake.read_or_empty(name), rows, KEYS[name])) for name, rows in updates.items()}
+    for name, rows in merged.items():
+        lake.overwrite_partitions(rows, name)
+
+
 def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Merge ``rows`` into ``name`` keeping, per key, the row greatest in ``order``.
 

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from finlake.functions.dates import date_key_to_date
 from finlake.functions.ids import cik10, pad_cik
 from finlake.lake import Lake, checkpoint
+from finlake.operators.common import null_safe_join_condition
 from finlake.operators.joins import filing_spans
-from finlake.schemas import conform
+from finlake.operators.upserts import touched_partitions, upsert_together
+from finlake.schemas import KEYS, conform
 from finlake.sources.directory import index_constituents, ticker_directory
 from finlake.sources.payloads import (
     chart_bars,
@@ -279,6 +281,63 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
     return report
 
 
+# --- keeping stored tickers current ----------------------------------------------------------
+
+@dataclass
+class _Fresh:
+    """Conformed rows of each covered ticker's latest usable payloads, one table for each stored one."""
+
+    facts: DataFrame
+    filings: DataFrame
+    charts: DataFrame
+
+    @classmethod
+    def of(cls, lake: Lake, feeds: Feeds, tickers: DataFrame) -> _Fresh:
+        """Parse the payloads of ``tickers`` once; set aside the unusable ones in the table of rejects."""
+        fp = _parsed_pending(parse_fact_payloads, feeds.fact_payloads, tickers, ["doc"])
+        sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, tickers, ["doc", "cik"])
+        cp = _parsed_pending(parse_chart_payloads, feeds.chart_payloads, tickers, ["_ts", "_adj"])
+        for source, parsed in (("facts", fp), ("submissions", sp), ("chart", cp)):
+            _quarantine(lake, source, parsed)
+        return cls(checkpoint(conform(_rows_of_latest(fp, _spread_facts_rows), "company_facts")),
+                   checkpoint(conform(_rows_of_latest(sp, filings_rows), "SEC_filings")), cp)
+
+
+def _gains(covered: DataFrame, lake: Lake, updates: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
+    """Per covered ticker and table, how many update rows have a key that was not stored, and that was."""
+    report = covered
+    for table, rows in updates.items():
+        keys, name = KEYS[table], names[table]
+        held = touched_partitions(lake.read_or_empty(table), rows).select(*keys).distinct().withColumn("_held", F.lit(True))
+        joined = rows.select(*keys).join(held, null_safe_join_condition(rows, held, keys), "left").select(rows["ticker"], "_held")
+        counts = joined.groupBy("ticker").agg(F.count(F.when(F.col("_held").isNull(), 1)).alias(f"new_{name}"), F.count("_held").alias(f"updated_{name}"))
+        report = report.join(counts, "ticker", "left")
+    return report.na.fill(0)
+
+
+def update_stored_tickers(lake: Lake, feeds: Feeds) -> DataFrame:
+    """Merge newly fetched filings, facts and prices into the stored tables, for every ticker with stored filings.
+
+    Each ticker's latest usable payloads are merged on the tables' keys; other tickers are not touched, and a
+    table keeps a ticker's rows if there is no usable payload for it.  Bars are kept inside the ticker's span of
+    filing dates as it is *after* the merge, so prices follow new filings.  If two update rows of any table
+    share a key, the job fails before it has changed a stored table.
+
+    Returns one row per covered ticker: ticker, and new_ and updated_ counts for filings, facts and bars.  A
+    second run adds nothing new and leaves the same tables.
+    """
+    covered = checkpoint(lake.read("SEC_filings").select("ticker").distinct())
+    fresh = _Fresh.of(lake, feeds, covered)
+    filings, key = lake.read("SEC_filings").select("ticker", "accessionNumber", "yearMonthDay"), KEYS["SEC_filings"]
+    merged = filings.join(fresh.filings.select(*key), key, "left_anti").unionByName(fresh.filings.select(filings.columns))
+    bars = checkpoint(_bars_in_span(fresh.charts, checkpoint(filing_spans(merged))))
+    updates = {"company_facts": fresh.facts, "stock_prices": bars, "SEC_filings": fresh.filings}
+    names = {"SEC_filings": "filings", "company_facts": "facts", "stock_prices": "bars"}
+    report = checkpoint(_gains(covered, lake, updates, names))
+    upsert_together(lake, updates)
+    return report.select("ticker", *[f"{kind}_{name}" for name in names.values() for kind in ("new", "updated")])
+
+
 # --- upserts from payloads -----------------------------------------------------------------
 
 def _parsed_once(parse, payloads: DataFrame, keep: list[str]) -> DataFrame:

@@ -9,7 +9,8 @@ inside the JVM; no Python runs per row.
 Reasons, in the order they are tested:
 
 ``http_status``     the fetch did not return 200;
-``malformed_json``  the body is empty or is not JSON (HTML error pages, truncated text);
+``malformed_json``  the body is empty or is not one JSON value (HTML error pages, truncated
+                    text, text after the value);
 ``missing_data``    it is JSON but the part the decoder needs is absent or null;
 ``unequal_arrays``  parallel arrays that must line up differ in length.
 """
@@ -58,16 +59,15 @@ def _parse(payloads: DataFrame, doc_ddl: str) -> DataFrame:
 def _reason(missing: Column, unequal: Column | None = None) -> Column:
     """First failing reason of a parsed payload, null when usable.
 
-    ``from_json`` gives null for an empty body and sets the corrupt-record column for
-    text it cannot read.  The corrupt column is also set when valid JSON merely has a
-    field of another type, so only then is the body re-checked as generic JSON (a
-    short-circuiting branch, so usable payloads are parsed once).
+    ``from_json`` gives null for an empty body, but stops after the first value and also flags
+    valid JSON that has a field of another type.  So whether the whole body is one JSON value is
+    tested apart: put into an array with one more element, it must make an array of two.
     """
     doc = F.col("doc")
+    elements = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
     r = (
         F.when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("http_status"))
-        .when(doc.isNull(), F.lit("malformed_json"))
-        .when(doc[CORRUPT_COLUMN].isNotNull() & F.try_parse_json(F.col("body")).isNull(), F.lit("malformed_json"))
+        .when(doc.isNull() | F.coalesce(elements != 2, F.lit(True)), F.lit("malformed_json"))
         .when(missing, F.lit("missing_data"))
     )
     if unequal is not None:

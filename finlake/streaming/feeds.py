@@ -10,12 +10,14 @@ re-run after a failure leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finlake.lake import Lake
-from finlake.operators.upserts import upsert, upsert_newest
+from finlake.lake import Lake, checkpoint
+from finlake.operators.upserts import touched_partitions, upsert, upsert_newest
 from finlake.schemas import KEYS
 from finlake.sources.payloads import (
     chart_bars,
@@ -24,6 +26,7 @@ from finlake.sources.payloads import (
     parse_chart_payloads,
     parse_fact_payloads,
     parse_submission_payloads,
+    with_period_means,
 )
 
 FACT_PAYLOAD_DDL = "fetch_id BIGINT, ticker STRING, cik STRING, fetched_at TIMESTAMP_NTZ, status INT, body STRING"
@@ -55,16 +58,21 @@ def _start(stream: DataFrame, batch_fn, checkpoint_location: str, available_now:
 
 
 def stream_price_bars(spark: SparkSession, source: str, lake: Lake, checkpoint_location: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      merge_stored: bool = False) -> StreamingQuery:
     """Keep the ``stream_prices`` table current from arriving chart payloads.
 
     For each ``(ticker, yearMonthDay)`` the bar of the newest fetch (greatest
-    ``fetched_at``, then ``fetch_id``) wins.
+    ``fetched_at``, then ``fetch_id``) wins.  With ``merge_stored``, the current bars of the tickers in a
+    batch are merged into the stored ``stock_prices`` too, with means over all of a ticker's streamed bars.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
         parsed = parse_chart_payloads(df).persist()
         bars = chart_bars(parsed, ["fetch_id", "ticker", "fetched_at"])
-        upsert_newest(lake, "stream_prices", bars, ["ticker", "yearMonthDay"], ["fetched_at", "fetch_id"])
+        current = upsert_newest(lake, "stream_prices", bars, ["ticker", "yearMonthDay"], ["fetched_at", "fetch_id"])
+        if merge_stored:
+            tickers = checkpoint(current.select("ticker").distinct())
+            upsert(lake, "stock_prices", with_period_means(touched_partitions(lake.read("stream_prices"), tickers), "ticker"))
         _quarantine(lake, "chart", parsed)
         parsed.unpersist()
 
@@ -74,7 +82,6 @@ def stream_price_bars(spark: SparkSession, source: str, lake: Lake, checkpoint_l
 
 def current_prices(lake: Lake) -> DataFrame:
     """The streamed price table with each ticker's calendar-month mean of its final closes."""
-    from finlake.sources.payloads import with_period_means
     t = lake.read("stream_prices")
     return with_period_means(t, "ticker").select("ticker", "yearMonthDay", "adjClose", "fetch_id",
                                                   "month_meanADJclose")
@@ -121,6 +128,22 @@ def stream_facts_upsert(spark: SparkSession, source: str, lake: Lake, checkpoint
                   available_now, "stream_facts_upsert")
 
 
+def refresh_stored_tables(spark: SparkSession, sources: dict[str, str], lake: Lake, checkpoint_root: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Bring the stored facts, prices and filings up to date with all payloads that have arrived.
+
+    ``sources`` names the folders of the ``facts``, ``chart`` and ``submissions`` feeds.  Each feed keeps its
+    progress under ``checkpoint_root``, so a run continues where the last one ended, or stopped, and a replay
+    leaves the same tables.  A streamed row replaces all stored rows of its key; the newest fetch wins, in
+    whatever order payloads arrive.  Feeds run one after the other, because all of them add to the table of
+    rejects; run this on a schedule.
+    """
+    jobs = {"facts": stream_facts_upsert, "chart": partial(stream_price_bars, merge_stored=True), "submissions": stream_filings_upsert}
+    for feed, start in jobs.items():
+        query = start(spark, sources[feed], lake, f"{checkpoint_root}/{feed}", max_files_per_trigger=max_files_per_trigger)
+        query.awaitTermination()  # raises what made the query fail
+
+
 def stream_first_seen_filings(spark: SparkSession, source: str, sink: str, checkpoint_location: str,
                               available_now: bool = True,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -159,17 +182,12 @@ def stream_first_seen_filings(spark: SparkSession, source: str, sink: str, check
     return w.start()
 
 
-def utc_instant(column: str) -> Column:
-    """A stored clock time without a zone, read as UTC."""
-    return F.expr(f"cast(convert_timezone('UTC', current_timezone(), cast({column} as timestamp_ntz)) as timestamp)")
-
-
 def first_seen_filings(spark: SparkSession, sink: str) -> DataFrame:
     """Current first-seen table: the latest emitted version of each accession number."""
     log = spark.read.parquet(sink)
     cur = log.groupBy("accessionNumber").agg(F.max_by(F.struct(*[c for c in log.columns if c != "accessionNumber"]),
                                                       "batch_id").alias("r"))
-    return cur.select("accessionNumber", utc_instant("r.first_seen").alias("first_seen"),
+    return cur.select("accessionNumber", F.col("r.first_seen").alias("first_seen"),
                       F.col("r._first.form").alias("form"), F.col("r._first.filingDate").alias("filingDate"),
                       F.array_sort("r._tickers").alias("tickers"), F.col("r.n_payloads").alias("n_payloads"))
 
@@ -210,4 +228,4 @@ def stream_fetch_outcomes_hourly(spark: SparkSession, sources: dict[str, str], s
 
 def hourly_outcomes_table(g: DataFrame) -> DataFrame:
     """Shape windowed counts: source, window_start, n_fetches, n_failed."""
-    return g.select("source", utc_instant("w.start").alias("window_start"), "n_fetches", "n_failed")
+    return g.select("source", F.col("w.start").alias("window_start"), "n_fetches", "n_failed")

@@ -112,3 +112,14 @@ def test_spread_concepts_give_the_same_rows(spark):
     a = as_multiset(payloads.company_facts_rows(parsed).collect())
     b = as_multiset(payloads.company_facts_rows(parsed, spread=True).collect())
     assert a == b and sum(a.values()) > 0
+
+
+def test_text_after_the_json_value_makes_a_payload_malformed(spark):
+    """The trailing text is made up."""
+    parsers = {"facts": (payloads.parse_fact_payloads, FACTS_BODY), "submissions": (payloads.parse_submission_payloads, SUBMISSIONS_BODY),
+               "chart": (payloads.parse_chart_payloads, CHART_BODY)}
+    for parse, body in parsers.values():
+        bodies = [body, f" {body}\n", f"{body} x", f"{body}}}", f"{body}]", f"{body},{body}", body[:-1]]
+        rows = spark.createDataFrame(list(enumerate(bodies)), "fetch_id int, body string").withColumn("status", F.lit(200))
+        found = {r.fetch_id: r.reason for r in parse(rows).select("fetch_id", "reason").collect()}
+        assert found == {0: None, 1: None, **{k: "malformed_json" for k in range(2, 7)}}

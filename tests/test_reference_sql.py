@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from finlake import jobs
-from finlake.operators import companies, facts, filings, joins, models, prices
+from finlake.operators import companies, facts, filings, history, joins, models, prices
 from finlake.sources import directory
 from finlake.testing import as_multiset, diff_multisets
 from tests.conftest import data_root
@@ -48,6 +48,10 @@ CASES = {
     "duplicate_row_audit": (jobs.duplicate_row_audit, filings.DUPLICATE_ROW_AUDIT_SQL),
     "format_date_key": (jobs.format_date_key, filings.FORMAT_DATE_KEY_SQL),
     "share_class_tickers": (jobs.share_class_tickers, companies.SHARE_CLASS_TICKERS_SQL),
+    "point_in_time_panel": (jobs.point_in_time_panel, history.POINT_IN_TIME_PANEL_SQL),
+    "price_earnings_history": (jobs.price_earnings_history, history.price_earnings_history_sql(jobs.DEFAULT_EARNINGS_CONCEPT)),
+    "value_quintile_returns": (jobs.value_quintile_returns, history.value_quintile_returns_sql(jobs.DEFAULT_EARNINGS_CONCEPT)),
+    "standalone_quarters": (jobs.standalone_quarters, facts.STANDALONE_QUARTERS_SQL),
     "ticker_directory": (jobs.ticker_directory, directory.TICKER_DIRECTORY_SQL),
     "price_fundamental_regression": (jobs.price_fundamental_regression,
                                      models.price_fundamental_regression_sql(jobs.DEFAULT_REGRESSION_CONCEPT)),
