@@ -18,25 +18,37 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)|"
-                    r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Comments, elements whose content is no text, tags, and declarations.  A quote in a tag opens a value only after ``=``, and
+#: one that never closes is a plain character.  Whatever is still open at the end of the page ends there (a tag is text
+#: then), so that no part of a page is read again and again.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(script|style|noscript|template|svg|textarea|title)(?=[\s/>]).*?(?:(?=</\1[\s/>])|\Z)
+    | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(>|\Z)
+    | <[!?][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
+NAMED = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+LONG_NUMBER = re.compile(r"&#([0-9]{8,}+)")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
 #: Elements that are no part of an article.
 LEFT_OUT = frozenset("nav footer aside form button select iframe object head menu dialog".split())
-#: Words that mark such a part, if a class, id or role has no others.
+#: Words that mark such a part, if a class, id or role has no others than these and ``PART_WORDS``.
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie
     cookies consent notice alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar aside
     complementary footer contentinfo masthead toolbar search login signup subscribe newsletter share sharing social related
     recommended comment comments replies disqus widget pagination pager""".split())
+#: Words that only say what shape such a part has, or whose it is.
+PART_WORDS = frozenset("""area bar block body box button buttons container count form group icons inner item items left link links
+    list panel right section slot text thread top bottom title unit wrap wrapper reader readers user users site page""".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -58,9 +70,14 @@ VARIETY = 0.1
 
 
 def _says_left_out(attributes: str) -> bool:
-    """Whether all words of a class, id or role are in ``LEFT_OUT_NAMES``."""
-    names = (re.findall(r"[a-z]+", name) for found in NAMED.findall(attributes) for name in "".join(found).lower().split())
-    return any(words and LEFT_OUT_NAMES.issuperset(words) for words in names)
+    """Whether a class, id or role names nothing but a part in ``LEFT_OUT_NAMES``."""
+    names = ({w.lower() for w in NAME_WORD.findall(name)} for found in NAMED.findall(attributes) for name in "".join(found).split())
+    return any(words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | PART_WORDS for words in names)
+
+
+def decoded(text: str) -> str:
+    """``text`` with its character references resolved, numbers of any length included."""
+    return html.unescape(LONG_NUMBER.sub(lambda m: f"&#{m[1].lstrip('0')[:8] or '0'}", text))
 
 
 def blocks(page: str, every_article: bool = False) -> list[tuple[str, int, bool]]:
@@ -72,16 +89,19 @@ def blocks(page: str, every_article: bool = False) -> list[tuple[str, int, bool]
     out: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # (tag, left out, inside an article)
+    n_open: Counter[str] = Counter()
     links = in_link = at = 0
 
     def close() -> None:
         nonlocal pieces, links
-        text = " ".join(html.unescape("".join(pieces)).split())
+        text = " ".join(decoded("".join(pieces)).split())
         if text:
             out.append((text, links, bool(open_tags) and open_tags[-1][2]))
         pieces, links = [], 0
 
     for m in MARKUP.finditer(page):
+        if m[3] and not m[5]:
+            break
         left_out = bool(open_tags) and open_tags[-1][1]
         if m.start() > at and not left_out:
             pieces.append(page[at:m.start()])
@@ -92,18 +112,20 @@ def blocks(page: str, every_article: bool = False) -> list[tuple[str, int, bool]
             pieces.append(" ")
         elif tag == "a":
             in_link = int(not m[2])
-        if tag not in BLOCKS and tag not in LEFT_OUT and not (tag and NAMED.search(m[4])) and not (m[2] and any(t[0] == tag for t in open_tags)):
+        if tag not in BLOCKS and tag not in LEFT_OUT and not (tag and NAMED.search(m[4])) and not (m[2] and n_open[tag]):
             continue
         if tag in BLOCKS:
             close()
         if m[2]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
+            while n_open[tag]:
+                ended = open_tags.pop()[0]
+                n_open[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in VOID:
             if tag in UNCLOSED and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()
+                n_open[tag] -= 1
             above = open_tags[-1] if open_tags else ("", False, False)
             article = above[2] or tag in ("article", "main")
             hidden = bool(HIDDEN.search(m[4]))
@@ -112,6 +134,7 @@ def blocks(page: str, every_article: bool = False) -> list[tuple[str, int, bool]
             else:
                 drop = above[1] or hidden or tag in LEFT_OUT or tag == "header" and not article or tag not in ("html", "body") and _says_left_out(m[4])
             open_tags.append((tag, drop, article))
+            n_open[tag] += 1
     if not (open_tags and open_tags[-1][1]):
         pieces.append(page[at:])
     close()

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -53,6 +54,24 @@ def test_names_of_wrappers_do_not_remove_the_article():
     assert main_text(f"<div><p>The post. {LONG}</p></div>{comments}") == f"The post. {LONG}".strip()
 
 
+def test_quotes_in_tags_are_read_as_browsers_do():
+    assert main_text("<article><p>One <a title='don't'>two</a> three.</p></article>") == "One two three."
+    assert main_text('<article><p title="a > b" id = x>One</p><p class="open>Two</p></article>') == "One Two"
+    assert main_text("<article><!--><p>One</p><!-- > no --><p>Two</p></article>") == "One Two"
+
+
+def test_comment_lists_and_share_bars_are_left_out():
+    parts = "".join(f"<div class='{name}'><p>{LONG}</p></div>" for name in ("comment-list", "share-buttons", "commentThread", "reader_comments"))
+    assert main_text(f"<article><p>Kept.</p>{parts}<div data-id='comments' class='list'>Too.</div></article>") == "Kept. Too."
+
+
+@pytest.mark.parametrize("bad", ["<a ", "<a x='", "<!", "</script ", "<title></title x", '<p class="', "<b></i>", "&#" + "9" * 5000])
+def test_a_long_broken_page_takes_time_in_proportion(bad):
+    start = time.process_time()
+    assert main_text("<article><p>Start</p>" + bad * (1_000_000 // len(bad))).startswith("Start")
+    assert time.process_time() - start < 5  # reading on from each tag would take hours
+
+
 def test_extraction_keeps_all_pages(spark):
     pages = spark.createDataFrame([(1, "u", None, "old"), (1, "u", f"<p>{LONG}", "old"), (None, None, "", None)], "page_id long, url string, html string, text string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "", LONG.strip()]
