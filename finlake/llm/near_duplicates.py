@@ -12,9 +12,9 @@ Two documents link when the Jaccard similarity of their sets of five-word shingl
    next one.  A set that shares fewer parts than its size demands has no partner, and leaves.
 3. **Verify.**  The sets that stay are compared with one hub for each group with an equal part,
    and beyond it only across components (see ``_links``).  So large groups of near copies cost
-   one comparison a member, and no link that joins two components is lost.  A second, short
-   sketch of each set rules out most pairs that merely share a common passage; for the other
-   pairs the shingles themselves are compared.
+   one comparison a member, and no link that joins two components is lost.  Two more sketches
+   of each set, a short and a long one, rule out most pairs that merely share a common passage;
+   for the other pairs the shingles themselves are compared.
 
 Documents with equal sets are one set throughout.  Parity exchanges carry packed numpy blocks.
 """
@@ -40,12 +40,18 @@ PER_PART = 2.2
 BLOCK_PARITIES = 500_000
 GROUP_BYTES = 8 << 20
 BROADCAST_IDS = 2_000_000
-#: Bits of a set's sketch, in longs.
+#: Bytes of a packed number.  The leading bits decide its group, so these tell the numbers of one group apart.
+#: A rare false match only adds a pair to compare.
+NUMBER_BYTES = 5
+#: Bits of a set's two sketches, in longs.  The short one decides most pairs; the long one is for sets that fill it.
 SKETCH_LONGS = 8
+LONG_SKETCH_LONGS = 64
 #: Linked sets ``o`` and ``p`` have three sevenths of both sizes in common and differ in at most one seventh.
 #: They have at most the smaller number of shared shingles in common, and differ at least where their sketches do.
 NEAR = ("7 * least(o.common, p.common) >= 3 * (o.n + p.n) and 7 * ("
-        + " + ".join(f"bit_count(o.sketch[{i}] ^ p.sketch[{i}])" for i in range(SKETCH_LONGS)) + ") <= o.n + p.n")
+        + " + ".join(f"bit_count(o.sketch[{i}] ^ p.sketch[{i}])" for i in range(SKETCH_LONGS)) + ") <= o.n + p.n and "
+        "7 * aggregate(zip_with(o.long_sketch, p.long_sketch, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y) <= o.n + p.n")
+
 
 _RANDOM = np.random.default_rng(20_240_501)
 _BYTE = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,6 +153,18 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_shingles", "key", "need"])
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """The last ``NUMBER_BYTES`` of each number."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :NUMBER_BYTES].tobytes()
+
+
+def _unpack(packed: bytes, group: int) -> np.ndarray:
+    """Packed numbers, each led by its group."""
+    out = np.zeros((len(packed) // NUMBER_BYTES, 8), np.uint8)
+    out[:, :NUMBER_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, NUMBER_BYTES)
+    return out.view("<u8").ravel() | np.uint64(group) << np.uint64(8 * NUMBER_BYTES)
+
+
 def _blocks(n_groups: int, entries):
     """A task that deals the numbers of many sets into packed blocks, by their leading bits."""
 
@@ -162,7 +180,7 @@ def _blocks(n_groups: int, entries):
                 own = order[cuts[g]:cuts[g + 1]]
                 if len(own):
                     used, place = np.unique(owner[own], return_inverse=True)
-                    yield pa.RecordBatch.from_pylist([{"grp": g, "numbers": numbers[own].tobytes(), "place": place.astype(np.uint16).tobytes(),
+                    yield pa.RecordBatch.from_pylist([{"grp": g, "numbers": _pack(numbers[own]), "place": place.astype(np.uint16).tobytes(),
                                                        "keys": keys[used].tobytes()}], schema=schema)
 
         schema = pa.schema([("grp", pa.int32()), ("numbers", pa.binary()), ("place", pa.binary()), ("keys", pa.binary())])
@@ -185,7 +203,8 @@ def _blocks(n_groups: int, entries):
 def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Of one group of blocks, the numbers that several sets have, with each of those sets."""
     rows = [table.column(c).to_pylist() for c in ("numbers", "place", "keys")]
-    numbers = np.concatenate([np.frombuffer(x, np.uint64) for x in rows[0]])
+    group = table.column("grp")[0].as_py()
+    numbers = np.concatenate([_unpack(x, group) for x in rows[0]])
     keys = np.concatenate([np.frombuffer(k, np.int64)[np.frombuffer(p, np.uint16)] for p, k in zip(*rows[1:], strict=True)])
     order = np.argsort(numbers, kind="stable")
     numbers = numbers[order]
@@ -243,9 +262,9 @@ def _common_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
     return blocks.groupBy("grp").applyInArrow(shared, "key long, n long").groupBy("key").agg(F.sum("n").alias("common"))
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
     """A fixed number of bits; each is the parity of how many shingles fall on it."""
-    counts = np.bincount((shingles & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+    counts = np.bincount((shingles & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -276,7 +295,7 @@ def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
 def _links(parts: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between keys that connect all sets which any chain of links connects.
 
-    ``parts``: equal parts; ``sets``: ``key, n, common, sketch``.  Each group of sets with an
+    ``parts``: equal parts; ``sets``: ``key, n, common`` and sketches.  Each group of sets with an
     equal part has a hub, the one with the fewest shingles of its own.  First every set is
     compared with the best of its hubs, then with the other hubs outside its component, and last
     the sets outside their hub's component with the other sets of that hub.  A pair gets as far
@@ -336,9 +355,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             sets = [s for s in sets if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "sketch", "shingles"])
+                 pa.array([sketch(s, LONG_SKETCH_LONGS) for s in sets], pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "sketch", "long_sketch", "shingles"])
 
-    stored = texts.mapInArrow(shingles, "key long, sketch array<long>, shingles binary")
+    stored = texts.mapInArrow(shingles, "key long, sketch array<long>, long_sketch array<long>, shingles binary")
     stored = checkpoint(stored.join(likely.select("key", "n"), "key").dropDuplicates(["key"]))
     common = _common_shingles(stored, n_numbers)
     sets = checkpoint(stored.drop("shingles").join(common, "key").where(f"100 * common >= {MIN_SHARE} * n"))
