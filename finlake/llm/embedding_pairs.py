@@ -14,6 +14,7 @@ vector that it is connected to; so dense groups cost a row a vector, not a row a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,22 +73,10 @@ def connected(links: np.ndarray, x_ids: np.ndarray, y_ids: np.ndarray) -> tuple[
     return x, y
 
 
-def near_vectors(vectors: DataFrame, *, min_cosine: float = 0.9, tile_rows: int = 4096, id_col: str = "vec_id",
-                 vector_col: str = "embedding") -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
-
-    ``n_links`` counts the other rows with a cosine of ``min_cosine`` or more, ``component_id``
-    is the smallest id that links lead to, and ``kept`` marks the rows that have it.  Vectors
-    that are null, zero, hold null or non-finite numbers, or have another length than most,
-    link with nothing.  Repeated rows and rows with a null id are vectors of their own.
-    """
-    rows = checkpoint(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
-                                     F.col(vector_col).cast("array<double>").alias("v")))
-    valid = rows.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull()) & (F.size("v") > 0))
-    common = valid.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    n_rows, n_dims = (common["count"], common["n"]) if common else (0, 1)
+def _links(valid: DataFrame, n_rows: int, n_dims: int, min_cosine: float, tile_rows: int) -> DataFrame:
+    """``(row, n, to)``: links that vectors of length ``n_dims`` have in each pair of tiles, and a row they lead to."""
     # The axes only decide what is compared first, so a sample of fixed size will do.
-    sample = valid.where(F.size("v") == n_dims).orderBy(F.xxhash64("row")).limit(AXES_SAMPLE).select("v").toArrow()
+    sample = valid.orderBy(F.xxhash64("row")).limit(AXES_SAMPLE).select("v").toArrow()
     _, some = unit_vectors(sample.column(0).combine_chunks(), n_dims)
     axes = np.linalg.eigh(some.T @ some)[1][:, ::-1].copy()
 
@@ -131,7 +120,26 @@ def near_vectors(vectors: DataFrame, *, min_cosine: float = 0.9, tile_rows: int
     upto = F.get(F.array(*[F.lit(int(k)) for k in last]), F.col("tile"))
     pairs = tiles.select("tile", F.explode(F.sequence(F.col("tile"), upto)).alias("other"), "ids", "data")
     others = tiles.select(F.col("tile").alias("other"), F.col("ids").alias("more_ids"), F.col("data").alias("more_data"))
-    found = checkpoint(pairs.join(others, "other").select("tile", "other", "ids", "data", "more_ids", "more_data").mapInArrow(links, "row long, n long, to long"))
+    return checkpoint(pairs.join(others, "other").select("tile", "other", "ids", "data", "more_ids", "more_data").mapInArrow(links, "row long, n long, to long"))
+
+
+def near_vectors(vectors: DataFrame, *, min_cosine: float = 0.9, tile_rows: int = 4096, id_col: str = "vec_id",
+                 vector_col: str = "embedding") -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
+
+    ``n_links`` counts the other rows with a cosine of ``min_cosine`` or more, ``component_id``
+    is the smallest id that links lead to, and ``kept`` marks the rows that have it.  Vectors
+    that are null, zero, or hold null or non-finite numbers link with nothing, and others only
+    with vectors of their own length.  Each length is compared by jobs of its own, so a table
+    should have few of them, such as one for each model.  Repeated rows and rows with a null id
+    are vectors of their own.
+    """
+    rows = checkpoint(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                                     F.col(vector_col).cast("array<double>").alias("v")))
+    valid = rows.where(F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull()) & (F.size("v") > 0))
+    lengths = valid.groupBy(F.size("v").alias("n")).count().where("count > 1").orderBy("n").collect()
+    found = reduce(DataFrame.union, [_links(valid.where(F.size("v") == n_dims), n_rows, n_dims, min_cosine, tile_rows)
+                                     for n_dims, n_rows in lengths or [(1, 0)]])
     groups = components(found.select(F.col("row").alias("a"), F.col("to").alias("b"))).withColumnRenamed("id", "row")
     counts = found.groupBy("row").agg(F.sum("n").alias("n_links"))
     told = rows.select("row", "id").join(counts, "row", "left").join(groups, "row", "left")

@@ -143,3 +143,10 @@ def test_vector_links_match_all_pairs(spark, tile_rows):
     assert sorted(((r.vec_id, r.n_links, r.component_id) for r in found), key=str) == sorted(expected, key=str)
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
     assert near_vectors(table.limit(0).withColumn("row", F.lit(1))).count() == 0
+
+
+def test_vectors_link_within_each_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [3.0, 0.0, 0.0]), (6, [1.0] * 4), (7, [0.0] * 5), (8, [0.0] * 5)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [
+        (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6), (7, 0, 7), (8, 0, 8)]
