@@ -2,11 +2,12 @@
 
     python -m finlake JOB DATA_DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
     python -m finlake load_tickers DATA_DIR --lake DIR --list-id N [--checkpoint-dir DIR]
+    python -m finlake run_load_requests DATA_DIR --lake DIR [--checkpoint-dir DIR]
 
 JOB is a function of :mod:`finlake.jobs` (``python -m finlake --list`` prints them).  The
 result is written as Parquet to ``--out`` or, without it, its first rows are shown.
 ``load_tickers`` loads the tickers of one request list into the tables under ``--lake`` and
-reports what it loaded.
+reports what it loaded; ``run_load_requests`` works off all lists and answers each request.
 """
 
 from __future__ import annotations
@@ -23,11 +24,17 @@ from finlake.sources.payloads import read_payloads
 from finlake.sources.tables import read_input
 
 
-def load_request_list(spark: SparkSession, data_dir: str, lake_dir: str, list_id: int) -> DataFrame:
-    """Load the tickers of a request list in ``data_dir`` into the lake at ``lake_dir``."""
+LOADS = ("load_tickers", "run_load_requests")
+
+
+def load_requests(spark: SparkSession, data_dir: str, lake_dir: str, list_id: int | None = None) -> DataFrame:
+    """Load what one request list in ``data_dir``, or all of them, ask for into the lake at ``lake_dir``."""
     feeds = loads.Feeds(*[read_payloads(spark, data_dir, f"{kind}_payloads") for kind in ("fact", "submission", "chart")])
     requests, directory, pages = [read_input(spark, data_dir, t) for t in ("load_requests", "company_directory", "index_pages")]
-    return loads.load_tickers(Lake(spark, lake_dir), requests, list_id, directory, pages, feeds)
+    lake = Lake(spark, lake_dir)
+    if list_id is None:
+        return loads.run_load_requests(lake, requests, directory, pages, feeds)
+    return loads.load_tickers(lake, requests, list_id, directory, pages, feeds)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -44,9 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     if a.list or not a.job:
         print("\n".join(job_names()))
         return
-    if a.job == "load_tickers":
-        if not a.lake or a.list_id is None:
-            p.error("load_tickers needs --lake and --list-id")
+    if a.job in LOADS:
+        if not a.lake:
+            p.error(f"{a.job} needs --lake")
+        if (a.list_id is None) == (a.job == "load_tickers"):
+            p.error("load_tickers needs --list-id, and run_load_requests takes all lists")
     elif a.job not in job_names():
         p.error(f"unknown job {a.job!r}")
     if not a.data_dir:
@@ -55,8 +64,8 @@ def main(argv: list[str] | None = None) -> None:
     if a.checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", a.checkpoint_dir)
     spark = builder.getOrCreate()
-    if a.job == "load_tickers":
-        df = load_request_list(spark, a.data_dir, a.lake, a.list_id)
+    if a.job in LOADS:
+        df = load_requests(spark, a.data_dir, a.lake, a.list_id)
     else:
         df = getattr(jobs, a.job)(spark, a.data_dir)
     if a.out:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import register_format_date_key
 from finlake.lake import Lake, scratch_root
-from finlake.operators import companies, facts, filings, history, joins, models, prices
+from finlake.operators import companies, facts, filings, history, joins, models, prices, screening
 from finlake.operators.graphs import company_groups as _company_groups
 from finlake.schemas import conform
 from finlake.sources import directory, payloads
@@ -26,6 +26,7 @@ from finlake.sources.tables import EXAMPLE_QUERY_SQL, read_input, register_views
 # Defaults of the parameterised jobs.
 DEFAULT_REGRESSION_CONCEPT = "EarningsPerShareBasic"
 DEFAULT_EARNINGS_CONCEPT = "EarningsPerShareBasic"
+DEFAULT_SHARES_CONCEPT = "SharesOutstanding"
 DEFAULT_WIDE_CONCEPTS = ("EarningsPerShareBasic", "SharesOutstanding", "NetAssets")
 
 
@@ -325,6 +326,18 @@ def value_quintile_returns(spark: SparkSession, data_dir: str, concept: str = DE
     return history.value_quintile_returns(_facts(spark, data_dir), _prices(spark, data_dir), concept)
 
 
+def company_screener(spark: SparkSession, data_dir: str, earnings: str = DEFAULT_EARNINGS_CONCEPT,
+                     shares: str = DEFAULT_SHARES_CONCEPT) -> DataFrame:
+    """One line for each index constituent: last filing and price, return, earnings and market value."""
+    return screening.company_screener(_constituents(spark, data_dir), _filings(spark, data_dir), _prices(spark, data_dir),
+                                      _facts(spark, data_dir), earnings, shares)
+
+
+def growth_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per concept, how its annual growth moves with the share price."""
+    return screening.growth_return_correlation(_facts(spark, data_dir), _prices(spark, data_dir))
+
+
 def standalone_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure per single quarter, derived from longer periods where it is not reported."""
     return facts.standalone_quarters(_facts(spark, data_dir))

@@ -56,6 +56,12 @@ def point_in_time_panel(facts: DataFrame) -> DataFrame:
         *[F.col("figure")[c].alias(c) for c in ("end", "val", "filed", "accessionNumber")])
 
 
+def annual_figures(facts: DataFrame, concept: str) -> DataFrame:
+    """Per ticker and filing day, the latest annual figure of ``concept`` filed that day: ``ticker, day, figure``."""
+    annual = _dated_figures(facts.where(F.col("finType") == concept)).where("period_type = 'annual'")
+    return annual.groupBy("ticker", F.col("filed_on").alias("day")).agg(F.max(_figure()).alias("figure"))
+
+
 def price_earnings_history(facts: DataFrame, prices: DataFrame, concept: str) -> DataFrame:
     """Each trading day's price over the annual figure of ``concept`` filed before that day.
 
@@ -64,8 +70,7 @@ def price_earnings_history(facts: DataFrame, prices: DataFrame, concept: str) ->
 
     Columns: ticker, yearMonthDay, price, period_end, eps, pe.
     """
-    known = _dated_figures(facts.where(F.col("finType") == concept)).where("period_type = 'annual'")
-    known = known.groupBy("ticker", F.col("filed_on").alias("day")).agg(F.max(_figure()).alias("figure"))
+    known = annual_figures(facts, concept)
     days = day_prices(prices)
     # A figure counts from the day after its filing, so it sorts behind the trading day it was filed on.
     both = days.withColumn("figure", F.lit(None).cast(known.schema["figure"].dataType)).withColumn("filing", F.lit(False)).unionByName(

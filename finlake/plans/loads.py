@@ -184,6 +184,14 @@ def _with_bars(report: DataFrame, bars: DataFrame) -> DataFrame:
         F.coalesce("bars_added", F.lit(0)).cast("bigint").alias("bars_added"))
 
 
+def _load_requested(lake: Lake, wanted: DataFrame, directory: DataFrame, pages: DataFrame, feeds: Feeds) -> DataFrame:
+    """Load what the request rows ``wanted`` ask for; one row for each requested constituent."""
+    if not wanted.where(~F.col("dims_loaded")).isEmpty():
+        load_dimensions(lake, directory, pages)
+    report = load_filings_and_facts(lake, _constituents_of(lake, pages), feeds, wanted.select("ticker"))
+    return _with_bars(report, load_prices(lake, feeds.chart_payloads))
+
+
 def load_tickers(lake: Lake, requests: DataFrame, list_id: int, directory: DataFrame, pages: DataFrame,
                  feeds: Feeds) -> DataFrame:
     """Run one request list end to end: dimensions unless marked loaded, facts and filings,
@@ -192,12 +200,23 @@ def load_tickers(lake: Lake, requests: DataFrame, list_id: int, directory: DataF
     Tickers are used exactly as typed.  Returns one row per requested ticker that is a
     constituent symbol: ticker, outcome, facts_added, filings_added, bars_added.
     """
-    wanted = requests.where(F.col("list_id") == F.lit(list_id))
-    if wanted.where(~F.col("dims_loaded")).limit(1).count() > 0:
-        load_dimensions(lake, directory, pages)
-    report = load_filings_and_facts(lake, _constituents_of(lake, pages), feeds, wanted.select("ticker"))
-    bars = load_prices(lake, feeds.chart_payloads)
-    return _with_bars(report, bars)
+    return _load_requested(lake, requests.where(F.col("list_id") == F.lit(list_id)), directory, pages, feeds)
+
+
+def run_load_requests(lake: Lake, requests: DataFrame, directory: DataFrame, pages: DataFrame, feeds: Feeds) -> DataFrame:
+    """Work off the requests of all lists in one load, and answer each request.
+
+    Dimensions are rebuilt unless every request says they are loaded.  A ticker requested several times is loaded
+    once, and all its requests get the same answer.  A ticker that is no constituent symbol exactly as typed is
+    ``unknown`` and adds nothing.
+
+    Returns one row for each request: request_id, list_id, ticker, outcome (``loaded``, ``skipped``, ``rejected``,
+    ``unknown``), facts_added, filings_added, bars_added.
+    """
+    answers = _load_requested(lake, requests, directory, pages, feeds)
+    return requests.select("request_id", "list_id", "ticker").join(answers, "ticker", "left").select(
+        "request_id", "list_id", "ticker", F.coalesce("outcome", F.lit("unknown")).alias("outcome"),
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("facts_added", "filings_added", "bars_added")])
 
 
 def load_all(lake: Lake, directory: DataFrame, pages: DataFrame, feeds: Feeds) -> DataFrame:
@@ -283,6 +302,16 @@ def resume_interrupted_load(lake: Lake, feeds: Feeds) -> DataFrame:
 
 # --- keeping stored tickers current ----------------------------------------------------------
 
+def _parsed_feeds(lake: Lake, feeds: Feeds, tickers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The payloads of ``tickers``, parsed once; unusable ones are set aside in the table of rejects."""
+    fp = _parsed_pending(parse_fact_payloads, feeds.fact_payloads, tickers, ["doc"])
+    sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, tickers, ["doc", "cik"])
+    cp = _parsed_pending(parse_chart_payloads, feeds.chart_payloads, tickers, ["_ts", "_adj"])
+    for source, parsed in (("facts", fp), ("submissions", sp), ("chart", cp)):
+        _quarantine(lake, source, parsed)
+    return fp, sp, cp
+
+
 @dataclass
 class _Fresh:
     """Conformed rows of each covered ticker's latest usable payloads, one table for each stored one."""
@@ -293,12 +322,7 @@ class _Fresh:
 
     @classmethod
     def of(cls, lake: Lake, feeds: Feeds, tickers: DataFrame) -> _Fresh:
-        """Parse the payloads of ``tickers`` once; set aside the unusable ones in the table of rejects."""
-        fp = _parsed_pending(parse_fact_payloads, feeds.fact_payloads, tickers, ["doc"])
-        sp = _parsed_pending(parse_submission_payloads, feeds.submission_payloads, tickers, ["doc", "cik"])
-        cp = _parsed_pending(parse_chart_payloads, feeds.chart_payloads, tickers, ["_ts", "_adj"])
-        for source, parsed in (("facts", fp), ("submissions", sp), ("chart", cp)):
-            _quarantine(lake, source, parsed)
+        fp, sp, cp = _parsed_feeds(lake, feeds, tickers)
         return cls(checkpoint(conform(_rows_of_latest(fp, _spread_facts_rows), "company_facts")),
                    checkpoint(conform(_rows_of_latest(sp, filings_rows), "SEC_filings")), cp)
 
@@ -338,6 +362,46 @@ def update_stored_tickers(lake: Lake, feeds: Feeds) -> DataFrame:
     return report.select("ticker", *[f"{kind}_{name}" for name in names.values() for kind in ("new", "updated")])
 
 
+def reload_tickers(lake: Lake, feeds: Feeds, tickers: list[str] | None = None) -> DataFrame:
+    """Replace all that is stored for ``tickers`` (``None``: every stored one) by their latest payloads.
+
+    Unlike loads and merges this also removes stale and repeated rows.  A ticker is ``reloaded`` if it has a usable
+    fact, submission and chart payload, even one without rows, which then leaves none stored; otherwise it is
+    ``kept`` as it is.  Bars are kept inside the ticker's new span of filing dates.  All new rows are stored before
+    the first partition is replaced, and a run that stops midway is mended by running it again.
+
+    Returns one row for each listed ticker with stored rows: ticker, outcome, and _before and _after counts of
+    facts, filings and bars.
+    """
+    names = {"company_facts": "facts", "SEC_filings": "filings", "stock_prices": "bars"}
+    listed = F.lit(True) if tickers is None else F.col("ticker").isin(list(tickers))
+    counts = None
+    for table, name in names.items():
+        held = lake.read_or_empty(table).where(listed).groupBy("ticker").agg(F.count(F.lit(1)).alias(f"{name}_before"))
+        counts = held if counts is None else counts.join(held, "ticker", "full")
+    stored = checkpoint(counts.na.fill(0))
+
+    fp, sp, cp = _parsed_feeds(lake, feeds, stored)
+    latest = [latest_usable(parsed).select("ticker", "fetch_id") for parsed in (fp, sp, cp)]
+    complete = checkpoint(latest[0].select("ticker").join(latest[1], "ticker", "left_semi").join(latest[2], "ticker", "left_semi"))
+    f_ids, s_ids, c_ids = (ids.join(complete, "ticker", "left_semi") for ids in latest)
+    filings = checkpoint(conform(_rows_of_latest(sp, filings_rows, s_ids), "SEC_filings"))
+    fresh = {"company_facts": checkpoint(conform(_rows_of_latest(fp, _spread_facts_rows, f_ids), "company_facts")),
+             "stock_prices": checkpoint(_bars_in_span(cp, filing_spans(filings), c_ids)), "SEC_filings": filings}
+
+    report = stored.join(complete.withColumn("_new", F.lit(True)), "ticker", "left")
+    for table, rows in fresh.items():
+        report = report.join(rows.groupBy("ticker").agg(F.count(F.lit(1)).alias(f"_{names[table]}")), "ticker", "left")
+    for table, rows in fresh.items():
+        if lake.exists(table):
+            lake.replace_partitions(rows, table, complete)
+        else:
+            lake.write_partitioned(rows, table)
+    after = {n: F.when(F.col("_new"), F.coalesce(f"_{n}", F.lit(0))).otherwise(F.col(f"{n}_before")).alias(f"{n}_after") for n in names.values()}
+    return report.select("ticker", F.when(F.col("_new"), "reloaded").otherwise("kept").alias("outcome"),
+                         *[c for n in names.values() for c in (f"{n}_before", after[n])])
+
+
 # --- upserts from payloads -----------------------------------------------------------------
 
 def _parsed_once(parse, payloads: DataFrame, keep: list[str]) -> DataFrame:

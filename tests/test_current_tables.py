@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finlake.lake import Lake
 from finlake.operators.joins import facts_prices_filings
 from finlake.operators.upserts import DuplicateKeyError
-from finlake.plans.loads import Feeds, update_stored_tickers
+from finlake.plans.loads import Feeds, reload_tickers, update_stored_tickers
 from finlake.schemas import table_ddl
 from finlake.streaming.feeds import refresh_stored_tables
 from tests.payload_samples import CHART_DDL, FACTS_BODY, FETCH_DDL, SUBMISSIONS_BODY
@@ -118,3 +118,27 @@ def test_streams_refresh_the_tables_that_the_example_join_reads(spark, tmp_path)
     refresh_stored_tables(spark, sources, lake, str(tmp_path / "from-the-start"))
     assert contents(lake) == after
     assert os.path.isdir(tmp_path / "progress" / "chart")
+
+
+def test_reload_replaces_all_that_is_stored_and_keeps_incomplete_tickers(spark, tmp_root):
+    lake = stored_lake(spark, tmp_root)
+    others = [str(r) for t in TABLES for r in lake.read(t).where("ticker = 'BBB'").collect()]
+    first = {r.ticker: tuple(r)[1:] for r in reload_tickers(lake, payloads(spark)).collect()}
+    # Two filings span 2021-05-03 to 2021-06-01, which holds two of the bars; BBB has no payloads.
+    assert first == {"AAA": ("reloaded", 2, 4, 3, 2, 1, 2), "BBB": ("kept", 0, 0, 1, 1, 1, 1)}
+    assert [lake.read(t).where("ticker = 'AAA'").count() for t in TABLES] == [2, 4, 2]
+    assert {r.fileURL for r in lake.read("SEC_filings").where("ticker = 'AAA'").collect()}.isdisjoint({"old"})
+    assert others == [str(r) for t in TABLES for r in lake.read(t).where("ticker = 'BBB'").collect()]
+    assert {r.reason for r in lake.read("payload_rejects").collect()} == {"malformed_json"}
+
+    stored = contents(lake)
+    again = {r.ticker: tuple(r)[1:] for r in reload_tickers(lake, payloads(spark), ["AAA", "aaa", "NEW"]).collect()}
+    assert again == {"AAA": ("reloaded", 4, 4, 2, 2, 2, 2)} and contents(lake) == stored
+
+
+def test_reload_leaves_nothing_of_payloads_without_rows(spark, tmp_root):
+    lake = stored_lake(spark, tmp_root)
+    empty = payloads(spark, facts='{"facts": {"us-gaap": {}}}', days=["2020-12-31"])
+    assert tuple(reload_tickers(lake, empty, ["AAA"]).first()) == ("AAA", "reloaded", 2, 0, 3, 2, 1, 0)
+    assert [lake.read(t).where("ticker = 'AAA'").count() for t in TABLES] == [2, 0, 0]
+    assert [lake.read(t).where("ticker = 'BBB'").count() for t in TABLES] == [1, 0, 1]

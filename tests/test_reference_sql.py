@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from finlake import jobs
-from finlake.operators import companies, facts, filings, history, joins, models, prices
+from finlake.operators import companies, facts, filings, history, joins, models, prices, screening
 from finlake.sources import directory
 from finlake.testing import as_multiset, diff_multisets
 from tests.conftest import data_root
@@ -52,6 +52,7 @@ CASES = {
     "price_earnings_history": (jobs.price_earnings_history, history.price_earnings_history_sql(jobs.DEFAULT_EARNINGS_CONCEPT)),
     "value_quintile_returns": (jobs.value_quintile_returns, history.value_quintile_returns_sql(jobs.DEFAULT_EARNINGS_CONCEPT)),
     "standalone_quarters": (jobs.standalone_quarters, facts.STANDALONE_QUARTERS_SQL),
+    "growth_return_correlation": (jobs.growth_return_correlation, screening.GROWTH_RETURN_CORRELATION_SQL),
     "ticker_directory": (jobs.ticker_directory, directory.TICKER_DIRECTORY_SQL),
     "price_fundamental_regression": (jobs.price_fundamental_regression,
                                      models.price_fundamental_regression_sql(jobs.DEFAULT_REGRESSION_CONCEPT)),
@@ -78,3 +79,13 @@ def test_job_matches_reference_sql(spark, name, folder):
     got = as_multiset(job(spark, d).collect())
     want = as_multiset(duck(d).sql(sql).fetchall())
     assert got == want, diff_multisets(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_screener_matches_reference_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    con = duck(d)
+    con.register("index_constituents", jobs.index_constituents(spark, d).toArrow())
+    want = as_multiset(con.sql(screening.company_screener_sql(jobs.DEFAULT_EARNINGS_CONCEPT, jobs.DEFAULT_SHARES_CONCEPT)).fetchall())
+    got = as_multiset(jobs.company_screener(spark, d).collect())
+    assert got == want, diff_multisets(got, want)
