@@ -4,12 +4,11 @@ Each language gets a context tree over bytes: how often a byte followed the last
 bytes.  A text's code length under a language is the sum, over its bytes, of the bits that
 the frozen counts give the byte after its context; where the context never saw the byte, an
 escape is paid and the next shorter context decides.  The language with the shortest code
-wins.  As the counts are frozen, the bits of every (context, byte) are worked out once per
-language, and scoring a text is a table lookup per byte.
+wins.
 
-To keep that table small, rare bytes share one symbol in it.  Such a byte also pays for being
-told from the others that share its symbol, by how often the language uses each of them; so
-code lengths are those of all 256 bytes, and text in another script is dear in every language.
+The trees of all languages are kept as sorted tables of the byte strings that occur in the
+learned texts, with the bits worked out once, so scoring looks up most bytes once.  Bytes of
+a script that no language uses pay all their escapes, so such text is dear in every language.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +26,68 @@ from finlake.lake import checkpoint
 LETTER = re.compile(r"[^\W\d_]")
 
 
-class PpmModel:
-    """Bits of each symbol after its context (``bits[context and symbol, language]``), and of each byte within its symbol (``within[byte, language]``)."""
+def byte_strings(raw: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes at each position as one number, the latest byte lowest."""
+    out = raw.astype(np.int64)
+    for k in range(1, length):
+        out[k:] |= raw[:-k].astype(np.int64) << 8 * k
+    return out
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sums of their rows of ``counts``."""
+    order = np.argsort(keys, kind="stable")
+    distinct, first = np.unique(keys[order], return_index=True)
+    return distinct, np.add.reduceat(counts[order], first, axis=0)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number would be in the sorted ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class ContextTrees:
+    """Bits of each byte after its context, for every language.
+
+    ``strings`` are distinct strings of ``order + 1`` bytes, as :func:`byte_strings` numbers them, and
+    ``counts[string, language]`` how often they occur.  Escapes count as one occurrence for each distinct byte
+    that the context has seen.
+    """
 
-    def __init__(self, languages: list[str], classes: np.ndarray, order: int, bits: np.ndarray, within: np.ndarray):
-        self.languages, self.classes, self.order, self.bits, self.within = languages, classes, order, bits, within
-        self.n_classes = int(classes.max()) + 1
+    def __init__(self, languages: list[str], order: int, strings: np.ndarray, counts: np.ndarray):
+        self.languages, self.order = languages, order
+        self.levels: list[tuple[np.ndarray, ...]] = []  # longest strings first: strings, their bits, contexts, their escapes
+        if not languages:
+            return
+        tables = [_summed(strings, counts)]
+        for length in range(order, 0, -1):
+            keys, n = tables[-1]
+            tables.append(_summed(keys & (1 << 8 * length) - 1, n))
+        shorter = None
+        for length, (keys, n) in enumerate(reversed(tables), 1):
+            contexts, seen = _summed(keys >> 8, np.stack([n, n > 0], axis=1))
+            total, kinds = seen[:, 0], seen[:, 1]
+            escapes = np.log2((total + kinds) / np.maximum(kinds, 1), out=np.zeros(total.shape), where=total > 0)
+            below = 8.0 if shorter is None else shorter[1][np.searchsorted(shorter[0], keys & (1 << 8 * (length - 1)) - 1)]
+            at = np.searchsorted(contexts, keys >> 8)
+            bits = np.where(n > 0, np.log2(np.maximum(total + kinds, 1)[at] / np.maximum(n, 1)), escapes[at] + below)
+            shorter = keys, bits
+            self.levels.insert(0, (keys, bits.astype(np.float32), contexts, escapes.astype(np.float32)))
+
+    def bits(self, strings: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each string under each language."""
+        out = np.zeros((len(strings), len(self.languages)), np.float32)
+        left = np.arange(len(strings))
+        for length, (keys, bits, contexts, escapes) in zip(range(self.order + 1, 0, -1), self.levels, strict=True):
+            wanted = strings[left] & (1 << 8 * length) - 1
+            at, found = _find(keys, wanted)
+            out[left[found]] += bits[at[found]]
+            left = left[~found]
+            at, found = _find(contexts, wanted[~found] >> 8)
+            out[left[found]] += escapes[at[found]]
+        out[left] += 8
+        return out
 
     def code_lengths(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits of each text under each language, and the bytes of each text.
@@ -44,88 +98,49 @@ class PpmModel:
         raw = [start + t.lower().encode("utf-8", "replace") for t in texts]
         sizes = np.array([len(r) for r in raw])
         at = np.cumsum(sizes) - sizes
-        data = np.frombuffer(b"".join(raw), np.uint8)
-        symbols = self.classes[data]
-        bits = self.bits[grams(symbols, self.n_classes, self.order)]
-        rare = np.flatnonzero(symbols == self.n_classes - 1)
-        bits[rare] += self.within[data[rare]]
+        bits = self.bits(byte_strings(np.frombuffer(b"".join(raw), np.uint8), self.order + 1))
         for k in range(self.order):
             bits[at + k] = 0  # the blanks before the text
         return np.add.reduceat(bits, at, axis=0, dtype=np.float64), sizes - self.order
 
 
-def grams(symbols: np.ndarray, n_classes: int, order: int) -> np.ndarray:
-    """Number of (context of ``order`` symbols, symbol) at each position."""
-    out = symbols.astype(np.int32)
-    for k in range(1, order + 1):
-        out[k:] += symbols[:-k] * np.int32(n_classes ** k)
-    return out
-
-
-def code_table(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each context, from counts of shape ``(classes,) * (order + 1)``.
-
-    Escapes count as one occurrence for each distinct symbol that the context has seen.
-    """
-    n = counts.shape[0]
-    shorter = np.full(n, np.log2(n)) if counts.ndim == 1 else code_table(counts.sum(axis=0))
-    total = counts.sum(axis=-1, keepdims=True)
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        escape = np.where(total > 0, np.log2((total + kinds) / kinds), 0)
-        return np.where(counts > 0, np.log2((total + kinds) / counts), escape + shorter)
-
-
-def train(labelled: DataFrame, *, order: int = 3, n_classes: int = 40, per_language: int = 2000,
-          id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> PpmModel:
+def train(labelled: DataFrame, *, order: int = 3, per_language: int = 2000,
+          id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
     """Fit a model on about ``per_language`` texts of each language, chosen by a hash of their id.
 
-    Rows with a null text, language or id are left out; without any other row the model knows no language.  The ``n_classes - 1`` most frequent
-    bytes stand for themselves and the others share a symbol.  Counting runs on Spark; the
-    driver gets counts whose number is bounded by the classes and the order.
+    Rows with a null text, language or id are left out; without any other row the model knows no language.  Counting runs on Spark; the
+    driver gets one count for each distinct string of ``order + 1`` bytes in the sample.
     """
     rows = labelled.select(F.xxhash64(id_col).alias("h"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                            F.col(id_col).isNotNull().alias("known")).where("known and text is not null and lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return PpmModel([], np.zeros(256, np.uint8), order, np.empty((0, 0), np.float32), np.empty((256, 0), np.float32))
+        return ContextTrees([], order, np.empty(0, np.int64), np.empty((0, 0), np.int64))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
     kept = checkpoint(rows.where(F.pmod("h", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).select("lang", "text"))
 
-    def count(key):
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                langs = np.array([languages.index(x) for x in batch.column(0).to_pylist()])
-                texts = batch.column(1).to_pylist()
-                for k in np.unique(langs):
-                    joined = "\n".join(t for t, x in zip(texts, langs, strict=True) if x == k).lower()
-                    values, n = np.unique(key(np.frombuffer(joined.encode("utf-8", "replace"), np.uint8)), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), k, np.int32)), pa.array(values.astype(np.int32)),
-                                                      pa.array(n)], names=["lang", "place", "n"])
-
-        found = kept.mapInArrow(task, "lang int, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
-        return found.toArrow()
-
-    seen = count(lambda raw: raw)
-    by_byte = np.bincount(seen["place"].to_numpy(), seen["n"].to_numpy(), 256)
-    classes = np.full(256, n_classes - 1, np.uint8)
-    classes[np.argsort(-by_byte, kind="stable")[:n_classes - 1]] = np.arange(n_classes - 1)
-    rare = np.flatnonzero(classes == n_classes - 1)
-    within = np.zeros((256, len(languages)), np.float32)
-    for k in range(len(languages)):
-        own = seen.filter(pa.compute.equal(seen["lang"], k))
-        within[rare, k] = code_table(np.bincount(own["place"].to_numpy(), own["n"].to_numpy(), 256)[rare])
-    found = count(lambda raw: grams(classes[raw], n_classes, order))
-    lang, place, n = (found[c].to_numpy() for c in ("lang", "place", "n"))
-    bits = np.empty((n_classes ** (order + 1), len(languages)), np.float32)
-    for k in range(len(languages)):
-        own = np.bincount(place[lang == k], n[lang == k], len(bits))
-        bits[:, k] = code_table(own.reshape((n_classes,) * (order + 1))).ravel()
-    return PpmModel(languages, classes, order, bits, within)
-
-
-def identify(docs: DataFrame, model: PpmModel, *, text_col: str = "text") -> DataFrame:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = np.array([languages.index(x) for x in batch.column(0).to_pylist()])
+            texts = batch.column(1).to_pylist()
+            for k in np.unique(langs):
+                joined = "\n".join(t for t, x in zip(texts, langs, strict=True) if x == k).lower()
+                strings = byte_strings(np.frombuffer(joined.encode("utf-8", "replace"), np.uint8), order + 1)
+                strings, n = np.unique(strings, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), k, np.int32)), pa.array(strings), pa.array(n)],
+                                                 names=["lang", "string", "n"])
+
+    found = kept.mapInArrow(task, "lang int, string long, n long").groupBy("lang", "string").agg(F.sum("n").alias("n")).toArrow()
+    strings, at = np.unique(found["string"].to_numpy(), return_inverse=True)
+    counts = np.zeros((len(strings), len(languages)), np.int64)
+    counts[at, found["lang"].to_numpy()] = found["n"].to_numpy()
+    if not len(strings):  # only empty texts
+        languages = []
+    return ContextTrees(languages, order, strings, counts)
+
+
+def identify(docs: DataFrame, model: ContextTrees, *, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte`` (columns of these names are replaced).
 
     ``score`` is the share of the best language in the sum of all languages' probabilities.

@@ -1,33 +1,39 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from finlake.llm.language_id import code_table, identify, train
+from finlake.llm.language_id import ContextTrees, byte_strings, identify, train
 from finlake.llm.sharding import shard_documents
 from tests.llm.rows import ODD_TEXTS, documents
 
 
-def plain_bits(counts, context, symbol):
-    """Code length of a symbol, walking from the longest context to the shortest."""
-    if counts.ndim == 0:
-        raise AssertionError
-    own = counts[context] if context else counts
-    longer = own.sum()
-    kinds = (own > 0).sum()
-    if own[symbol] > 0:
-        return np.log2((longer + kinds) / own[symbol])
-    paid = np.log2((longer + kinds) / kinds) if longer else 0
-    return paid + (plain_bits(counts.sum(axis=0), context[1:], symbol) if context else np.log2(len(own)))
-
-
-def test_code_table_follows_escapes_to_shorter_contexts():
-    counts = np.random.default_rng(1).poisson(0.3, (4, 4, 4))
-    counts[2] = 0
-    table = code_table(counts)
-    for place in np.ndindex(4, 4, 4):
-        assert table[place] == pytest.approx(plain_bits(counts, place[:-1], place[-1]))
+def plain_bits(learned: bytes, context: bytes, byte: int, order: int) -> float:
+    """Code length of a byte, walking from the longest context to the shortest."""
+    ends = range(order, len(learned))
+    after = Counter(learned[i] for i in ends if learned[i - len(context):i] == context)
+    total, kinds = after.total(), len(after)
+    if after[byte]:
+        return np.log2((total + kinds) / after[byte])
+    paid = np.log2((total + kinds) / kinds) if total else 0
+    return paid + (plain_bits(learned, context[1:], byte, order) if context else 8)
+
+
+def test_code_lengths_follow_escapes_to_shorter_contexts():
+    rng, order = random.Random(1), 2
+    learned = [bytes(rng.choices(letters, k=150)) for letters in (b"abc\xc3", b"bcd ", b"z")]
+    found = [Counter(byte_strings(np.frombuffer(x, np.uint8), order + 1)[order:].tolist()) for x in learned]
+    strings = np.array(sorted(set().union(*found)))
+    trees = ContextTrees(["x", "y", "z"], order, strings, np.array([[c[s] for c in found] for s in strings.tolist()]))
+    texts = ["".join(rng.choices("abcdz \xe9\u4e2d", k=30)) for _ in range(20)]
+    bits, sizes = trees.code_lengths(texts)
+    for text, own, size in zip(texts, bits, sizes, strict=True):
+        raw = b" " * order + text.encode()
+        assert size == len(raw) - order
+        want = [sum(plain_bits(x, raw[i - order:i], raw[i], order) for i in range(order, len(raw))) for x in learned]
+        assert own == pytest.approx(want, rel=1e-5)
 
 
 def made_up_language(rng, syllables, n):
