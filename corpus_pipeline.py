@@ -21,8 +21,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Set ``lang`` to the predicted language; drop texts in none of the languages.
 
     These are texts without letters, and texts that no language's model codes in fewer bits a
-    byte than knowing nothing would take.  Known languages take up to about 5.5 bits, and other
-    scripts about 15.
+    byte than knowing nothing would take.  Known languages take up to about 6 bits, and other
+    scripts about 20.
     """
     model = language_id.train(docs.where(~language_id.held_out()))
     found = language_id.identify(docs, model).where(F.col("lang_pred") != "und")
