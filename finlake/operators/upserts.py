@@ -4,6 +4,7 @@ Parquet has no ``MERGE``, so an upsert is expressed as DataFrame operations: the
 rows of the touched ticker partitions that no update replaces (a null-safe anti join on
 the key), plus every update row, written back with dynamic partition overwrite.  Other
 partitions are not rewritten, and the scan is limited to the range of touched tickers.
+Rows are dealt out by key to as many tasks as their number asks for.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.lake import Lake, checkpoint
-from finlake.operators.common import null_safe_join_condition
+from finlake.lake import Lake, checkpoint, tasks_for
 from finlake.schemas import KEYS, conform
 
 
@@ -33,22 +33,30 @@ def check_unique(updates: DataFrame, keys: list[str]) -> None:
 def touched_partitions(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored rows of the tickers in ``updates``, reading no other partition while these are few.
 
-    Up to ``LISTED_TICKERS`` tickers become a literal partition filter.  For more, the smallest and the
-    largest one limit the scan; ``updates`` is stored, so finding them is cheap.
+    The smallest and the largest ticker limit the scan; ``updates`` is stored, so finding them is cheap.  Up to
+    ``LISTED_TICKERS`` tickers are a literal partition filter too.  More are broadcast, as joining by ticker would
+    send all rows of a heavy one to one task; they are no more than the partitions, which a scan lists anyway.
     """
-    tickers = updates.select("ticker").distinct()
+    tickers = updates.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+    low, high = updates.agg(F.min("ticker"), F.max("ticker")).first()
+    if low is None:
+        return target.where(F.lit(False))
+    within = target.where(F.col("ticker").between(low, high))
     listed = [r.ticker for r in tickers.limit(LISTED_TICKERS + 1).collect()]
     if len(listed) <= LISTED_TICKERS:
-        return target.where(F.col("ticker").isin(listed) if listed else F.lit(False))
-    low, high = updates.agg(F.min("ticker"), F.max("ticker")).first()
-    return target.where(F.col("ticker").between(low, high)).join(tickers, "ticker", "left_semi")
+        return within.where(F.col("ticker").isin(listed))
+    return within.join(F.broadcast(tickers), "ticker", "left_semi")
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows of the touched tickers not replaced by an update, plus all updates."""
-    stored = touched_partitions(target, updates)
-    upd_keys = updates.select(*keys)
-    kept = stored.join(upd_keys, null_safe_join_condition(stored, upd_keys, keys), "left_anti")
+    """Stored rows of the touched tickers not replaced by an update, plus all updates.
+
+    Keys are compared as structs, in which null equals null.
+    """
+    stored, key = touched_partitions(target, updates), F.struct(*keys).alias("_key")
+    tasks = tasks_for(stored, updates)
+    replaced = updates.select(key).repartition(tasks, "_key")
+    kept = stored.select("*", key).repartition(tasks, "_key").join(replaced, "_key", "left_anti").drop("_key")
     return kept.unionByName(updates)
 
 
@@ -65,10 +73,11 @@ def upsert(lake: Lake, name: str, updates: DataFrame, keys: list[str] | None = N
     # without decoding the payloads behind them twice.
     updates = checkpoint(conform(updates, name))
     check_unique(updates, keys)
-    if not lake.exists(name):
+    stored = lake.read_if_exists(name)
+    if stored is None:
         lake.write_partitioned(updates, name, mode="overwrite")
         return lake.read(name)
-    merged = checkpoint(merge_rows(lake.read(name), updates, keys))
+    merged = checkpoint(merge_rows(stored, updates, keys))
     lake.overwrite_partitions(merged, name)
     return lake.read(name)
 
@@ -93,22 +102,23 @@ def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order
 
     Unlike :func:`upsert` (the update always wins), the winner is decided by the data
     (for example the newest fetch), so rows may arrive in any order and replaying a
-    batch changes nothing.  Returns the current row of each key in ``rows``.  Only the touched ticker partitions are read and rewritten;
-    the grouping key includes more than the ticker, so a heavy ticker spreads over many
-    groups.
+    batch changes nothing.  Returns the current row of each key in ``rows``.  Only the
+    touched ticker partitions are read and rewritten; the grouping key includes more than
+    the ticker, so a heavy ticker spreads over many groups.
     """
     rows = checkpoint(conform(rows, name))
     cols = rows.columns
-
-    def best(df: DataFrame) -> DataFrame:
-        g = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
-        return g.select(*[F.col("_r")[c].alias(c) for c in cols])
-
-    if not lake.exists(name):
-        lake.write_partitioned(best(rows), name, mode="overwrite")
-        return best(rows)
-    stored = touched_partitions(lake.read(name), rows)
-    merged = checkpoint(best(stored.unionByName(rows)))
-    lake.overwrite_partitions(merged, name)
-    seen = rows.select(*keys).distinct()
-    return merged.join(seen, null_safe_join_condition(merged, seen, keys), "left_semi")
+    stored = lake.read_if_exists(name)
+    arrived = rows.withColumn("_arrived", F.lit(True))
+    if stored is not None:
+        touched = touched_partitions(stored, rows)
+        arrived = touched.withColumn("_arrived", F.lit(False)).unionByName(arrived)
+    tasks = tasks_for(rows) if stored is None else tasks_for(touched, rows)
+    newest = arrived.repartition(tasks, *keys).groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"), F.max("_arrived").alias("_arrived"))
+    merged = checkpoint(newest.select("_r.*", "_arrived"))
+    if stored is None:
+        lake.write_partitioned(merged, name, mode="overwrite")
+    else:
+        lake.overwrite_partitions(merged, name)
+    return merged.where("_arrived").drop("_arrived")
