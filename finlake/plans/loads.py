@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import date_key_to_date
 from finlake.functions.ids import cik10, pad_cik
-from finlake.lake import Lake, checkpoint
-from finlake.operators.common import null_safe_join_condition
+from finlake.lake import Lake, checkpoint, tasks_for
 from finlake.operators.joins import filing_spans
 from finlake.operators.upserts import touched_partitions, upsert_together
 from finlake.schemas import KEYS, conform
@@ -331,9 +330,11 @@ def _gains(covered: DataFrame, lake: Lake, updates: dict[str, DataFrame], names:
     """Per covered ticker and table, how many update rows have a key that was not stored, and that was."""
     report = covered
     for table, rows in updates.items():
-        keys, name = KEYS[table], names[table]
-        held = touched_partitions(lake.read_or_empty(table), rows).select(*keys).distinct().withColumn("_held", F.lit(True))
-        joined = rows.select(*keys).join(held, null_safe_join_condition(rows, held, keys), "left").select(rows["ticker"], "_held")
+        key, name = F.struct(*KEYS[table]).alias("_key"), names[table]  # in structs null equals null
+        stored = touched_partitions(lake.read_or_empty(table), rows)
+        tasks = tasks_for(stored, rows)
+        held = stored.select(key).repartition(tasks, "_key").distinct().withColumn("_held", F.lit(True))
+        joined = rows.select("ticker", key).repartition(tasks, "_key").join(held, "_key", "left")
         counts = joined.groupBy("ticker").agg(F.count(F.when(F.col("_held").isNull(), 1)).alias(f"new_{name}"), F.count("_held").alias(f"updated_{name}"))
         report = report.join(counts, "ticker", "left")
     return report.na.fill(0)
