@@ -39,7 +39,7 @@ def spread_payloads(rows: DataFrame) -> DataFrame:
 
     Payload tables hold few, large rows, so one row group can carry many documents.  Adaptive
     execution picks the number of partitions from the measured size, whatever the scan and the
-    cluster look like.  Streams are left as they are (their micro-batches are parsed by file).
+    cluster look like.  A stream is left as it is; its micro-batches can be spread one by one.
     """
     return rows if rows.isStreaming else rows.hint("rebalance")
 

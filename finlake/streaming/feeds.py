@@ -26,6 +26,7 @@ from finlake.sources.payloads import (
     parse_chart_payloads,
     parse_fact_payloads,
     parse_submission_payloads,
+    spread_payloads,
     with_period_means,
 )
 
@@ -50,6 +51,15 @@ def _quarantine(lake: Lake, source: str, parsed: DataFrame) -> None:
     lake.append_new(rejects, REJECTS_TABLE, ["source", "fetch_id"])
 
 
+def _parsed(parse, arrived: DataFrame, keep: list[str]) -> DataFrame:
+    """A micro-batch, dealt out over the cluster and parsed once; rows and rejects both read the stored parse.
+
+    A file holds many large documents.  Parsed where they were read, and kept in memory, they would all weigh on
+    the few tasks that read files.
+    """
+    return checkpoint(parse(spread_payloads(arrived)).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
+
+
 def _start(stream: DataFrame, batch_fn, checkpoint_location: str, available_now: bool,
            name: str) -> StreamingQuery:
     w = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint_location).foreachBatch(batch_fn)
@@ -67,14 +77,13 @@ def stream_price_bars(spark: SparkSession, source: str, lake: Lake, checkpoint_l
     batch are merged into the stored ``stock_prices`` too, with means over all of a ticker's streamed bars.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
-        parsed = parse_chart_payloads(df).persist()
+        parsed = _parsed(parse_chart_payloads, df, ["_ts", "_adj"])
         bars = chart_bars(parsed, ["fetch_id", "ticker", "fetched_at"])
         current = upsert_newest(lake, "stream_prices", bars, ["ticker", "yearMonthDay"], ["fetched_at", "fetch_id"])
         if merge_stored:
             tickers = checkpoint(current.select("ticker").distinct())
             upsert(lake, "stock_prices", with_period_means(touched_partitions(lake.read("stream_prices"), tickers), "ticker"))
         _quarantine(lake, "chart", parsed)
-        parsed.unpersist()
 
     return _start(read_feed(spark, source, CHART_PAYLOAD_DDL, max_files_per_trigger), batch, checkpoint_location,
                   available_now, "stream_price_bars")
@@ -95,12 +104,11 @@ def stream_filings_upsert(spark: SparkSession, source: str, lake: Lake, checkpoi
     ``stream_filings`` keeps each streamed row with its fetch, which decides that order.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
-        parsed = parse_submission_payloads(df).persist()
+        parsed = _parsed(parse_submission_payloads, df, ["doc", "cik"])
         rows = filings_rows(parsed, carry=["fetch_id", "fetched_at"], keep_positions=True)
         current = upsert_newest(lake, "stream_filings", rows, KEYS["SEC_filings"], ["fetched_at", "fetch_id", "pos"])
         upsert(lake, "SEC_filings", current)
         _quarantine(lake, "submissions", parsed)
-        parsed.unpersist()
 
     return _start(read_feed(spark, source, SUBMISSION_PAYLOAD_DDL, max_files_per_trigger), batch,
                   checkpoint_location, available_now, "stream_filings_upsert")
@@ -116,13 +124,12 @@ def stream_facts_upsert(spark: SparkSession, source: str, lake: Lake, checkpoint
     decides that order.
     """
     def batch(df: DataFrame, _batch_id: int) -> None:
-        parsed = parse_fact_payloads(df).persist()
-        rows = company_facts_rows(parsed, carry=["fetch_id", "ticker", "fetched_at"], keep_positions=True)
+        parsed = _parsed(parse_fact_payloads, df, ["doc"])
+        rows = company_facts_rows(parsed, carry=["fetch_id", "ticker", "fetched_at"], keep_positions=True, spread=True)
         current = upsert_newest(lake, "stream_facts", rows, KEYS["company_facts"],
                                 ["fetched_at", "fetch_id", "concept_pos", "obs_pos"])
         upsert(lake, "company_facts", current)
         _quarantine(lake, "facts", parsed)
-        parsed.unpersist()
 
     return _start(read_feed(spark, source, FACT_PAYLOAD_DDL, max_files_per_trigger), batch, checkpoint_location,
                   available_now, "stream_facts_upsert")

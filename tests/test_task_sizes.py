@@ -42,3 +42,15 @@ def test_many_touched_tickers_do_not_move_stored_rows(spark, monkeypatch):
     touched = upserts.touched_partitions(stored, daily(spark, 1).union(daily(spark, 1, "C")))
     assert {r.ticker for r in touched.collect()} == {"A", "C"}
     assert "SortMergeJoin" not in touched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_payloads_of_one_file_are_parsed_by_several_tasks(spark, tmp_root):
+    rows = [(i, "A", datetime.datetime(2026, 12, 1), 0, 0, "1d", 200, CHART_BODY) for i in range(40)]
+    spark.createDataFrame(rows, feeds.CHART_PAYLOAD_DDL).coalesce(1).write.parquet(f"{tmp_root}/in")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        parsed = feeds._parsed(parse_chart_payloads, spark.read.parquet(f"{tmp_root}/in"), ["_ts", "_adj"])
+    finally:
+        spark.conf.unset(key)
+    assert parsed.count() == 40 and len(parsed.inputFiles()) > 1
