@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import date_key_to_date, iso_to_date, month_label, quarter_label
+from finlake.lake import tasks_for
 from finlake.operators.common import asof_lookup, day_prices, valid_prices
 from finlake.sources.payloads import clean_price
 from finlake.functions.duckdb_sql import day_prices as sql_day_prices, iso_date, key_date
@@ -102,19 +103,19 @@ def price_volatility_by_quarter(prices: DataFrame) -> DataFrame:
 def price_forward_fill(prices: DataFrame) -> DataFrame:
     """A price for every weekday of each ticker's span, carrying the last close forward.
 
-    Weekdays are generated per ticker from its first to last priced day (a sequence over
-    one ticker's span, bounded by the calendar), then matched to the latest priced day on
-    or before them.
+    Each priced day gives its price to the weekdays from it until the ticker's next priced
+    day.  So only priced days are sorted, in tasks whose number follows that of the rows;
+    the filled days are written as they are made.
     """
-    dp = day_prices(prices)
-    spans = dp.groupBy("ticker").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = spans.select("ticker", F.explode(F.sequence("lo", "hi")).alias("day")) \
+    dp = day_prices(prices).select("ticker", "day", "price").repartition(tasks_for(prices), "ticker")
+    following = F.lead("day").over(Window.partitionBy("ticker").orderBy("day"))
+    spans = dp.withColumn("last", F.coalesce(F.date_sub(following, 1), F.col("day")))
+    days = spans.select("ticker", "price", F.col("day").alias("source"), F.explode(F.sequence("day", "last")).alias("day")) \
         .where(F.dayofweek("day").between(2, 6))
-    look = asof_lookup(days, dp.select("ticker", "day", "price"), ["price"])
-    return look.select(
+    return days.select(
         "ticker", F.date_format("day", "yyyyMMdd").alias("yearMonthDay"), "price",
-        (F.col("src_day") != F.col("day")).alias("filled"),
-        F.date_format("src_day", "yyyyMMdd").alias("source_day"),
+        (F.col("source") != F.col("day")).alias("filled"),
+        F.date_format("source", "yyyyMMdd").alias("source_day"),
     )
 
 

@@ -54,3 +54,15 @@ def test_payloads_of_one_file_are_parsed_by_several_tasks(spark, tmp_root):
     finally:
         spark.conf.unset(key)
     assert parsed.count() == 40 and len(parsed.inputFiles()) > 1
+
+
+def test_filled_prices_are_made_in_more_tasks(spark, small_tasks):
+    filled = price_forward_fill(daily(spark, 600).select("adjClose", "ticker", "yearMonthDay"))
+    assert filled.rdd.getNumPartitions() >= 30
+
+
+def test_weekend_price_is_carried_to_monday(spark):
+    rows = [(1.0, "A", "20240105"), (2.0, "A", "20240106"), (3.0, "A", "20240109")]  # Friday, Saturday, Tuesday
+    filled = price_forward_fill(spark.createDataFrame(rows, "adjClose double, ticker string, yearMonthDay string"))
+    assert sorted(tuple(r) for r in filled.collect()) == [
+        ("A", "20240105", 1.0, False, "20240105"), ("A", "20240108", 2.0, True, "20240106"), ("A", "20240109", 3.0, False, "20240109")]
