@@ -17,6 +17,7 @@ from finlake.schemas import KEYS, conform
 
 
 LISTED_TICKERS = 1000
+BUCKETS = 64
 
 
 class DuplicateKeyError(ValueError):
@@ -30,22 +31,22 @@ def check_unique(updates: DataFrame, keys: list[str]) -> None:
         raise DuplicateKeyError(f"duplicate update key {dict(dup[0].asDict())}")
 
 
-def touched_partitions(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stored rows of the tickers in ``updates``, reading no other partition while these are few.
+def touched_partitions(target: DataFrame, updates: DataFrame, column: str = "ticker") -> DataFrame:
+    """Stored rows of the tickers (or values of another ``column``) in ``updates``, reading no other partition while these are few.
 
     The smallest and the largest ticker limit the scan; ``updates`` is stored, so finding them is cheap.  Up to
     ``LISTED_TICKERS`` tickers are a literal partition filter too.  More are broadcast, as joining by ticker would
     send all rows of a heavy one to one task; they are no more than the partitions, which a scan lists anyway.
     """
-    tickers = updates.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    low, high = updates.agg(F.min("ticker"), F.max("ticker")).first()
+    tickers = updates.select(column).where(F.col(column).isNotNull()).distinct()
+    low, high = updates.agg(F.min(column), F.max(column)).first()
     if low is None:
         return target.where(F.lit(False))
-    within = target.where(F.col("ticker").between(low, high))
-    listed = [r.ticker for r in tickers.limit(LISTED_TICKERS + 1).collect()]
+    within = target.where(F.col(column).between(low, high))
+    listed = [r[0] for r in tickers.limit(LISTED_TICKERS + 1).collect()]
     if len(listed) <= LISTED_TICKERS:
-        return within.where(F.col("ticker").isin(listed))
-    return within.join(F.broadcast(tickers), "ticker", "left_semi")
+        return within.where(F.col(column).isin(listed))
+    return within.join(F.broadcast(tickers), column, "left_semi")
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -103,15 +104,15 @@ def upsert_newest(lake: Lake, name: str, rows: DataFrame, keys: list[str], order
     Unlike :func:`upsert` (the update always wins), the winner is decided by the data
     (for example the newest fetch), so rows may arrive in any order and replaying a
     batch changes nothing.  Returns the current row of each key in ``rows``.  Only the
-    touched ticker partitions are read and rewritten; the grouping key includes more than
+    touched buckets of tickers are read and rewritten; the grouping key includes more than
     the ticker, so a heavy ticker spreads over many groups.
     """
-    rows = checkpoint(conform(rows, name))
+    rows = checkpoint(conform(rows.withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS))), name))
     cols = rows.columns
     stored = lake.read_if_exists(name)
     arrived = rows.withColumn("_arrived", F.lit(True))
     if stored is not None:
-        touched = touched_partitions(stored, rows)
+        touched = touched_partitions(stored, rows, "bucket")
         arrived = touched.withColumn("_arrived", F.lit(False)).unionByName(arrived)
     tasks = tasks_for(rows) if stored is None else tasks_for(touched, rows)
     newest = arrived.repartition(tasks, *keys).groupBy(*keys).agg(

@@ -66,3 +66,13 @@ def test_weekend_price_is_carried_to_monday(spark):
     filled = price_forward_fill(spark.createDataFrame(rows, "adjClose double, ticker string, yearMonthDay string"))
     assert sorted(tuple(r) for r in filled.collect()) == [
         ("A", "20240105", 1.0, False, "20240105"), ("A", "20240108", 2.0, True, "20240106"), ("A", "20240109", 3.0, False, "20240109")]
+
+
+def test_streamed_tables_have_few_partitions(spark, tmp_root):
+    lake = Lake(spark, tmp_root)
+    bars = spark.range(300).selectExpr("concat('T', id) ticker", "'20240105' yearMonthDay", "1.0D adjClose", "id fetch_id",
+                                       "timestamp_ntz'2026-12-01' fetched_at")
+    for _ in range(2):  # the second time the rows are merged into the stored ones
+        assert upserts.upsert_newest(lake, "stream_prices", bars, ["ticker", "yearMonthDay"], ["fetched_at", "fetch_id"]).count() == 300
+    folders = {f.rsplit("/", 2)[1] for f in lake.read("stream_prices").inputFiles()}
+    assert len(folders) <= upserts.BUCKETS and lake.read("stream_prices").count() == 300
