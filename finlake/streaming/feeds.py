@@ -82,7 +82,8 @@ def stream_price_bars(spark: SparkSession, source: str, lake: Lake, checkpoint_l
         current = upsert_newest(lake, "stream_prices", bars, ["ticker", "yearMonthDay"], ["fetched_at", "fetch_id"])
         if merge_stored:
             tickers = checkpoint(current.select("ticker").distinct())
-            upsert(lake, "stock_prices", with_period_means(touched_partitions(lake.read("stream_prices"), tickers), "ticker"))
+            streamed = touched_partitions(touched_partitions(lake.read("stream_prices"), current, "bucket"), tickers)
+            upsert(lake, "stock_prices", with_period_means(streamed, "ticker"))
         _quarantine(lake, "chart", parsed)
 
     return _start(read_feed(spark, source, CHART_PAYLOAD_DDL, max_files_per_trigger), batch, checkpoint_location,
