@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import date_key_to_date
 from finlake.functions.ids import cik10, pad_cik
-from finlake.lake import Lake, checkpoint, tasks_for
+from finlake.lake import Lake, checkpoint, checkpoint_documents, tasks_for
 from finlake.operators.joins import filing_spans
 from finlake.operators.upserts import touched_partitions, upsert_together
 from finlake.schemas import KEYS, conform
@@ -70,7 +70,7 @@ def _quarantine(lake: Lake, source: str, parsed: DataFrame) -> None:
 def _parsed_pending(parse, payloads: DataFrame, pending: DataFrame, keep: list[str]) -> DataFrame:
     """Parse the payloads of pending tickers once and checkpoint the parse."""
     subset = payloads.join(pending.select("ticker"), "ticker", "left_semi")
-    return checkpoint(parse(subset).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
+    return checkpoint_documents(parse(subset).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
 
 
 def _rows_of_latest(parsed: DataFrame, decode, chosen: DataFrame | None = None) -> DataFrame:
@@ -246,9 +246,9 @@ def load_one_ticker(lake: Lake, ticker: str, directory: DataFrame, feeds: Feeds,
                                      "ticker string, cik10D string, facts_added bigint, filings_added bigint, "
                                      "bars_added bigint")
     one = F.col("ticker") == F.lit(ticker)
-    fp = checkpoint(parse_fact_payloads(feeds.fact_payloads.where(one)))
-    sp = checkpoint(parse_submission_payloads(feeds.submission_payloads.where(one))
-                    .withColumn("_cik", F.lit(resolved)))
+    fp = checkpoint_documents(parse_fact_payloads(feeds.fact_payloads.where(one)))
+    sp = checkpoint_documents(parse_submission_payloads(feeds.submission_payloads.where(one))
+                              .withColumn("_cik", F.lit(resolved)))
     facts_new = checkpoint(_rows_of_latest(fp, _spread_facts_rows).drop("fetch_id"))
     filings_new = checkpoint(_rows_of_latest(sp, lambda p: filings_rows(p, cik_column="_cik")).drop("fetch_id"))
     n_facts = facts_new.count()
@@ -257,7 +257,7 @@ def load_one_ticker(lake: Lake, ticker: str, directory: DataFrame, feeds: Feeds,
     lake.write_partitioned(filings_new, "SEC_filings", mode="append")
 
     spans = checkpoint(filing_spans(lake.read("SEC_filings").where(one)))
-    cp = checkpoint(parse_chart_payloads(feeds.chart_payloads.where(one)))
+    cp = checkpoint_documents(parse_chart_payloads(feeds.chart_payloads.where(one)))
     bars = checkpoint(_bars_in_span(cp, spans))
     n_bars = bars.count()
     lake.write_partitioned(bars, "stock_prices", mode="append")
@@ -407,7 +407,7 @@ def reload_tickers(lake: Lake, feeds: Feeds, tickers: list[str] | None = None) -
 
 def _parsed_once(parse, payloads: DataFrame, keep: list[str]) -> DataFrame:
     """Parse every payload once and checkpoint the parse (choice and rows both read it)."""
-    return checkpoint(parse(payloads).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
+    return checkpoint_documents(parse(payloads).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
 
 
 def latest_filings_updates(submission_payloads: DataFrame) -> DataFrame:

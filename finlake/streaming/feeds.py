@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finlake.lake import Lake, checkpoint
+from finlake.lake import Lake, checkpoint, checkpoint_documents
 from finlake.operators.upserts import touched_partitions, upsert, upsert_newest
 from finlake.schemas import KEYS
 from finlake.sources.payloads import (
@@ -57,7 +57,7 @@ def _parsed(parse, arrived: DataFrame, keep: list[str]) -> DataFrame:
     A file holds many large documents.  Parsed where they were read, and kept in memory, they would all weigh on
     the few tasks that read files.
     """
-    return checkpoint(parse(spread_payloads(arrived)).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
+    return checkpoint_documents(parse(spread_payloads(arrived)).select("fetch_id", "ticker", "fetched_at", "status", "reason", *keep))
 
 
 def _start(stream: DataFrame, batch_fn, checkpoint_location: str, available_now: bool,

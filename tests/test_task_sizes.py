@@ -3,15 +3,17 @@
 import datetime
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from finlake import lake as lake_module
 from finlake.lake import Lake
 from finlake.operators import upserts
 from finlake.operators.prices import price_forward_fill
-from finlake.sources.payloads import parse_chart_payloads
+from finlake.sources.payloads import parse_chart_payloads, parse_fact_payloads
 from finlake.streaming import feeds
-from tests.payload_samples import CHART_BODY
+from tests.payload_samples import CHART_BODY, FACTS_BODY
 
 PRICES = "adjClose double, ticker string, quarter_meanADJclose double, month_meanADJclose double, yearMonthDay string"
 
@@ -76,3 +78,11 @@ def test_streamed_tables_have_few_partitions(spark, tmp_root):
         assert upserts.upsert_newest(lake, "stream_prices", bars, ["ticker", "yearMonthDay"], ["fetched_at", "fetch_id"]).count() == 300
     folders = {f.rsplit("/", 2)[1] for f in lake.read("stream_prices").inputFiles()}
     assert len(folders) <= upserts.BUCKETS and lake.read("stream_prices").count() == 300
+
+
+def test_parsed_documents_are_stored_in_small_row_groups(spark):
+    rows = spark.range(100).selectExpr("id as fetch_id", "'A' as ticker", "'1' as cik", "timestamp_ntz'2024-01-01 00:00:00' as fetched_at", "200 as status")
+    stored = feeds._parsed(parse_fact_payloads, rows.withColumn("body", F.lit(FACTS_BODY)), ["doc"])
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in stored.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 100 and max(groups) <= lake_module.DOCUMENTS_PER_GROUP
