@@ -7,11 +7,20 @@ keeps the ids of the parts it has met in flat numpy arrays and builds a text's i
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+#: How a vocabulary of lower-case words cuts its text, and the same for parts of ``PLAIN`` characters in lower case.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
+PLAIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\sa-zß-öø-ÿ0-9]+")
 
 
 class PartCodes(dict):
@@ -73,6 +82,45 @@ class PartCache:
         return self.ids[ragged_index(self.first[codes], counts)]
 
 
+class PlainWords:
+    """The ids of parts of plain characters, with the vocabulary's merges but without its rules for other text.
+
+    Those rules (normal forms, classes of all letters) take most of an encoder's time, and leave plain text as it is
+    but for its case.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = Tokenizer(tokenizer.model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = np.arange(256, dtype="<u2")  # the character that stands for each byte
+        for c in range(0xC0, 0x100):
+            self.letters[list(chr(c).encode())] = [ord(x) for x in as_bytes.pre_tokenize_str(chr(c))[0][0]]
+        vocabulary = tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+
+    @staticmethod
+    def suits(path: str) -> bool:
+        """Whether the file's rules are those that this class knows."""
+        with open(path, encoding="utf-8") as f:
+            rules = json.load(f)
+        normal = [(n["type"], n.get("content")) for n in (rules["normalizer"] or {}).get("normalizers", [])]
+        cuts = [(c["type"], c.get("pattern"), c.get("behavior"), c.get("invert")) for c in (rules["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        return (normal == [("NFC", None), ("Replace", " "), ("Lowercase", None)] and rules["model"].get("end_of_word_suffix") == "</w>"
+                and cuts == [("Split", {"Regex": WORD_PATTERN}, "Removed", True), ("ByteLevel", None, None, None)])
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``parts`` in one array, and the number of ids of each part."""
+        words = PLAIN_WORD.sub(r"\g<0> ", "\n".join(parts).lower())
+        n_words = np.array([own.count(" ") for own in words.split("\n")], np.int64)
+        lines = self.letters[np.frombuffer(words.encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+        texts = [" ".join(lines[i:i + 256]) for i in range(0, len(lines), 256)]
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])  # where each word's ids end
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(n_words)])])
+
+
 class WordCachedEncoder:
     """Same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, for vocabularies that drop white space.
 
@@ -84,7 +132,21 @@ class WordCachedEncoder:
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.separator, self.separator_id = next(iter(special.items()))
         self.specials = tuple(special)
-        self.cache = PartCache(self._encode_parts, max_parts)
+        self.plain = PlainWords(self.tokenizer) if PlainWords.suits(path) else None
+        self.cache = PartCache(self._encode_new, max_parts)
+
+    def _encode_new(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode parts, those of plain characters in the faster way."""
+        plain = np.array([self.plain is not None and PLAIN.fullmatch(p) is not None for p in parts])
+        if not plain.any():
+            return self._encode_parts(parts)
+        ids, own = self.plain.encode([p for p, is_plain in zip(parts, plain, strict=True) if is_plain])
+        starts, counts = np.empty(len(parts), np.int64), np.empty(len(parts), np.int64)
+        starts[plain], counts[plain] = np.cumsum(own) - own, own
+        if not plain.all():
+            first, counts[~plain], others = self._encode_parts([p for p, is_plain in zip(parts, plain, strict=True) if not is_plain])
+            starts[~plain], ids = first + len(ids), np.concatenate([ids, others])
+        return starts, counts, ids
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode parts joined by a special token, which costs far less than each alone."""
@@ -110,7 +172,7 @@ class WordCachedEncoder:
         self.cache.trim()
         parts = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         n_parts = np.array([len(own) for own in parts], np.int64)
-        codes = self.cache.look_up((p for own in parts for p in own), int(n_parts.sum()))
+        codes = self.cache.look_up(chain.from_iterable(parts), int(n_parts.sum()))
         counts = self.cache.count[codes]
         totals = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(n_parts)])]
         return self.cache.gather(codes, counts), np.diff(totals)
@@ -119,6 +181,7 @@ class WordCachedEncoder:
 @lru_cache(maxsize=1)
 def worker_encoder(path: str) -> WordCachedEncoder:
     """The encoder of this Python worker; later tasks of the worker find the parts it has met."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return WordCachedEncoder(path)
 
 

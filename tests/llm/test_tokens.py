@@ -34,6 +34,18 @@ def test_remembered_parts_give_the_ids_of_whole_texts(name):
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(name, texts)
 
 
+def test_plain_words_skip_the_rules_for_other_text():
+    """Made-up strings of plain characters, contractions and look-alikes of special tokens."""
+    encoder, chars = WordCachedEncoder(tokenizer_file("word_bpe_49k.json")), random.Random(8)
+    letters = [*map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)]), "'s", "'LL", "<|endoftext|>", "</w>"]
+    parts = ["", *("".join(chars.choices(letters, k=chars.randrange(9))) for _ in range(3000))]
+    expected = plain_ids("word_bpe_49k.json", parts)
+    encoder.tokenizer = None  # only the faster way is left
+    plain = [i for i, p in enumerate(parts) if "×" not in p and "÷" not in p]
+    starts, counts, ids = encoder._encode_new([parts[i] for i in plain])
+    assert [ids[s:s + n].tolist() for s, n in zip(starts, counts, strict=True)] == [expected[i] for i in plain]
+
+
 def test_packed_ids_round_trip_over_all_byte_lengths():
     ids = np.concatenate([np.arange(70_000), np.full(9, 3_000_000_000), [5]]).astype(np.uint32)
     for some in (ids, ids[:1], ids[:0], ids[-3:]):
