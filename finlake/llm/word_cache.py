@@ -20,6 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: How a vocabulary of lower-case words cuts its text, and the same for parts of ``PLAIN`` characters in lower case.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
+PLAIN_LINES = re.compile("[!-~À-ÖØ-öø-ÿ\\n]*")
 PLAIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\sa-zß-öø-ÿ0-9]+")
 
 
@@ -113,12 +114,14 @@ class PlainWords:
     def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``parts`` in one array, and the number of ids of each part."""
         words = PLAIN_WORD.sub(r"\g<0> ", "\n".join(parts).lower())
-        n_words = np.array([own.count(" ") for own in words.split("\n")], np.int64)
-        lines = self.letters[np.frombuffer(words.encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+        data = np.frombuffer(words.encode(), np.uint8)
+        met = np.concatenate([[0], np.cumsum(data == ord(" "))])  # a blank follows each word
+        n_words = met[np.concatenate([np.flatnonzero(data == ord("\n")), [len(data)]])]  # up to the end of each part
+        lines = self.letters[data].tobytes().decode("utf-16-le").split("\n")
         texts = [" ".join(lines[i:i + 256]) for i in range(0, len(lines), 256)]
         ids = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])  # where each word's ids end
-        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(n_words)])])
+        return ids, np.diff(ends[np.concatenate([[0], n_words])])
 
 
 class WordCachedEncoder:
@@ -137,6 +140,9 @@ class WordCachedEncoder:
 
     def _encode_new(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode parts, those of plain characters in the faster way."""
+        if self.plain is not None and PLAIN_LINES.fullmatch("\n".join(parts)):
+            ids, counts = self.plain.encode(parts)
+            return np.cumsum(counts) - counts, counts, ids
         plain = np.array([self.plain is not None and PLAIN.fullmatch(p) is not None for p in parts])
         if not plain.any():
             return self._encode_parts(parts)
