@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.lake import checkpoint
+from finlake.lake import checkpoint, without_rows
 from finlake.llm import language_id, near_duplicates, packing, quality, secret_scan
 
 
@@ -40,13 +40,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Rows are numbered first, so that one row stays of those that share an id or have none.
+    Rows are numbered first, so that one row stays of those that share an id or have none.  The
+    copies are left out, rather than the others looked up, because they are few: their numbers go
+    to where the texts are, and no text is moved.
     """
     rows = checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = near_duplicates.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
-    kept = checkpoint(rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(first).select("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    placed = checkpoint(rows.select("_row", "doc_id").join(groups, "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_first")
+    several = placed.groupBy("_group").agg(first, F.count("*").alias("_size")).where("_size > 1")
+    copies = checkpoint(placed.join(several, "_group").where("_row <> _first").select("_row"))
+    return without_rows(rows, copies, "_row").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.lake import checkpoint
+from finlake.llm.batches import in_turn, slices
 
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -121,7 +122,7 @@ def train(labelled: DataFrame, *, order: int = 3, per_language: int = 2000,
     kept = checkpoint(rows.where(F.pmod("h", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).select("lang", "text"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_turn(batches):
             langs = np.array([languages.index(x) for x in batch.column(0).to_pylist()])
             texts = batch.column(1).to_pylist()
             for k in np.unique(langs):
@@ -154,9 +155,8 @@ def identify(docs: DataFrame, model: ContextTrees, *, text_col: str = "text") ->
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                some = batch.slice(i, 256)
+        for batch in in_turn(batches):
+            for some in slices(batch, at):
                 texts = some.column(at).to_pylist()
                 spoken = [k for k, t in enumerate(texts) if t and model.languages and LETTER.search(t)]
                 lang, score, rate = ["und"] * len(texts), [0.0] * len(texts), [None] * len(texts)

@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.lake import checkpoint
+from finlake.lake import BROADCAST_IDS, checkpoint
+from finlake.llm.batches import in_turn, slices
 from finlake.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -39,7 +40,6 @@ PER_PART = 2.2
 #: Packed numbers that a task holds at once, and about as many bytes a group of them has.  Both bound a Python worker's memory.
 BLOCK_PARITIES = 500_000
 GROUP_BYTES = 8 << 20
-BROADCAST_IDS = 2_000_000
 #: Bytes of a packed number.  The leading bits decide its group, so these tell the numbers of one group apart.
 #: A rare false match only adds a pair to compare.
 NUMBER_BYTES = 5
@@ -137,9 +137,8 @@ def parities(shingles: np.ndarray, band: int) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, 256):
-            some = batch.slice(i, 256)
+    for batch in in_turn(batches):
+        for some in slices(batch, column):
             yield some, shingle_sets(some.column(column).to_pylist())
 
 
@@ -250,7 +249,7 @@ def _common_shingles(sets: DataFrame, n_shingles: int) -> DataFrame:
     """``(key, common)``: how many shingles of each set any other set has too."""
 
     def entries(batches):
-        for batch in batches:
+        for batch in in_turn(batches):
             for key, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 yield key, np.frombuffer(shingles, np.uint64)
 
@@ -272,7 +271,7 @@ def _linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of sets that link, by their shingles."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_turn(batches):
             link = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.llm.batches import in_turn
 from finlake.llm.word_cache import with_end_token, worker_encoder
 
 TIERS = (512, 1024, 2048, 4096)
@@ -115,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 2,
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                                  names=[c.split()[0] for c in PIECE_SCHEMA.split(", ")])
 
-        for batch in batches:
+        for batch in in_turn(batches):
             for i in range(0, batch.num_rows, 256):
                 some = batch.slice(i, 256)
                 ids, counts = with_end_token(*encoder.encode(some.column(1).to_pylist()), end_id)

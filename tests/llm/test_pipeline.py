@@ -29,3 +29,28 @@ def test_one_row_stays_of_equal_ones_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(7, text), *rows[4:]], key=str)
+
+
+def test_copies_are_left_out_without_moving_texts(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(i, f"a made up text of {i // 2} words") for i in range(20)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 20, 2))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_slices_hold_all_rows_and_little_text():
+    pa = pytest.importorskip("pyarrow")
+    from finlake.llm.batches import TEXT_BYTES, slices
+
+    texts = ["x" * TEXT_BYTES * 2, None, "", "é" * (TEXT_BYTES // 4), "y" * (TEXT_BYTES // 2), "z", None, "x" * TEXT_BYTES * 3]
+    found = [s.column(0).to_pylist() for s in slices(pa.record_batch([pa.array(texts, pa.string())], names=["text"]), 0)]
+    assert [t for own in found for t in own] == texts
+    assert all(len(own) == 1 or sum(len((t or "").encode()) for t in own) <= TEXT_BYTES for own in found)
+    assert len(found) == 4
